@@ -16,10 +16,11 @@ PRICE_MEASURES = ("open", "high", "low", "close")
 
 # A macro value is a plain decimal number: optional sign, digits, optional
 # point followed by digits, optional exponent, and nothing else.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# (``\z`` anchors at the very end; ``$`` would also accept a trailing newline.)
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # The only text that means "no value".
 MISSING_TEXT = "."
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +30,7 @@ def _col(c: Column | str) -> Column:
 def iso_date(text: Column | str) -> Column:
     """``yyyy-MM-dd`` text as a date; null when the text is not such a date."""
     t = _col(text)
-    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def bar_date(bar_ts: Column | str = "bar_ts") -> Column:
