@@ -95,3 +95,81 @@ class VersionedTable:
             version = taken[-1] + 1 if taken else 1
         df.write.mode("errorifexists").parquet(self.version_path(version))
         return version
+
+
+class GoldSnapshot:
+    """One resolved Gold version: every read goes to the same version."""
+
+    def __init__(self, store: "GoldStore", version: int, locations: dict[str, str]):
+        self.store = store
+        self.version = version
+        self.locations = locations
+
+    def tables(self) -> list[str]:
+        return sorted(self.locations)
+
+    def read(self, name: str) -> DataFrame:
+        if name not in self.locations:
+            raise KeyError(f"{name} is not in Gold version {self.version}")
+        return self.store.spark.read.parquet(self.locations[name])
+
+
+class GoldStore:
+    """Several tables published together as one version.
+
+    A version folder holds one sub-folder per table written in it and becomes
+    visible when its own ``_SUCCESS`` marker is created, after every table of
+    the version is complete.  A table skipped by a version keeps the one of
+    the newest earlier version that has it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._numbers = VersionedTable(spark, root)
+
+    def version_path(self, version: int) -> str:
+        return self._numbers.version_path(version)
+
+    def versions(self) -> list[int]:
+        return self._numbers.versions()
+
+    def begin(self) -> int:
+        """Reserve a new version number (not visible until ``commit``)."""
+        taken = self._numbers.versions(complete_only=False)
+        version = taken[-1] + 1 if taken else 1
+        fs, jpath, _ = _fs(self.spark, self.version_path(version))
+        fs.mkdirs(jpath)
+        return version
+
+    def write(self, version: int, name: str, df: DataFrame) -> str:
+        path = f"{self.version_path(version)}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def commit(self, version: int) -> None:
+        """Make ``version`` visible (creates its ``_SUCCESS`` marker)."""
+        fs, _, jvm = _fs(self.spark, self.version_path(version))
+        marker = jvm.org.apache.hadoop.fs.Path(f"{self.version_path(version)}/{_MARKER}")
+        fs.create(marker, False).close()
+
+    def _tables_in(self, version: int) -> list[str]:
+        fs, jpath, jvm = _fs(self.spark, self.version_path(version))
+        names = []
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
+                names.append(name)
+        return names
+
+    def resolve(self, version: int | None = None) -> GoldSnapshot:
+        """Pin one complete version (the newest by default); each table comes
+        from the newest complete version up to it that has the table."""
+        complete = [v for v in self.versions() if version is None or v <= version]
+        if not complete:
+            raise FileNotFoundError(f"no complete Gold version in {self.root}")
+        locations: dict[str, str] = {}
+        for v in reversed(complete):
+            for name in self._tables_in(v):
+                locations.setdefault(name, f"{self.version_path(v)}/{name}")
+        return GoldSnapshot(self, complete[-1], locations)
