@@ -77,3 +77,65 @@ def upsert(
     winners = winners.select(*columns).withColumn(time_col, load_time_column(load_time))
     kept = target.join(winners.select(*keys), list(keys), "left_anti")
     return kept.select(*target.columns).unionByName(winners.select(*target.columns))
+
+
+# Columns that remember which delivery set a row, so a merge can tell a newer
+# delivery from a late-arriving older one.  Null for rows not set by a
+# delivery (any delivery replaces those).
+DELIVERED_AT = "_delivered_at"
+DELIVERY_ID = "_delivery_id"
+DELIVERY_COLUMNS = (DELIVERED_AT, DELIVERY_ID)
+
+
+def with_delivery_columns(table: DataFrame) -> DataFrame:
+    """Add empty delivery columns to a table that has none."""
+    for name, kind in ((DELIVERED_AT, "timestamp"), (DELIVERY_ID, "long")):
+        if name not in table.columns:
+            table = table.withColumn(name, F.lit(None).cast(kind))
+    return table
+
+
+def without_delivery_columns(table: DataFrame) -> DataFrame:
+    return table.drop(*DELIVERY_COLUMNS)
+
+
+def merge_newer(
+    current: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    *,
+    load_time: dt.datetime | Column | None = None,
+    time_col: str = "ingested_at",
+) -> DataFrame:
+    """Merge a batch of deliveries into ``current``, keeping per key the
+    newest delivery (greatest fetched_at, then fetch_id) seen so far.
+
+    ``current`` carries the delivery columns; ``batch`` carries ``fetched_at``
+    and ``fetch_id`` and may repeat keys.  Because a row only changes for a
+    strictly newer delivery, the result does not depend on how deliveries are
+    split into batches or in which order batches arrive, and re-applying a
+    batch changes nothing (not even ``time_col``).  One full outer join on
+    ``keys`` per merge.
+    """
+    current = with_delivery_columns(current)
+    values = [c for c in current.columns if c not in keys and c != time_col and c not in DELIVERY_COLUMNS]
+    winners = last_per_key(batch, keys, ["fetched_at", "fetch_id"]).select(
+        *keys, *values, "fetched_at", "fetch_id", F.lit(True).alias("__incoming")
+    )
+    joined = current.alias("c").join(winners.alias("w"), list(keys), "full_outer")
+    c_at, c_id = F.col(f"c.{DELIVERED_AT}"), F.col(f"c.{DELIVERY_ID}")
+    w_at, w_id = F.col("w.fetched_at"), F.col("w.fetch_id")
+    newer = F.col("w.__incoming").isNotNull() & (
+        F.col(f"c.{time_col}").isNull()
+        | c_at.isNull()
+        | F.coalesce(w_at > c_at, F.lit(False))
+        | F.coalesce((w_at == c_at) & (w_id > c_id), F.lit(False))
+    )
+    stamp = load_time_column(load_time)
+    return joined.select(
+        *keys,
+        *[F.when(newer, F.col(f"w.{v}")).otherwise(F.col(f"c.{v}")).alias(v) for v in values],
+        F.when(newer, stamp).otherwise(F.col(f"c.{time_col}")).alias(time_col),
+        F.when(newer, w_at).otherwise(c_at).alias(DELIVERED_AT),
+        F.when(newer, w_id).otherwise(c_id).alias(DELIVERY_ID),
+    )
