@@ -42,8 +42,6 @@ def test_odd_rows(spark, odd_dir, job, sql):
         (serving.price_series, ["fecha"]),
         (serving.macro_series, ["fecha"]),
         (serving.chart_series, ["ticker", "fecha"]),
-        (serving.price_series_batch, ["request_id", "fecha"]),
-        (serving.macro_series_batch, ["request_id", "fecha"]),
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )
@@ -53,6 +51,20 @@ def test_sort_order(spark, small_dir, job, keys):
     assert seen == sorted(seen)
 
 
+@pytest.mark.parametrize("job", [serving.price_series_batch, serving.macro_series_batch], ids=lambda j: j.__name__)
+def test_batch_answers_are_grouped_oldest_first(spark, small_dir, job):
+    rows = job(spark, small_dir).collect()
+    seen_done, current, last_day = set(), None, None
+    for r in rows:
+        if r.request_id != current:
+            assert r.request_id not in seen_done, "a request's rows are not contiguous"
+            if current is not None:
+                seen_done.add(current)
+            current, last_day = r.request_id, None
+        assert last_day is None or r.fecha >= last_day
+        last_day = r.fecha
+
+
 def test_binary_order_puts_caret_after_capitals(spark, small_dir):
     tickers = [r.ticker for r in serving.latest_prices(spark, small_dir).collect()]
     assert tickers == sorted(tickers, key=lambda t: t.encode("utf-8"))

@@ -16,6 +16,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows produced by ``explode`` have no size bound Catalyst can see (its
+# estimate barely grows), so a join against them could be planned as a
+# broadcast of millions of rows.  Such joins are pinned to sort-merge.
+SHUFFLE_JOIN = "merge"
+
 PRICE_ROUTE = "prices"
 MACRO_ROUTE = "macro"
 
@@ -161,7 +166,7 @@ def price_calendar(stg_prices: DataFrame, spans: DataFrame) -> DataFrame:
     """
     days = spans.select("ticker", F.explode(F.sequence("first_day", "last_day")).alias("day"))
     present = stg_prices.select("ticker", F.col("fecha").alias("day"), F.lit(1).alias("present"))
-    marked = days.join(present, ["ticker", "day"], "left").fillna(0, ["present"])
+    marked = days.join(present.hint(SHUFFLE_JOIN), ["ticker", "day"], "left").fillna(0, ["present"])
     by_day = Window.partitionBy("ticker").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = F.sum("present").over(by_day)
     return marked.withColumn("through", running).withColumn("before", F.col("through") - F.col("present"))
@@ -190,8 +195,10 @@ def ticker_lookup(requests: DataFrame, stg_prices: DataFrame) -> DataFrame:
     through = calendar.select(F.col("ticker").alias("t_ticker"), F.col("day").alias("t_day"), F.col("through"))
     before = calendar.select(F.col("ticker").alias("b_ticker"), F.col("day").alias("b_day"), F.col("before"))
     looked = bounded.join(
-        through, (bounded["ticker"] == through["t_ticker"]) & (bounded["hi"] == through["t_day"]), "left"
-    ).join(before, (bounded["ticker"] == before["b_ticker"]) & (bounded["lo"] == before["b_day"]), "left")
+        through.hint(SHUFFLE_JOIN), (bounded["ticker"] == through["t_ticker"]) & (bounded["hi"] == through["t_day"]), "left"
+    ).join(
+        before.hint(SHUFFLE_JOIN), (bounded["ticker"] == before["b_ticker"]) & (bounded["lo"] == before["b_day"]), "left"
+    )
     known = F.col("ticker").isNotNull()
     rows = F.when(known & (F.col("lo") <= F.col("hi")), F.col("through") - F.col("before")).otherwise(F.lit(0))
     return looked.select(
@@ -232,9 +239,19 @@ def request_status_report(requests: DataFrame, stg_prices: DataFrame, stg_macro:
     )
 
 
+def by_request(served: DataFrame) -> DataFrame:
+    """Group the rows of each request together, oldest first.
+
+    A hash exchange on request_id plus a sort inside each partition: unlike a
+    global ``orderBy`` it needs no sampling pass over the (large) answer, and
+    every request's rows end up contiguous and in date order.
+    """
+    return served.repartition("request_id").sortWithinPartitions("request_id", "fecha")
+
+
 def price_series_batch(requests: DataFrame, fct_prices: DataFrame) -> DataFrame:
     """Every ``prices`` request answered at once: one row per (request,
-    fact row) in range, oldest first within a request.
+    fact row) in range; each request's rows together, oldest first.
 
     Each request becomes the calendar days of its clamped range, joined to
     the facts on (ticker, fecha).  The join key includes the day, so the hot
@@ -247,24 +264,21 @@ def price_series_batch(requests: DataFrame, fct_prices: DataFrame) -> DataFrame:
     bounded = _clamped_bounds(with_spans).where(F.col("lo") <= F.col("hi"))
     days = bounded.select("request_id", "ticker", F.explode(F.sequence("lo", "hi")).alias("fecha"))
     facts = fct_prices.select("ticker", "fecha", "open", "high", "low", "close", "volume")
-    return (
-        days.join(facts, ["ticker", "fecha"], "inner")
-        .select("request_id", "ticker", "fecha", "open", "high", "low", "close", "volume")
-        .orderBy("request_id", "fecha")
+    served = days.join(facts.hint(SHUFFLE_JOIN), ["ticker", "fecha"], "inner").select(
+        "request_id", "ticker", "fecha", "open", "high", "low", "close", "volume"
     )
+    return by_request(served)
 
 
 def macro_series_batch(requests: DataFrame, fct_macro: DataFrame) -> DataFrame:
     """Every ``macro`` request answered at once with its series' full
-    history, oldest first within a request.  A hot series is a skewed
+    history; each request's rows together, oldest first.  A hot series is a skewed
     many-to-many join; adaptive skew-join handling splits its requests over
     several tasks, each joined with that series' (calendar-bounded) facts."""
     req = requests.where(F.col("route") == MACRO_ROUTE).select("request_id", "path_key")
     facts = fct_macro.select("series_id", "fecha", "valor")
-    return (
-        req.join(facts, req["path_key"] == facts["series_id"], "inner")
-        .select("request_id", "series_id", "fecha", "valor")
-        .orderBy("request_id", "fecha")
+    return by_request(
+        req.join(facts, req["path_key"] == facts["series_id"], "inner").select("request_id", "series_id", "fecha", "valor")
     )
 
 
@@ -292,6 +306,7 @@ __all__ = [
     "price_series",
     "price_series_batch",
     "price_spans",
+    "by_request",
     "request_status_report",
     "series_lookup",
     "ticker_lookup",

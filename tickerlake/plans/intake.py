@@ -47,7 +47,14 @@ def series_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     archive = f"{new_work_dir(spark, 'vendor-archive')}/price_bars"
     bars = t.price_bars
-    bars.repartitionByRange("fetch_id", "ticker").sortWithinPartitions("fetch_id", "ticker").write.parquet(archive)
+    (
+        bars.repartitionByRange("fetch_id", "ticker")
+        .sortWithinPartitions("fetch_id", "ticker")
+        .write.option("parquet.block.size", str(1 << 20))
+        .parquet(archive)
+    )
     requests = spark.read.parquet(archive).select("fetch_id", "ticker").distinct()
     vendor = fetch.ParquetArchiveVendor(archive, ["fetch_id", "ticker"], PRICE_BARS.names)
-    return fetch.fetch_requests(requests, vendor, PRICE_BARS, parallelism=spark.sparkContext.defaultParallelism)
+    return fetch.fetch_requests(
+        requests, vendor, PRICE_BARS, parallelism=spark.sparkContext.defaultParallelism, order_by=["fetch_id", "ticker"]
+    )

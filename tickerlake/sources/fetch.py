@@ -56,6 +56,7 @@ def fetch_requests(
     schema: T.StructType,
     *,
     parallelism: int | None = None,
+    order_by: Sequence[str] | None = None,
     attempts: int = ATTEMPTS,
     base_delay: float = BASE_DELAY,
 ) -> DataFrame:
@@ -63,10 +64,16 @@ def fetch_requests(
 
     ``parallelism`` spreads the requests over that many tasks (one shuffle of
     the small request table); each task makes its calls one after another.
+    With ``order_by`` the requests are range-partitioned and sorted on those
+    columns, so neighbouring calls land in the same task in order (useful to
+    a vendor that serves a range per connection or caches by prefix).
     """
     names = schema.names
     arrow_schema = to_arrow_schema(schema)
-    if parallelism:
+    if order_by:
+        n = parallelism or requests.sparkSession.sparkContext.defaultParallelism
+        requests = requests.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    elif parallelism:
         requests = requests.repartition(parallelism)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,28 +92,39 @@ def fetch_requests(
 class ParquetArchiveVendor:
     """Serves requests from a Parquet archive, as a vendor stand-in for
     replays and tests: a request's rows are those whose ``key_columns`` equal
-    the request's values.  The archive should be sorted by the key columns so
-    row-group statistics prune the read; the dataset is opened once per
-    worker process."""
+    the request's values.
+
+    The archive should be sorted by the key columns (row-group statistics
+    then prune each read).  The rows of the first key column's current value
+    are kept between calls, so requests sorted by the keys (``order_by`` in
+    ``fetch_requests``) read each slice of the archive once.  The dataset is
+    opened lazily in each worker process and never pickled.
+    """
 
     def __init__(self, path: str, key_columns: Sequence[str], columns: Sequence[str]):
         self.path = path[len("file:"):] if path.startswith("file:") else path
         self.key_columns = list(key_columns)
         self.columns = list(columns)
         self._dataset = None
+        self._slice_key = None
+        self._slice = None
 
     def __getstate__(self):
         state = dict(self.__dict__)
-        state["_dataset"] = None
+        state.update(_dataset=None, _slice_key=None, _slice=None)
         return state
 
     def __call__(self, request: dict) -> pa.Table:
+        import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
         if self._dataset is None:
             self._dataset = ds.dataset(self.path, format="parquet")
-        condition = None
-        for k in self.key_columns:
-            term = ds.field(k) == request[k]
-            condition = term if condition is None else condition & term
-        return self._dataset.to_table(filter=condition, columns=self.columns)
+        first, rest = self.key_columns[0], self.key_columns[1:]
+        if self._slice is None or self._slice_key != request[first]:
+            self._slice = self._dataset.to_table(filter=ds.field(first) == request[first], columns=self.columns)
+            self._slice_key = request[first]
+        rows = self._slice
+        for k in rest:
+            rows = rows.filter(pc.equal(rows[k], pa.scalar(request[k], rows.schema.field(k).type)))
+        return rows
