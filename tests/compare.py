@@ -7,7 +7,16 @@ import math
 
 import duckdb
 
-from conftest import TABLES
+TABLES = [
+    "price_bars",
+    "raw_prices",
+    "macro_payloads",
+    "raw_macro",
+    "exchange_rates",
+    "asset_catalog",
+    "indicator_catalog",
+    "api_requests",
+]
 
 
 def duck_connection(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -8,17 +8,6 @@ ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-TABLES = [
-    "price_bars",
-    "raw_prices",
-    "macro_payloads",
-    "raw_macro",
-    "exchange_rates",
-    "asset_catalog",
-    "indicator_catalog",
-    "api_requests",
-]
-
 
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

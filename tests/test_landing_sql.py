@@ -10,6 +10,7 @@ CASES = [
     (landing.drop_incomplete_bars, landing.DROP_INCOMPLETE_BARS_SQL),
     (landing.normalize_bars, landing.NORMALIZE_BARS_SQL),
     (landing.validate_prices, landing.VALIDATE_PRICES_SQL),
+    (landing.skipped_bars, landing.SKIPPED_BARS_SQL),
     (landing.bar_batch_dedupe, landing.BAR_BATCH_DEDUPE_SQL),
     (landing.macro_payload_parse, landing.MACRO_PAYLOAD_PARSE_SQL),
     (landing.parse_missing_values, landing.PARSE_MISSING_VALUES_SQL),

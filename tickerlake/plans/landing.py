@@ -100,6 +100,12 @@ SELECT w.ticker, w.fecha, w.open, w.high, w.low, w.close, w.volume, w.fetch_id,
 FROM w JOIN g ON g.ticker = w.ticker AND g.fecha IS NOT DISTINCT FROM w.fecha
 """
 
+SKIPPED_BARS_SQL = f"""
+SELECT ticker, {BAR_DATE_SQL} AS fecha, count(*) AS skipped
+FROM price_bars WHERE NOT ({COMPLETE_BAR_SQL})
+GROUP BY ALL
+"""
+
 MACRO_PAYLOAD_PARSE_SQL = PAYLOAD_OBSERVATIONS_SQL
 
 PARSE_MISSING_VALUES_SQL = f"""
@@ -140,6 +146,11 @@ def normalize_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return bars.normalize_bars(Tables(spark, base_dir).price_bars)
 
 
+def skipped_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incomplete bars a price load skips, per ticker and bar date."""
+    return bars.skipped_bar_counts(Tables(spark, base_dir).price_bars)
+
+
 def validate_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed bars that break the observation rules, with the reason."""
     return bars.validate_prices(Tables(spark, base_dir).price_bars)
