@@ -46,6 +46,34 @@ def one_row_per_key(dim: DataFrame, key: str, attributes: list[str]) -> DataFram
     return dim.groupBy(key).agg(pick).select(key, *[F.col(f"__pick.{a}").alias(a) for a in attributes])
 
 
+def catalog_labels(catalog: DataFrame, key: str, defaults: Mapping[str, object]) -> DataFrame:
+    """One row per catalog key with its defaulted attributes, taken from the
+    smallest entry when the key is listed twice: the same choice as
+    ``one_row_per_key`` over the dimension, computed on the catalog alone."""
+    attrs = []
+    for name, default in defaults.items():
+        fallback = default(F.col(key)) if callable(default) else F.lit(default)
+        attrs.append(F.coalesce(F.col(name), fallback).alias(name))
+    pick = F.min(F.struct(*attrs)).alias("__pick")
+    return (
+        catalog.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(pick)
+        .select(key, *[F.col(f"__pick.{a}").alias(a) for a in defaults])
+    )
+
+
+def label_keys(rows: DataFrame, catalog: DataFrame, key: str, defaults: Mapping[str, object]) -> DataFrame:
+    """``rows`` (one per key) with the catalog's attributes or their defaults."""
+    labels = catalog_labels(catalog, key, defaults)
+    joined = rows.join(labels, key, "left")
+    out = [F.col(c) for c in rows.columns]
+    for name, default in defaults.items():
+        fallback = default(F.col(key)) if callable(default) else F.lit(default)
+        out.append(F.coalesce(F.col(name), fallback).alias(name))
+    return joined.select(*out)
+
+
 def dim_asset(stg_prices: DataFrame, asset_catalog: DataFrame) -> DataFrame:
     """Every observed ticker with asset_type (default ``unknown``) and
     display_name (default: the ticker)."""

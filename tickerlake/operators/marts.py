@@ -18,7 +18,7 @@ from tickerlake.functions.text import fx_label
 from tickerlake.operators.dimensions import (
     ASSET_DEFAULTS,
     INDICATOR_DEFAULTS,
-    observed_dimension,
+    label_keys,
     one_row_per_key,
 )
 from tickerlake.operators.latest import latest_per_key
@@ -69,9 +69,10 @@ def newest_values(fct: DataFrame) -> DataFrame:
     return latest_per_key(present, ["series_id"], [F.desc("fecha")])
 
 
-def _price_metrics(newest: DataFrame, dim: DataFrame) -> DataFrame:
-    labels = one_row_per_key(dim, "ticker", ["display_name"])
-    return newest.join(labels, "ticker", "inner").select(
+def _price_metrics(newest: DataFrame, dim: DataFrame | None) -> DataFrame:
+    if dim is not None:
+        newest = newest.join(one_row_per_key(dim, "ticker", ["display_name"]), "ticker", "inner")
+    return newest.select(
         F.lit("price").alias("metric_type"),
         F.col("ticker").alias("metric_key"),
         F.col("display_name").alias("metric_label"),
@@ -82,9 +83,10 @@ def _price_metrics(newest: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def _macro_metrics(newest: DataFrame, dim: DataFrame) -> DataFrame:
-    labels = one_row_per_key(dim, "series_id", ["display_name", "unit"])
-    return newest.join(labels, "series_id", "inner").select(
+def _macro_metrics(newest: DataFrame, dim: DataFrame | None) -> DataFrame:
+    if dim is not None:
+        newest = newest.join(one_row_per_key(dim, "series_id", ["display_name", "unit"]), "series_id", "inner")
+    return newest.select(
         F.lit("macro").alias("metric_type"),
         F.col("series_id").alias("metric_key"),
         F.col("display_name").alias("metric_label"),
@@ -109,18 +111,20 @@ def latest_macro_rows(fct: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def latest_price_rows_from_catalog(stg_prices: DataFrame, asset_catalog: DataFrame) -> DataFrame:
-    """``latest_price_rows`` with the dimension built over the ranked keys:
-    the ranked rows hold exactly the observed tickers, so this reads the
-    price table once instead of twice."""
-    newest = newest_closes(stg_prices)
-    return _price_metrics(newest, observed_dimension(newest, asset_catalog, "ticker", ASSET_DEFAULTS))
+    """``latest_price_rows`` labelled straight from the catalog: the ranked
+    rows are exactly the observed tickers, so the dimension's label is the
+    catalog's (collapsed to one per ticker) or the default.  The price table
+    is scanned and ranked once; the other join side is catalog-sized."""
+    display_only = {"display_name": ASSET_DEFAULTS["display_name"]}
+    return _price_metrics(label_keys(newest_closes(stg_prices), asset_catalog, "ticker", display_only), None)
 
 
 def latest_macro_rows_from_catalog(stg_macro: DataFrame, indicator_catalog: DataFrame) -> DataFrame:
-    """``latest_macro_rows`` labelled from the catalog over the ranked keys
-    (labels of series without a value are never needed)."""
-    newest = newest_values(stg_macro)
-    return _macro_metrics(newest, observed_dimension(newest, indicator_catalog, "series_id", INDICATOR_DEFAULTS))
+    """``latest_macro_rows`` labelled straight from the catalog (labels of
+    series without a value are never needed)."""
+    return _macro_metrics(
+        label_keys(newest_values(stg_macro), indicator_catalog, "series_id", INDICATOR_DEFAULTS), None
+    )
 
 
 def latest_fx_rows(stg_fx: DataFrame) -> DataFrame:
