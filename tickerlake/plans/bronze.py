@@ -159,7 +159,7 @@ def _publish_load(
         return LoadResult(current, store.latest_version(), 0)
     stamp = load_time if load_time is not None else dt.datetime.now()
     result = upsert(current, batch, keys, order_by=DELIVERY_ORDER, load_time=stamp)
-    version = store.publish(result)
+    version = store.publish(result, sort_by=keys)
     published = store.read(version)
     loaded = published.where(F.col("ingested_at") == F.lit(stamp).cast("timestamp")).count()
     log.info("published %s version %d with %d upserted rows", store.root, version, loaded)

@@ -31,6 +31,16 @@ log = logging.getLogger(__name__)
 
 VIEW_MODELS = {"asset_catalog", "indicator_catalog", "stg_prices", "stg_macro", "stg_fx_rates"}
 
+# Columns each written table is sorted by inside its files, for row-group
+# skipping on the usual lookups (one ticker's or series' history).
+WRITE_ORDER = {
+    "dim_asset": ["ticker"],
+    "dim_indicator": ["series_id"],
+    "fct_daily_prices": ["ticker", "fecha"],
+    "fct_macro_indicators": ["series_id", "fecha"],
+    "market_overview": ["metric_type", "metric_key"],
+}
+
 # model -> (inputs, builder over the built inputs)
 Builder = Callable[[Mapping[str, DataFrame]], DataFrame]
 LINEAGE: dict[str, tuple[tuple[str, ...], Builder]] = {
@@ -112,7 +122,7 @@ def medallion_build(
             df.createOrReplaceTempView(model)
             built[model] = df
         else:
-            built[model] = spark.read.parquet(store.write(version, model, df))
+            built[model] = spark.read.parquet(store.write(version, model, df, WRITE_ORDER.get(model)))
         own = [c for c in checks if c.model == model and all(n in built for n in c.needs)]
         n_failed = 0
         if own:

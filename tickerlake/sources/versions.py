@@ -84,11 +84,16 @@ class VersionedTable:
             raise FileNotFoundError(f"no complete version of {self.root} and no schema")
         return self.spark.createDataFrame([], self.schema)
 
-    def publish(self, df: DataFrame, version: int | None = None) -> int:
+    def publish(self, df: DataFrame, version: int | None = None, sort_by: list[str] | None = None) -> int:
         """Write ``df`` as a new version and return its number.
 
         The previous version stays readable until this one is complete.
+        ``sort_by`` sorts every output file by those columns (a local sort,
+        no shuffle) so that Parquet min/max statistics let point and range
+        reads on them skip most row groups.
         """
+        if sort_by:
+            df = df.sortWithinPartitions(*sort_by)
         if version is None:
             # Skip numbers left by failed attempts as well as complete ones.
             taken = self.versions(complete_only=False)
@@ -142,8 +147,11 @@ class GoldStore:
         fs.mkdirs(jpath)
         return version
 
-    def write(self, version: int, name: str, df: DataFrame) -> str:
+    def write(self, version: int, name: str, df: DataFrame, sort_by: list[str] | None = None) -> str:
+        """Write one table of ``version`` (sorted within files by ``sort_by``)."""
         path = f"{self.version_path(version)}/{name}"
+        if sort_by:
+            df = df.sortWithinPartitions(*sort_by)
         df.write.mode("errorifexists").parquet(path)
         return path
 

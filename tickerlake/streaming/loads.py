@@ -92,7 +92,7 @@ def _merging_writer(
                 log.info("micro-batch %d of %s carries nothing to load", batch_id, store.root)
                 return
             merged = merge_newer(_current(store, seed), deliveries, keys, load_time=_batch_stamp(batch_df, clock))
-            version = store.publish(merged)
+            version = store.publish(merged, sort_by=keys)
             log.info("micro-batch %d published %s version %d", batch_id, store.root, version)
             if on_publish is not None:
                 on_publish(batch_id)
