@@ -13,6 +13,7 @@ CASES = [
     (bronze.price_revisions, bronze.PRICE_REVISIONS_SQL),
     (bronze.macro_revisions, bronze.MACRO_REVISIONS_SQL),
     (bronze.raw_table_bootstrap, bronze.RAW_TABLE_BOOTSTRAP_SQL),
+    (bronze.load_summary, bronze.LOAD_SUMMARY_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

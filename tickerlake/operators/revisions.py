@@ -35,3 +35,25 @@ def macro_revisions(raw_macro: DataFrame, winners: DataFrame) -> DataFrame:
         .where(~F.col("old_valor").eqNullSafe(F.col("new_valor")))
         .select("series_id", "fecha", "old_valor", "new_valor")
     )
+
+
+def load_effect(bronze: DataFrame, winners: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """One row: how many keys a load would write, and how many of them are
+    new to Bronze, carry changed values, or repeat what Bronze holds.
+
+    ``winners`` holds one row per key (the winning delivery); Bronze is
+    unique on ``keys``, so the left join does not multiply rows.
+    """
+    old = bronze.select(*keys, *[F.col(c).alias(f"old_{c}") for c in values], F.lit(True).alias("in_bronze"))
+    new = winners.select(*keys, *[F.col(c).alias(f"new_{c}") for c in values])
+    changed = F.lit(False)
+    for c in values:
+        changed = changed | ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    joined = new.join(old, keys, "left")
+    known = F.col("in_bronze").isNotNull()
+    return joined.agg(
+        F.count(F.lit(1)).alias("keys_loaded"),
+        F.count_if(~known).alias("keys_inserted"),
+        F.count_if(known & changed).alias("keys_changed"),
+        F.count_if(known & ~changed).alias("keys_unchanged"),
+    )

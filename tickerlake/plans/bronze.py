@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.functions.parsing import is_complete_bar, is_valid_value_text
 from tickerlake.operators import bars, macro, revisions
 from tickerlake.operators.upsert import last_per_key, upsert
 from tickerlake.plans.landing import BAR_DATE_SQL, COMPLETE_BAR_SQL, PAYLOAD_OBSERVATIONS_SQL, VALID_VALUE_TEXT_SQL, DECIMAL_TEXT_SQL
@@ -86,6 +87,34 @@ FROM raw_macro r JOIN ({MACRO_WINNERS_SQL}) w ON w.series_id = r.series_id AND w
 WHERE r.valor IS DISTINCT FROM w.valor
 """
 
+_LOAD_EFFECT_SQL = """
+SELECT count(*) AS keys_loaded, count(*) FILTER (WHERE r.k IS NULL) AS keys_inserted,
+       count(*) FILTER (WHERE r.k IS NOT NULL AND ({changed})) AS keys_changed,
+       count(*) FILTER (WHERE r.k IS NOT NULL AND NOT ({changed})) AS keys_unchanged
+FROM ({winners}) w LEFT JOIN (SELECT *, true AS k FROM {bronze}) r ON {on}
+"""
+
+LOAD_SUMMARY_SQL = f"""
+SELECT 'prices' AS load, l.*, e.* FROM (
+  SELECT count(*) AS landed_rows, count(*) FILTER (WHERE {COMPLETE_BAR_SQL}) AS loadable_rows,
+         count(*) FILTER (WHERE NOT ({COMPLETE_BAR_SQL})) AS skipped_rows FROM price_bars) l,
+ ({_LOAD_EFFECT_SQL.format(
+     winners=PRICE_WINNERS_SQL, bronze="raw_prices", on="r.ticker = w.ticker AND r.fecha = w.fecha",
+     changed=" OR ".join(f"r.{c} IS DISTINCT FROM w.{c}" for c in ("open", "high", "low", "close", "volume")),
+ )}) e
+UNION ALL
+SELECT 'macro', l.*, e.* FROM (
+  SELECT o.n + p.n AS landed_rows, o.valid AS loadable_rows, o.n + p.n - o.valid AS skipped_rows
+  FROM (SELECT count(*) AS n, count(*) FILTER (WHERE {VALID_VALUE_TEXT_SQL}) AS valid
+        FROM ({PAYLOAD_OBSERVATIONS_SQL})) o,
+       (SELECT count(*) AS n FROM macro_payloads
+        WHERE NOT json_valid(payload) OR coalesce(json_type(payload, '$.observations'), 'NULL') <> 'ARRAY') p) l,
+ ({_LOAD_EFFECT_SQL.format(
+     winners=MACRO_WINNERS_SQL, bronze="raw_macro", on="r.series_id = w.series_id AND r.fecha = w.fecha",
+     changed="r.valor IS DISTINCT FROM w.valor",
+ )}) e
+"""
+
 RAW_TABLE_BOOTSTRAP_SQL = """
 SELECT 'raw_prices' AS table_name, count(*) AS row_count, false AS created FROM raw_prices
 UNION ALL
@@ -285,6 +314,49 @@ def price_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return revisions.price_revisions(t.raw_prices, winners)
 
 
+def price_load_summary(price_bars: DataFrame, raw_prices: DataFrame) -> DataFrame:
+    """What a price load over ``price_bars`` would do to ``raw_prices``."""
+    complete = is_complete_bar()
+    landed = price_bars.agg(
+        F.count(F.lit(1)).alias("landed_rows"),
+        F.count_if(complete).alias("loadable_rows"),
+        F.count_if(~complete).alias("skipped_rows"),
+    )
+    winners = last_per_key(bars.normalize_bars(price_bars), PRICE_KEYS, DELIVERY_ORDER)
+    effect = revisions.load_effect(raw_prices, winners, PRICE_KEYS, ["open", "high", "low", "close", "volume"])
+    return _summary_row("prices", landed, effect)
+
+
+def macro_load_summary(macro_payloads: DataFrame, raw_macro: DataFrame) -> DataFrame:
+    """What a quarantine-mode macro load would do to ``raw_macro``; a
+    payload without observations counts as one skipped landed row."""
+    obs = macro.payload_observations(macro_payloads)
+    counted = obs.agg(F.count(F.lit(1)).alias("n"), F.count_if(is_valid_value_text("value_text")).alias("valid"))
+    errors = macro.payloads_without_observations(macro_payloads).agg(F.count(F.lit(1)).alias("e"))
+    landed = counted.withColumn("k", F.lit(1)).join(errors.withColumn("k", F.lit(1)), "k").select(
+        (F.col("n") + F.col("e")).alias("landed_rows"),
+        F.col("valid").alias("loadable_rows"),
+        (F.col("n") + F.col("e") - F.col("valid")).alias("skipped_rows"),
+    )
+    winners = last_per_key(macro_batch(macro_payloads, strict=False), MACRO_KEYS, DELIVERY_ORDER)
+    return _summary_row("macro", landed, revisions.load_effect(raw_macro, winners, MACRO_KEYS, ["valor"]))
+
+
+def _summary_row(load: str, landed: DataFrame, effect: DataFrame) -> DataFrame:
+    # Both sides are single-row aggregates, joined on a constant key.
+    return landed.withColumn("load", F.lit(load)).join(effect.withColumn("load", F.lit(load)), "load").select(
+        "load", "landed_rows", "loadable_rows", "skipped_rows",
+        "keys_loaded", "keys_inserted", "keys_changed", "keys_unchanged",
+    )
+
+
+def load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per Bronze load (prices, macro): landed, loadable and skipped
+    rows, and how many keys the load would insert, change or leave as is."""
+    t = Tables(spark, base_dir)
+    return price_load_summary(t.price_bars, t.raw_prices).unionByName(macro_load_summary(t.macro_payloads, t.raw_macro))
+
+
 def macro_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bronze macro values the next load would change or erase."""
     t = Tables(spark, base_dir)
