@@ -15,6 +15,7 @@ CASES = [
     (landing.macro_payload_parse, landing.MACRO_PAYLOAD_PARSE_SQL),
     (landing.parse_missing_values, landing.PARSE_MISSING_VALUES_SQL),
     (landing.macro_parse_errors, landing.MACRO_PARSE_ERRORS_SQL),
+    (landing.quarantine_report, landing.QUARANTINE_REPORT_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

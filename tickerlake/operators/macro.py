@@ -139,3 +139,14 @@ def observation_batch(payloads: DataFrame, strict: bool = False) -> DataFrame:
         "fetched_at",
         "fetch_id",
     )
+
+
+def quarantine_summary(errors: DataFrame) -> DataFrame:
+    """Quarantined rows grouped per series and reason (an aggregate with
+    partial aggregation; one row per group)."""
+    return errors.groupBy("series_id", "reason").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("fetch_id").alias("payloads"),
+        F.min("fecha").alias("first_fecha"),
+        F.max("fecha").alias("last_fecha"),
+    )

@@ -108,6 +108,12 @@ GROUP BY ALL
 
 MACRO_PAYLOAD_PARSE_SQL = PAYLOAD_OBSERVATIONS_SQL
 
+QUARANTINE_REPORT_SQL = """
+SELECT series_id, reason, count(*) AS rows, count(DISTINCT fetch_id) AS payloads,
+       min(fecha) AS first_fecha, max(fecha) AS last_fecha
+FROM ({errors}) GROUP BY series_id, reason
+"""
+
 PARSE_MISSING_VALUES_SQL = f"""
 SELECT value_text, {VALID_VALUE_TEXT_SQL} AS valid,
        CASE WHEN {DECIMAL_TEXT_SQL} THEN CAST(value_text AS DOUBLE) END AS valor
@@ -124,6 +130,9 @@ FROM ({PAYLOAD_OBSERVATIONS_SQL}) WHERE NOT {VALID_VALUE_TEXT_SQL}
 """
 
 
+QUARANTINE_REPORT_SQL = QUARANTINE_REPORT_SQL.format(errors=MACRO_PARSE_ERRORS_SQL)
+
+
 # ---------------------------------------------------------------- jobs
 def price_history_scan(
     spark: SparkSession,
@@ -174,3 +183,9 @@ def parse_missing_values(spark: SparkSession, base_dir: str) -> DataFrame:
 def macro_parse_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payloads and observations a macro load cannot take."""
     return macro.macro_parse_errors(Tables(spark, base_dir).macro_payloads)
+
+
+def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a quarantine-mode macro load sets aside, per series and reason:
+    rows, distinct payloads, and the span of observation dates involved."""
+    return macro.quarantine_summary(macro.macro_parse_errors(Tables(spark, base_dir).macro_payloads))

@@ -19,6 +19,19 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for a large cluster (100 TB of landings and Bronze): many
+# initial shuffle partitions that adaptive execution coalesces toward the
+# advisory size, input splits of 256 MB, and skew splitting of any shuffle
+# partition five times the median and above 256 MB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+}
+
+
 def build_session(
     app_name: str = "tickerlake",
     master: str | None = None,
@@ -27,8 +40,9 @@ def build_session(
 ) -> SparkSession:
     """Create (or reuse) a session with tickerlake's defaults.
 
-    On a cluster leave ``master`` unset and size ``shuffle_partitions`` to the
-    data (roughly total shuffle bytes / 128 MB); AQE coalesces small ones.
+    On a cluster leave ``master`` unset and pass ``CLUSTER_CONF`` (or size
+    ``shuffle_partitions`` to roughly total shuffle bytes / 256 MB); AQE
+    coalesces small partitions and splits skewed ones at run time.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

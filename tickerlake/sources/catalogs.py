@@ -33,8 +33,10 @@ def read_catalog_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 
 def write_catalog_csv(df: DataFrame, path: str) -> None:
-    """Write a catalog as one headed UTF-8 CSV file that reads back exactly."""
-    df.coalesce(1).write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
+    """Write a catalog as a folder of headed UTF-8 CSV files that reads back
+    exactly (one file per partition; the catalog never funnels through one
+    task)."""
+    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
 
 
 def load_seeds(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
