@@ -64,19 +64,6 @@ def payloads_without_observations(payloads: DataFrame) -> DataFrame:
     return _with_observations(payloads).where(F.col("__obs").isNull()).drop("__obs")
 
 
-def strict_payloads(payloads: DataFrame) -> DataFrame:
-    """Pass payloads through, failing the running job on one without an
-    ``observations`` array (checked inside the same scan, no extra pass)."""
-    checked = _with_observations(payloads)
-    message = F.concat(
-        F.lit("macro payload without observations: series_id="),
-        F.coalesce(F.col("series_id"), F.lit("null")),
-        F.lit(" fetch_id="),
-        F.coalesce(F.col("fetch_id").cast("string"), F.lit("null")),
-    )
-    return checked.where(F.when(F.col("__obs").isNull(), F.raise_error(message)).otherwise(F.lit(True))).drop("__obs")
-
-
 def parse_missing_values(observations: DataFrame) -> DataFrame:
     """Every distinct value text with its verdict: ``valid`` and ``valor``.
 
@@ -91,23 +78,64 @@ def parse_missing_values(observations: DataFrame) -> DataFrame:
     )
 
 
+OK = "ok"
+BAD_VALUE = "bad_value"
+NO_OBSERVATIONS = "no_observations"
+
+
+def classified_observations(payloads: DataFrame) -> DataFrame:
+    """Every observation element and every payload without an array, from a
+    single parse of each payload.
+
+    Rows: fetch_id, series_id, fetched_at, fecha, value_text and ``status``:
+    ``ok`` (a loadable value), ``bad_value`` (neither ``.`` nor a decimal
+    number) or ``no_observations`` (the payload has no array; fecha and
+    value_text null).  ``posexplode_outer`` keeps payloads without an array as
+    one row (position null) and drops empty arrays, so one JSON parse serves
+    both the load and its quarantine.
+    """
+    parsed = _with_observations(payloads).select(
+        *_PAYLOAD_KEYS, F.col("__obs").isNull().alias("__missing"), F.posexplode_outer("__obs").alias("__pos", "o")
+    )
+    value = F.col("o.value")
+    status = (
+        F.when(F.col("__missing"), F.lit(NO_OBSERVATIONS))
+        .when(is_valid_value_text(value), F.lit(OK))
+        .otherwise(F.lit(BAD_VALUE))
+    )
+    return parsed.where(F.col("__missing") | F.col("__pos").isNotNull()).select(
+        *_PAYLOAD_KEYS,
+        iso_date(F.col("o.date")).alias("fecha"),
+        value.alias("value_text"),
+        status.alias("status"),
+    )
+
+
+def errors_from_classified(classified: DataFrame) -> DataFrame:
+    """The quarantine rows of ``classified_observations``."""
+    return classified.where(F.col("status") != OK).select(
+        "fetch_id", "series_id", "fecha", "value_text", F.col("status").alias("reason")
+    )
+
+
+def batch_from_classified(classified: DataFrame) -> DataFrame:
+    """The loadable observations of ``classified_observations``."""
+    return classified.where(F.col("status") == OK).select(
+        "series_id",
+        "fecha",
+        F.when(F.col("value_text") == F.lit(MISSING_TEXT), F.lit(None).cast("double"))
+        .otherwise(value_from_text("value_text"))
+        .alias("valor"),
+        "fetched_at",
+        "fetch_id",
+    )
+
+
 def macro_parse_errors(payloads: DataFrame) -> DataFrame:
     """Everything a load cannot take: payloads without observations
     (``no_observations``) and elements whose value is neither ``.`` nor a
-    decimal number (``bad_value``), one row per occurrence."""
-    no_obs = payloads_without_observations(payloads).select(
-        "fetch_id",
-        "series_id",
-        F.lit(None).cast("date").alias("fecha"),
-        F.lit(None).cast("string").alias("value_text"),
-        F.lit("no_observations").alias("reason"),
-    )
-    bad = (
-        payload_observations(payloads)
-        .where(~is_valid_value_text("value_text"))
-        .select("fetch_id", "series_id", "fecha", "value_text", F.lit("bad_value").alias("reason"))
-    )
-    return no_obs.unionByName(bad)
+    decimal number (``bad_value``), one row per occurrence, from one parse."""
+    return errors_from_classified(classified_observations(payloads))
 
 
 def observation_batch(payloads: DataFrame, strict: bool = False) -> DataFrame:
@@ -118,27 +146,20 @@ def observation_batch(payloads: DataFrame, strict: bool = False) -> DataFrame:
     observations and invalid values; strict mode fails the running job on
     either, inside the scan that feeds the write.
     """
-    source = strict_payloads(payloads) if strict else payloads
-    obs = payload_observations(source)
+    classified = classified_observations(payloads)
     if strict:
         message = F.concat(
-            F.lit("invalid macro value: series_id="),
+            F.lit("macro payload rejected ("),
+            F.col("status"),
+            F.lit("): series_id="),
             F.coalesce(F.col("series_id"), F.lit("null")),
+            F.lit(" fetch_id="),
+            F.coalesce(F.col("fetch_id").cast("string"), F.lit("null")),
             F.lit(" value="),
             F.coalesce(F.col("value_text"), F.lit("null")),
         )
-        obs = obs.where(F.when(~is_valid_value_text("value_text"), F.raise_error(message)).otherwise(F.lit(True)))
-    else:
-        obs = obs.where(is_valid_value_text("value_text"))
-    return obs.select(
-        "series_id",
-        "fecha",
-        F.when(F.col("value_text") == F.lit(MISSING_TEXT), F.lit(None).cast("double"))
-        .otherwise(value_from_text("value_text"))
-        .alias("valor"),
-        "fetched_at",
-        "fetch_id",
-    )
+        classified = classified.where(F.when(F.col("status") != OK, F.raise_error(message)).otherwise(F.lit(True)))
+    return batch_from_classified(classified)
 
 
 def quarantine_summary(errors: DataFrame) -> DataFrame:

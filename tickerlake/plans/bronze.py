@@ -226,18 +226,27 @@ def load_macro(
     load_time: dt.datetime | None = None,
     strict: bool = True,
     quarantine_path: str | None = None,
+    staging_path: str | None = None,
 ) -> LoadResult:
     """Weekly macro load: parse payloads, upsert the latest payload's
     observation of every (series_id, fecha) and publish a new version.
 
     Strict mode (the default) fails the whole load on a payload without
     observations or a junk value.  Quarantine mode leaves those out and, with
-    ``quarantine_path``, writes them with a reason.
+    ``quarantine_path``, writes them with a reason.  With ``staging_path``
+    the payloads are parsed once into a written table there, from which both
+    the quarantine and the upsert read (JSON parsing is the costly step).
     """
-    if not strict and quarantine_path is not None:
-        macro.macro_parse_errors(macro_payloads).write.mode("errorifexists").parquet(quarantine_path)
-    current = _current(store, seed)
-    return _publish_load(store, current, macro_batch(macro_payloads, strict=strict), MACRO_KEYS, load_time)
+    if strict:
+        return _publish_load(store, _current(store, seed), macro_batch(macro_payloads, strict=True), MACRO_KEYS, load_time)
+    classified = macro.classified_observations(macro_payloads)
+    if staging_path is not None:
+        classified.write.mode("errorifexists").parquet(staging_path)
+        classified = macro_payloads.sparkSession.read.parquet(staging_path)
+    if quarantine_path is not None:
+        macro.errors_from_classified(classified).write.mode("errorifexists").parquet(quarantine_path)
+    batch = macro.batch_from_classified(classified)
+    return _publish_load(store, _current(store, seed), batch, MACRO_KEYS, load_time)
 
 
 def bootstrap_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -297,7 +306,7 @@ def weekly_macro_load(spark: SparkSession, base_dir: str) -> DataFrame:
     store = VersionedTable(spark, f"{work}/raw_macro", RAW_MACRO)
     result = load_macro(
         t.macro_payloads, store, seed=t.raw_macro, load_time=landing_time(t.macro_payloads),
-        strict=False, quarantine_path=f"{work}/quarantine",
+        strict=False, quarantine_path=f"{work}/quarantine", staging_path=f"{work}/observations",
     )
     return result.table
 

@@ -183,6 +183,7 @@ def refresh(spark: SparkSession, t: Tables, work_dir: str) -> RefreshResult:
         load_time=bronze.landing_time(t.macro_payloads),
         strict=False,
         quarantine_path=f"{work_dir}/quarantine",
+        staging_path=f"{work_dir}/observations",
     )
     result = medallion_build(_sources(t, prices.table, macro.table), GoldStore(spark, f"{work_dir}/gold"))
     overview_store = VersionedTable(spark, f"{work_dir}/overview")

@@ -24,7 +24,7 @@ from pyspark.storagelevel import StorageLevel
 
 from tickerlake.operators import macro
 from tickerlake.operators.upsert import merge_newer, with_delivery_columns, without_delivery_columns
-from tickerlake.plans.bronze import MACRO_KEYS, PRICE_KEYS, macro_batch, price_batch
+from tickerlake.plans.bronze import MACRO_KEYS, PRICE_KEYS, price_batch
 from tickerlake.session import new_work_dir
 from tickerlake.sources.tables import MACRO_PAYLOADS, PRICE_BARS, Tables
 from tickerlake.sources.versions import VersionedTable, _fs, path_exists
@@ -79,25 +79,31 @@ def _merging_writer(
     to_batch: Callable[[DataFrame], DataFrame],
     seed: DataFrame | None,
     clock: str,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
     side_output: Callable[[DataFrame, int], None] | None = None,
     on_publish: Callable[[int], None] | None = None,
 ):
+    """foreachBatch function: ``prepare`` the micro-batch once (persisted,
+    recomputed from its files if an executor is lost), write the side output
+    from it, merge its deliveries into Bronze and publish a new version."""
+
     def apply(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.persist(StorageLevel.MEMORY_AND_DISK)
+        prepared = prepare(batch_df) if prepare is not None else batch_df
+        prepared.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if side_output is not None:
-                side_output(batch_df, batch_id)
-            deliveries = to_batch(batch_df)
+                side_output(prepared, batch_id)
+            deliveries = to_batch(prepared)
             if deliveries.isEmpty():
                 log.info("micro-batch %d of %s carries nothing to load", batch_id, store.root)
                 return
-            merged = merge_newer(_current(store, seed), deliveries, keys, load_time=_batch_stamp(batch_df, clock))
+            merged = merge_newer(_current(store, seed), deliveries, keys, load_time=_batch_stamp(prepared, clock))
             version = store.publish(merged, sort_by=keys)
             log.info("micro-batch %d published %s version %d", batch_id, store.root, version)
             if on_publish is not None:
                 on_publish(batch_id)
         finally:
-            batch_df.unpersist()
+            prepared.unpersist()
 
     return apply
 
@@ -130,18 +136,19 @@ def start_price_stream(
 
 def quarantine_writer(root: str) -> Callable[[DataFrame, int], None]:
     """Write each micro-batch's unloadable payloads and values (with their
-    reason) under ``root``, once per micro-batch: a replayed batch whose
-    quarantine is already complete writes nothing."""
+    reason; input is ``classified_observations``) under ``root``, once per
+    micro-batch: a replayed batch whose quarantine is already complete writes
+    nothing."""
 
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
+    def write(classified: DataFrame, batch_id: int) -> None:
+        spark = classified.sparkSession
         first = f"{root}/batch-{batch_id:012d}"
         if path_exists(spark, f"{first}/_SUCCESS"):
             return
         # A folder left by a failed attempt is never reused or removed; a
         # retry writes beside it and readers take complete folders only.
         target = first if not path_exists(spark, first) else f"{first}-retry-{uuid.uuid4().hex}"
-        macro.macro_parse_errors(batch_df).write.mode("errorifexists").parquet(target)
+        macro.errors_from_classified(classified).write.mode("errorifexists").parquet(target)
 
     return write
 
@@ -165,7 +172,8 @@ def start_macro_stream(
     stream = landing_stream(spark, source_dir, MACRO_PAYLOADS, glob, max_files_per_trigger)
     side = quarantine_writer(quarantine_root) if quarantine_root else None
     writer = _merging_writer(
-        store, MACRO_KEYS, lambda b: macro_batch(b, strict=False), seed, clock, side_output=side, on_publish=on_publish
+        store, MACRO_KEYS, macro.batch_from_classified, seed, clock,
+        prepare=macro.classified_observations, side_output=side, on_publish=on_publish,
     )
     return _start(stream, writer, checkpoint, available_now, f"macro-stream-{uuid.uuid4().hex[:8]}")
 
