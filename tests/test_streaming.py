@@ -100,3 +100,14 @@ def test_replaying_a_batch_changes_nothing(spark, small_dir):
     once = spark.createDataFrame(once.collect(), once.schema)
     twice = merge_newer(once, batch, bronze.PRICE_KEYS, load_time=F.lit("2031-01-01").cast("timestamp"))
     assert spark_rows(without_delivery_columns(twice)) == spark_rows(without_delivery_columns(once))
+
+
+def test_overview_stream_in_many_batches_matches_full_refresh(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    prices_landing, macro_landing = tmp_path / "prices", tmp_path / "macro"
+    deliver(split_landing(spark, t.price_bars, tmp_path / "p", 4), prices_landing)
+    deliver(split_landing(spark, t.macro_payloads, tmp_path / "m", 3), macro_landing)
+    live = overview.LiveOverview(spark, str(tmp_path / "live"), t)
+    result = live.run(str(prices_landing), str(macro_landing), max_files_per_trigger=1)
+    assert live.overview.latest_version() >= 7  # first full build, then one update per micro-batch
+    assert_matches_sql(result, small_dir, build.FULL_REFRESH_SQL)

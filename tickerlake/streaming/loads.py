@@ -81,11 +81,12 @@ def _merging_writer(
     clock: str,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     side_output: Callable[[DataFrame, int], None] | None = None,
-    on_publish: Callable[[int], None] | None = None,
+    on_publish: Callable[[int, DataFrame], None] | None = None,
 ):
     """foreachBatch function: ``prepare`` the micro-batch once (persisted,
     recomputed from its files if an executor is lost), write the side output
-    from it, merge its deliveries into Bronze and publish a new version."""
+    from it, merge its deliveries into Bronze and publish a new version.
+    ``on_publish(batch_id, deliveries)`` runs after each publication."""
 
     def apply(batch_df: DataFrame, batch_id: int) -> None:
         prepared = prepare(batch_df) if prepare is not None else batch_df
@@ -101,7 +102,7 @@ def _merging_writer(
             version = store.publish(merged, sort_by=keys)
             log.info("micro-batch %d published %s version %d", batch_id, store.root, version)
             if on_publish is not None:
-                on_publish(batch_id)
+                on_publish(batch_id, deliveries)
         finally:
             prepared.unpersist()
 
@@ -125,7 +126,7 @@ def start_price_stream(
     max_files_per_trigger: int | None = None,
     clock: str = PROCESSING_TIME,
     available_now: bool = True,
-    on_publish: Callable[[int], None] | None = None,
+    on_publish: Callable[[int, DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Stream landed bars into Bronze prices.  ``available_now`` consumes
     every file present and stops; otherwise the stream keeps polling."""
@@ -165,7 +166,7 @@ def start_macro_stream(
     clock: str = PROCESSING_TIME,
     quarantine_root: str | None = None,
     available_now: bool = True,
-    on_publish: Callable[[int], None] | None = None,
+    on_publish: Callable[[int, DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Stream landed payloads into Bronze macro (quarantine mode: junk is
     left out and, with ``quarantine_root``, written aside with a reason)."""
