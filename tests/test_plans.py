@@ -19,7 +19,9 @@ def formatted(df) -> str:
 
 def test_overview_ranks_before_the_shuffle_and_scans_each_table_once(spark, small_dir):
     text = formatted(gold.market_overview(spark, small_dir))
-    assert text.count("WindowGroupLimit") >= 6  # partial and final for prices, macro and fx
+    assert text.count("partial_max_by") >= 2  # newest price and macro rows aggregate before the shuffle
+    assert "Sort [ticker" not in text and "Sort [series_id" not in text
+    assert text.count("WindowGroupLimit") >= 2  # exchange houses: partial and final top-1
     scans = re.findall(r"\(\d+\) Scan parquet.*?Location: InMemoryFileIndex \[(.*?)\]", text, re.S)
     tables = sorted(s.rsplit("/", 1)[-1] for s in scans)
     assert tables == sorted(

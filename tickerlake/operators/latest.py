@@ -22,3 +22,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     """
     window = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(_RANK, F.row_number().over(window)).where(F.col(_RANK) == 1).drop(_RANK)
+
+
+def newest_per_key(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
+    """For every key, ``values`` of its row with the greatest ``order``.
+
+    Requires ``order`` to be unique within a key (as ``fecha`` is within a
+    ticker or series of a Bronze table); then it equals ``latest_per_key``
+    ordered by ``order`` descending, but plans as a hash aggregate with
+    partial aggregation (``max_by``) instead of two sorts around the shuffle.
+    """
+    return df.groupBy(*keys).agg(
+        F.max(order).alias(order), *[F.max_by(v, order).alias(v) for v in values]
+    ).select(*keys, order, *values)

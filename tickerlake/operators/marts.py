@@ -3,9 +3,12 @@
 The overview is a long snapshot, one row per (metric_type, metric_key):
 the newest close of every ticker, the newest non-missing value of every
 series and the newest sell rate of every exchange house, each on its own
-date.  Rows are ranked first and labelled afterwards: the top-1 per key runs
-as a partial ``WindowGroupLimit`` before the shuffle, so only one row per key
-and map task crosses the network and the dimension join sees one row per key.
+date.  Rows are ranked first and labelled afterwards, so the dimension join
+sees one row per key.  Newest price and macro rows are ``max_by`` aggregates
+(the date is unique per key in Bronze): partial aggregation sends one row per
+key and map task across the network, with no sort.  Exchange houses can
+quote twice a day, so their top-1 is a window with tie-breakers (a partial
+``WindowGroupLimit`` before the shuffle).
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from tickerlake.operators.dimensions import (
     label_keys,
     one_row_per_key,
 )
-from tickerlake.operators.latest import latest_per_key
+from tickerlake.operators.latest import latest_per_key, newest_per_key
 
 OVERVIEW_COLUMNS = ["metric_type", "metric_key", "metric_label", "fecha", "value", "secondary_value", "unit"]
 PRICE_UNIT = "USD"
@@ -60,13 +63,13 @@ def labelled_macro(fct: DataFrame, dim: DataFrame) -> DataFrame:
 
 def newest_closes(fct: DataFrame) -> DataFrame:
     """(ticker, fecha, close) of every ticker's newest date."""
-    return latest_per_key(fct.select("ticker", "fecha", "close"), ["ticker"], [F.desc("fecha")])
+    return newest_per_key(fct, ["ticker"], "fecha", ["close"])
 
 
 def newest_values(fct: DataFrame) -> DataFrame:
     """(series_id, fecha, valor) of every series' newest non-null value."""
-    present = fct.select("series_id", "fecha", "valor").where(F.col("valor").isNotNull())
-    return latest_per_key(present, ["series_id"], [F.desc("fecha")])
+    present = fct.where(F.col("valor").isNotNull())
+    return newest_per_key(present, ["series_id"], "fecha", ["valor"])
 
 
 def _price_metrics(newest: DataFrame, dim: DataFrame | None) -> DataFrame:
