@@ -14,8 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REPORT_COLUMNS = ["model", "check_name", "column_name", "failures", "passed"]
-
 
 def not_null_failures(df: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
     """(model, column_name, failures, passed) for each column, from one

@@ -24,9 +24,6 @@ SHUFFLE_JOIN = "merge"
 PRICE_ROUTE = "prices"
 MACRO_ROUTE = "macro"
 
-LATEST_PRICE_FIELDS = ["ticker", "display_name", "fecha", "close", "unit"]
-LATEST_MACRO_FIELDS = ["series_id", "display_name", "fecha", "valor", "unit"]
-
 
 # ---------------------------------------------------------------- latest views
 def latest_prices(overview: DataFrame) -> DataFrame:
