@@ -89,6 +89,16 @@ def test_nan_price_is_a_validation_error(spark):
         bars.strict_bars(df).collect()
 
 
+def test_split_mode_writes_valid_and_rejected(spark, tmp_path):
+    df = bar_rows(spark, [
+        (1, "A", "2024-01-02 00:00:00+00:00", 1.0, 1.0, 1.0, 1.0, 1.0, T0),
+        (2, "A", "2024-01-03 00:00:00+00:00", NAN, 1.0, 1.0, 1.0, 1.0, T0),
+    ])
+    bars.write_split(df, str(tmp_path / "valid"), str(tmp_path / "rejected"))
+    assert [r.fetch_id for r in spark.read.parquet(str(tmp_path / "valid")).collect()] == [1]
+    assert [(r.fetch_id, r.reason) for r in spark.read.parquet(str(tmp_path / "rejected")).collect()] == [(2, "nan_price")]
+
+
 def test_validation_reasons_first_match_wins(spark):
     inf = float("inf")
     df = bar_rows(spark, [
@@ -211,9 +221,12 @@ def test_price_load_counts_and_empty_batch(spark, tmp_path):
     store = VersionedTable(spark, str(tmp_path / "raw_prices"), RAW_PRICES)
     one = bar_rows(spark, [(1, "^GSPC", "2024-01-02 00:00:00-05:00", 1.0, 2.0, 0.5, 1.5, 100.0, T0)])
     result = bronze.load_prices(one, store, load_time=dt.datetime(2024, 1, 6))
-    assert result.loaded == 1 and store.versions() == [1]
+    assert result.loaded == 1 and result.batch_rows == 1 and store.versions() == [1]
     empty = bronze.load_prices(one.limit(0), store)
-    assert empty.loaded == 0 and store.versions() == [1]
+    assert empty.loaded == 0 and empty.batch_rows == 0 and store.versions() == [1]
+    repeated = one.unionByName(one.withColumn("fetch_id", F.lit(2).cast("long")))
+    again = bronze.load_prices(repeated, store, load_time=dt.datetime(2024, 1, 7))
+    assert again.batch_rows == 2 and again.loaded == 1 and store.versions() == [1, 2]
 
 
 def test_macro_load_keeps_nulls(spark, tmp_path):

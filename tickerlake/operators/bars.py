@@ -135,6 +135,15 @@ def split_valid_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
+def write_split(bars: DataFrame, valid_path: str, rejected_path: str) -> None:
+    """Split mode: write the valid bars and, separately, the rejected bars
+    with their reason (each folder written once; a failure leaves no
+    ``_SUCCESS`` marker)."""
+    valid, rejected = split_valid_bars(bars)
+    valid.write.mode("errorifexists").parquet(valid_path)
+    rejected.write.mode("errorifexists").parquet(rejected_path)
+
+
 def strict_bars(bars: DataFrame) -> DataFrame:
     """Pass bars through, failing the running job at the first invalid bar.
 
@@ -203,5 +212,6 @@ __all__ = [
     "skipped_bar_counts",
     "split_valid_bars",
     "strict_bars",
+    "write_split",
     "validate_prices",
 ]

@@ -161,11 +161,13 @@ def upsert_macro_batch(target: DataFrame, batch: DataFrame, load_time=None) -> D
 @dataclass
 class LoadResult:
     """Outcome of a Bronze load: the published table (or the unchanged one
-    for an empty batch), its version, and the number of rows upserted."""
+    for an empty batch), its version, the number of keys upserted and the
+    number of batch rows processed (repeated keys included)."""
 
     table: DataFrame
     version: int | None
     loaded: int
+    batch_rows: int = 0
 
 
 def _current(store: VersionedTable, seed: DataFrame | None) -> DataFrame:
@@ -183,16 +185,17 @@ def _publish_load(
     keys: list[str],
     load_time: dt.datetime | Column | None,
 ) -> LoadResult:
-    if batch.isEmpty():
+    batch_rows = batch.count()
+    if batch_rows == 0:
         log.info("empty batch for %s: nothing written", store.root)
-        return LoadResult(current, store.latest_version(), 0)
+        return LoadResult(current, store.latest_version(), 0, 0)
     stamp = load_time if load_time is not None else dt.datetime.now()
     result = upsert(current, batch, keys, order_by=DELIVERY_ORDER, load_time=stamp)
     version = store.publish(result, sort_by=keys)
     published = store.read(version)
     loaded = published.where(F.col("ingested_at") == F.lit(stamp).cast("timestamp")).count()
-    log.info("published %s version %d with %d upserted rows", store.root, version, loaded)
-    return LoadResult(published, version, loaded)
+    log.info("published %s version %d: %d batch rows, %d keys upserted", store.root, version, batch_rows, loaded)
+    return LoadResult(published, version, loaded, batch_rows)
 
 
 def load_prices(
