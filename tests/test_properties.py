@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from compare import spark_rows
 from tickerlake.operators import bars
+from tickerlake.operators.upsert import upsert
 from tickerlake.plans import bronze
 from tickerlake.sources.tables import PRICE_BARS, RAW_PRICES
 
@@ -79,6 +80,10 @@ def test_upsert_is_idempotent_and_matches_brute_force(spark, raw, existing):
     batch = bars.normalize_bars(spark.createDataFrame(rows, PRICE_BARS))
     once = bronze.upsert_price_batch(target, batch, load_time=load_time)
     once_rows = spark_rows(once)
+    for limit in (0, 10_000):  # plain anti join, then the sliced one
+        sliced = upsert(target, batch, ["ticker", "fecha"], order_by=["fetched_at", "fetch_id"], load_time=load_time,
+                        slice_by=("ticker", "fecha"), slice_limit=limit)
+        assert spark_rows(sliced) == once_rows
     twice = bronze.upsert_price_batch(spark.createDataFrame(once.collect(), RAW_PRICES), batch, load_time=load_time)
     assert spark_rows(twice) == once_rows
     winners = {(r[0], r[1]): r for r in brute_dedupe(rows)}

@@ -47,6 +47,31 @@ def load_time_column(load_time: dt.datetime | Column | None) -> Column:
     return F.lit(load_time).cast("timestamp")
 
 
+# Most loads touch few (key, year) slices of a large table.  Slices are
+# broadcast to tag untouched rows only while their number stays under this
+# bound (checked with a count); beyond it the plain shuffle join runs.
+TOUCHED_SLICE_LIMIT = 200_000
+
+
+def _year_slices(df: DataFrame, slice_key: str, date_col: str) -> DataFrame:
+    return df.select(F.col(slice_key), F.year(date_col).alias("__year"))
+
+
+def _remove_keys(target: DataFrame, winner_keys: DataFrame, keys: Sequence[str], slices) -> DataFrame:
+    """``target`` without the rows whose key is in ``winner_keys``."""
+    if slices is None:
+        return target.join(winner_keys, list(keys), "left_anti")
+    slice_key, date_col, touched, limit = slices
+    n = touched.count()
+    if n > limit:
+        return target.join(winner_keys, list(keys), "left_anti")
+    marks = F.broadcast(touched.withColumn("__touched", F.lit(True)))
+    tagged = target.withColumn("__year", F.year(date_col)).join(marks, [slice_key, "__year"], "left")
+    untouched = tagged.where(F.col("__touched").isNull()).drop("__year", "__touched")
+    candidates = tagged.where(F.col("__touched").isNotNull()).drop("__year", "__touched")
+    return untouched.unionByName(candidates.join(winner_keys, list(keys), "left_anti"))
+
+
 def upsert(
     target: DataFrame,
     batch: DataFrame,
@@ -55,6 +80,8 @@ def upsert(
     order_by: Sequence[str] | None = None,
     load_time: dt.datetime | Column | None = None,
     time_col: str = "ingested_at",
+    slice_by: tuple[str, str] | None = None,
+    slice_limit: int = TOUCHED_SLICE_LIMIT,
 ) -> DataFrame:
     """``target`` after upserting ``batch`` on ``keys``.
 
@@ -67,6 +94,13 @@ def upsert(
     Cost: one shuffle of target and batch keys on ``keys`` for the anti join
     (or a broadcast of the batch keys when AQE sees they are small), plus one
     for the per-key winner when ``order_by`` is given.
+
+    ``slice_by=(key, date)`` narrows the shuffle to the part of the target a
+    batch can touch: the batch's distinct (key, year of date) slices are
+    counted and, if at most ``slice_limit``, broadcast to tag the target; rows
+    of untouched slices pass through without any shuffle and only the rest
+    meet the anti join.  A daily load touching this year's slices then
+    shuffles a small share of a long history.
     """
     columns = [c for c in target.columns if c != time_col]
     if order_by:
@@ -75,7 +109,11 @@ def upsert(
         assert_unique_keys(batch, keys)
         winners = batch
     winners = winners.select(*columns).withColumn(time_col, load_time_column(load_time))
-    kept = target.join(winners.select(*keys), list(keys), "left_anti")
+    slices = None
+    if slice_by is not None:
+        slice_key, date_col = slice_by
+        slices = (slice_key, date_col, _year_slices(batch, slice_key, date_col).distinct(), slice_limit)
+    kept = _remove_keys(target, winners.select(*keys), keys, slices)
     return kept.select(*target.columns).unionByName(winners.select(*target.columns))
 
 

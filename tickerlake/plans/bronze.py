@@ -190,7 +190,7 @@ def _publish_load(
         log.info("empty batch for %s: nothing written", store.root)
         return LoadResult(current, store.latest_version(), 0, 0)
     stamp = load_time if load_time is not None else dt.datetime.now()
-    result = upsert(current, batch, keys, order_by=DELIVERY_ORDER, load_time=stamp)
+    result = upsert(current, batch, keys, order_by=DELIVERY_ORDER, load_time=stamp, slice_by=(keys[0], "fecha"))
     version = store.publish(result, sort_by=keys)
     published = store.read(version)
     loaded = published.where(F.col("ingested_at") == F.lit(stamp).cast("timestamp")).count()
