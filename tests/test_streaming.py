@@ -100,6 +100,9 @@ def test_replaying_a_batch_changes_nothing(spark, small_dir):
     once = spark.createDataFrame(once.collect(), once.schema)
     twice = merge_newer(once, batch, bronze.PRICE_KEYS, load_time=F.lit("2031-01-01").cast("timestamp"))
     assert spark_rows(without_delivery_columns(twice)) == spark_rows(without_delivery_columns(once))
+    sliced = merge_newer(t.raw_prices, batch, bronze.PRICE_KEYS, load_time=F.lit("2030-01-01").cast("timestamp"),
+                         slice_by=("ticker", "fecha"))
+    assert spark_rows(sliced) == spark_rows(once)
 
 
 def test_overview_stream_in_many_batches_matches_full_refresh(spark, small_dir, tmp_path):

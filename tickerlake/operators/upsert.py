@@ -144,6 +144,8 @@ def merge_newer(
     *,
     load_time: dt.datetime | Column | None = None,
     time_col: str = "ingested_at",
+    slice_by: tuple[str, str] | None = None,
+    slice_limit: int = TOUCHED_SLICE_LIMIT,
 ) -> DataFrame:
     """Merge a batch of deliveries into ``current``, keeping per key the
     newest delivery (greatest fetched_at, then fetch_id) seen so far.
@@ -153,9 +155,20 @@ def merge_newer(
     strictly newer delivery, the result does not depend on how deliveries are
     split into batches or in which order batches arrive, and re-applying a
     batch changes nothing (not even ``time_col``).  One full outer join on
-    ``keys`` per merge.
+    ``keys`` per merge; with ``slice_by`` (as in ``upsert``) only the target
+    rows of the (key, year) slices the batch touches take part in it.
     """
     current = with_delivery_columns(current)
+    if slice_by is not None:
+        slice_key, date_col = slice_by
+        touched = _year_slices(batch, slice_key, date_col).distinct()
+        if touched.count() <= slice_limit:
+            marks = F.broadcast(touched.withColumn("__touched", F.lit(True)))
+            tagged = current.withColumn("__year", F.year(date_col)).join(marks, [slice_key, "__year"], "left")
+            untouched = tagged.where(F.col("__touched").isNull()).drop("__year", "__touched")
+            candidates = tagged.where(F.col("__touched").isNotNull()).drop("__year", "__touched")
+            merged = merge_newer(candidates, batch, keys, load_time=load_time, time_col=time_col)
+            return untouched.select(*merged.columns).unionByName(merged)
     values = [c for c in current.columns if c not in keys and c != time_col and c not in DELIVERY_COLUMNS]
     winners = last_per_key(batch, keys, ["fetched_at", "fetch_id"]).select(
         *keys, *values, "fetched_at", "fetch_id", F.lit(True).alias("__incoming")

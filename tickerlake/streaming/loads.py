@@ -98,7 +98,10 @@ def _merging_writer(
             if deliveries.isEmpty():
                 log.info("micro-batch %d of %s carries nothing to load", batch_id, store.root)
                 return
-            merged = merge_newer(_current(store, seed), deliveries, keys, load_time=_batch_stamp(prepared, clock))
+            merged = merge_newer(
+                _current(store, seed), deliveries, keys,
+                load_time=_batch_stamp(prepared, clock), slice_by=(keys[0], "fecha"),
+            )
             version = store.publish(merged, sort_by=keys)
             log.info("micro-batch %d published %s version %d", batch_id, store.root, version)
             if on_publish is not None:
