@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tickerlake.operators.latest import latest_per_key
 
@@ -57,12 +59,35 @@ def _year_slices(df: DataFrame, slice_key: str, date_col: str) -> DataFrame:
     return df.select(F.col(slice_key), F.year(date_col).alias("__year"))
 
 
+@dataclass
+class TouchedSlices:
+    """The (key, year) slices a batch touches, counted once: ``table`` is
+    small and persisted (it becomes the broadcast side), ``slices`` is its
+    size and ``rows`` the number of batch rows."""
+
+    slice_key: str
+    date_col: str
+    table: DataFrame
+    slices: int
+    rows: int
+
+
+def touched_slices(batch: DataFrame, slice_key: str, date_col: str) -> TouchedSlices:
+    """Count a batch's rows and slices in one aggregate over the batch."""
+    table = _year_slices(batch, slice_key, date_col).groupBy(slice_key, "__year").agg(F.count(F.lit(1)).alias("__rows"))
+    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    stats = table.agg(F.count(F.lit(1)).alias("slices"), F.sum("__rows").alias("rows")).first()
+    return TouchedSlices(slice_key, date_col, table.select(slice_key, "__year"), stats["slices"], stats["rows"] or 0)
+
+
 def _remove_keys(target: DataFrame, winner_keys: DataFrame, keys: Sequence[str], slices) -> DataFrame:
     """``target`` without the rows whose key is in ``winner_keys``."""
     if slices is None:
         return target.join(winner_keys, list(keys), "left_anti")
     slice_key, date_col, touched, limit = slices
-    n = touched.count()
+    n = touched.slices if isinstance(touched, TouchedSlices) else touched.count()
+    if isinstance(touched, TouchedSlices):
+        touched = touched.table
     if n > limit:
         return target.join(winner_keys, list(keys), "left_anti")
     marks = F.broadcast(touched.withColumn("__touched", F.lit(True)))
@@ -80,7 +105,7 @@ def upsert(
     order_by: Sequence[str] | None = None,
     load_time: dt.datetime | Column | None = None,
     time_col: str = "ingested_at",
-    slice_by: tuple[str, str] | None = None,
+    slice_by: tuple[str, str] | TouchedSlices | None = None,
     slice_limit: int = TOUCHED_SLICE_LIMIT,
 ) -> DataFrame:
     """``target`` after upserting ``batch`` on ``keys``.
@@ -110,7 +135,9 @@ def upsert(
         winners = batch
     winners = winners.select(*columns).withColumn(time_col, load_time_column(load_time))
     slices = None
-    if slice_by is not None:
+    if isinstance(slice_by, TouchedSlices):
+        slices = (slice_by.slice_key, slice_by.date_col, slice_by, slice_limit)
+    elif slice_by is not None:
         slice_key, date_col = slice_by
         slices = (slice_key, date_col, _year_slices(batch, slice_key, date_col).distinct(), slice_limit)
     kept = _remove_keys(target, winners.select(*keys), keys, slices)

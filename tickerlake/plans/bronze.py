@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.parsing import is_complete_bar, is_valid_value_text
 from tickerlake.operators import bars, macro, revisions
-from tickerlake.operators.upsert import last_per_key, upsert
+from tickerlake.operators.upsert import last_per_key, touched_slices, upsert
 from tickerlake.plans.landing import BAR_DATE_SQL, COMPLETE_BAR_SQL, PAYLOAD_OBSERVATIONS_SQL, VALID_VALUE_TEXT_SQL, DECIMAL_TEXT_SQL
 from tickerlake.session import new_work_dir
 from tickerlake.sources.tables import RAW_MACRO, RAW_PRICES, Tables, table_path
@@ -185,13 +185,18 @@ def _publish_load(
     keys: list[str],
     load_time: dt.datetime | Column | None,
 ) -> LoadResult:
-    batch_rows = batch.count()
+    touched = touched_slices(batch, keys[0], "fecha")
+    batch_rows = touched.rows
     if batch_rows == 0:
         log.info("empty batch for %s: nothing written", store.root)
+        touched.table.unpersist()
         return LoadResult(current, store.latest_version(), 0, 0)
     stamp = load_time if load_time is not None else dt.datetime.now()
-    result = upsert(current, batch, keys, order_by=DELIVERY_ORDER, load_time=stamp, slice_by=(keys[0], "fecha"))
-    version = store.publish(result, sort_by=keys)
+    result = upsert(current, batch, keys, order_by=DELIVERY_ORDER, load_time=stamp, slice_by=touched)
+    try:
+        version = store.publish(result, sort_by=keys)
+    finally:
+        touched.table.unpersist()
     published = store.read(version)
     loaded = published.where(F.col("ingested_at") == F.lit(stamp).cast("timestamp")).count()
     log.info("published %s version %d: %d batch rows, %d keys upserted", store.root, version, batch_rows, loaded)
