@@ -180,29 +180,40 @@ def ticker_lookup(requests: DataFrame, stg_prices: DataFrame) -> DataFrame:
     bounds, and ``ok`` / ``empty`` (known ticker, nothing in range) /
     ``not_found`` (ticker absent from the price table).
 
-    Counting is two equi-lookups on (ticker, day) into the running-count
-    calendar: rows = through(hi) - before(lo), with the bounds clamped to the
-    ticker's span.  No request is ever paired with a ticker's full history.
+    rows = through(hi) - before(lo) in the running-count calendar, with the
+    bounds clamped to the ticker's span.  Each answerable request becomes two
+    probes, (ticker, hi) and (ticker, lo), answered by one equi-join with the
+    calendar (so the calendar is built once) and summed per request.  No
+    request is ever paired with a ticker's full history.
     """
     spans = price_spans(stg_prices)
-    calendar = price_calendar(stg_prices, spans)
+    calendar = price_calendar(stg_prices, spans).select("ticker", "day", "through", "before")
     req = requests.where(F.col("route") == PRICE_ROUTE).select("request_id", "path_key", "desde", "hasta")
-    with_spans = req.join(spans, req["path_key"] == spans["ticker"], "left")
-    bounded = _clamped_bounds(with_spans)
-    through = calendar.select(F.col("ticker").alias("t_ticker"), F.col("day").alias("t_day"), F.col("through"))
-    before = calendar.select(F.col("ticker").alias("b_ticker"), F.col("day").alias("b_day"), F.col("before"))
-    looked = bounded.join(
-        through.hint(SHUFFLE_JOIN), (bounded["ticker"] == through["t_ticker"]) & (bounded["hi"] == through["t_day"]), "left"
-    ).join(
-        before.hint(SHUFFLE_JOIN), (bounded["ticker"] == before["b_ticker"]) & (bounded["lo"] == before["b_day"]), "left"
+    bounded = _clamped_bounds(req.join(spans, req["path_key"] == spans["ticker"], "left"))
+    answerable = bounded.where(F.col("ticker").isNotNull() & (F.col("lo") <= F.col("hi")))
+    probes = answerable.select(
+        "request_id",
+        "ticker",
+        F.explode(
+            F.array(
+                F.struct(F.lit(True).alias("upper"), F.col("hi").alias("day")),
+                F.struct(F.lit(False).alias("upper"), F.col("lo").alias("day")),
+            )
+        ).alias("p"),
+    ).select("request_id", "ticker", F.col("p.upper").alias("upper"), F.col("p.day").alias("day"))
+    counted = (
+        probes.join(calendar.hint(SHUFFLE_JOIN), ["ticker", "day"], "inner")
+        .groupBy("request_id")
+        .agg(F.sum(F.when(F.col("upper"), F.col("through")).otherwise(-F.col("before"))).alias("n"))
     )
+    looked = bounded.join(counted, "request_id", "left")
     known = F.col("ticker").isNotNull()
-    rows = F.when(known & (F.col("lo") <= F.col("hi")), F.col("through") - F.col("before")).otherwise(F.lit(0))
+    rows = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     return looked.select(
         "request_id",
         "path_key",
         F.when(~known, F.lit("not_found")).when(rows == 0, F.lit("empty")).otherwise(F.lit("ok")).alias("status"),
-        rows.cast("long").alias("rows"),
+        rows.alias("rows"),
     )
 
 
