@@ -35,20 +35,22 @@ def without_time(df):
     return spark_rows(df.drop("ingested_at"))
 
 
-def test_price_stream_registered_matches_batch_sql(spark, small_dir):
-    assert_matches_sql(loads.price_stream_load(spark, small_dir), small_dir, bronze.UPSERTED_PRICES_SQL)
+REGISTERED = [
+    (loads.price_stream_load, bronze.UPSERTED_PRICES_SQL),
+    (loads.macro_stream_load, bronze.UPSERTED_MACRO_SQL),
+    (latest_close.latest_close_stream, latest_close.LATEST_CLOSE_SQL),
+    (overview.overview_stream, build.FULL_REFRESH_SQL),
+]
 
 
-def test_macro_stream_registered_matches_batch_sql(spark, small_dir):
-    assert_matches_sql(loads.macro_stream_load(spark, small_dir), small_dir, bronze.UPSERTED_MACRO_SQL)
+@pytest.mark.parametrize("job,sql", REGISTERED, ids=[j.__name__ for j, _ in REGISTERED])
+def test_registered_stream_matches_batch_sql(spark, small_dir, job, sql):
+    assert_matches_sql(job(spark, small_dir), small_dir, sql)
 
 
-def test_latest_close_stream_matches_sql(spark, small_dir):
-    assert_matches_sql(latest_close.latest_close_stream(spark, small_dir), small_dir, latest_close.LATEST_CLOSE_SQL)
-
-
-def test_overview_stream_matches_full_refresh(spark, small_dir):
-    assert_matches_sql(overview.overview_stream(spark, small_dir), small_dir, build.FULL_REFRESH_SQL)
+@pytest.mark.parametrize("job,sql", REGISTERED, ids=[j.__name__ for j, _ in REGISTERED])
+def test_registered_stream_on_odd_rows(spark, odd_dir, job, sql):
+    assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
 
 
 @pytest.mark.parametrize("kind", ["prices", "macro"])
