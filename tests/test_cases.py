@@ -393,3 +393,18 @@ def test_price_series_bounds(spark):
     assert [r.close for r in serving.price_series(fct, "A", "2024-01-03", "2024-01-03").collect()] == [3.0]
     assert serving.price_series(fct, "A", "2024-01-04", "2024-01-02").count() == 0
     assert [r.close for r in serving.price_series(fct, "A").collect()] == [2.0, 3.0, 4.0]
+
+
+def test_utc_day_ignores_the_session_zone(spark):
+    from tickerlake.functions.parsing import utc_date
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/La_Paz")
+        df = spark.createDataFrame([(dt.datetime(2024, 7, 31, 2, 30),)], "ts timestamp")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        expected = df.select(F.to_date("ts").alias("d")).first().d
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert df.select(utc_date("ts").alias("d")).first().d == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

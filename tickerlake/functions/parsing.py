@@ -74,3 +74,12 @@ def value_from_text(text: Column | str) -> Column:
 def truncated_volume(volume: Column | str = "volume") -> Column:
     """Volume truncated toward zero to an integer (1.9 -> 1, -1.9 -> -1)."""
     return _col(volume).cast("long")
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone
+    (``to_date`` would use the session's zone)."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))

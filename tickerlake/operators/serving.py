@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.functions.parsing import utc_date
+
 # Rows produced by ``explode`` have no size bound Catalyst can see (its
 # estimate barely grows), so a join against them could be planned as a
 # broadcast of millions of rows.  Such joins are pinned to sort-merge.
@@ -239,7 +241,7 @@ def request_status_report(requests: DataFrame, stg_prices: DataFrame, stg_macro:
         "request_id", F.lit("ok").alias("status"), F.lit(0).cast("long").alias("rows")
     )
     keyed = outcome.select("request_id", "status", "rows").unionByName(others)
-    tagged = requests.select("request_id", "route", F.to_date("requested_at").alias("day")).join(
+    tagged = requests.select("request_id", "route", utc_date("requested_at").alias("day")).join(
         keyed, "request_id", "inner"
     )
     return tagged.groupBy("day", "route", "status").agg(
