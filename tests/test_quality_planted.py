@@ -24,9 +24,10 @@ def test_unique_reports_repeats_but_not_nulls(spark):
 def test_relationships_find_orphans(spark):
     child = spark.createDataFrame([("k1", "A"), ("k2", "Z"), ("k3", None)], "price_key string, ticker string")
     parent = spark.createDataFrame([("A",)], "ticker string")
-    got = [(r.orphan_value, r.row_key) for r in quality.relationship_orphans(
-        child, "fct_daily_prices", "ticker", parent, "ticker", "price_key").collect()]
-    assert got == [("Z", "k2")]
+    for limit in (0, 100):  # shuffle join, then broadcast of the orphan keys
+        got = [(r.orphan_value, r.row_key) for r in quality.relationship_orphans(
+            child, "fct_daily_prices", "ticker", parent, "ticker", "price_key", broadcast_limit=limit).collect()]
+        assert got == [("Z", "k2")]
 
 
 def test_accepted_values_and_unique_combination(spark):

@@ -44,14 +44,35 @@ def unique_violations(df: DataFrame, model: str, column: str) -> DataFrame:
     )
 
 
+# Orphan keys are broadcast back to the child table only up to this many
+# (counted first); beyond it a shuffle join finds their rows.
+ORPHAN_KEY_LIMIT = 100_000
+
+
 def relationship_orphans(
-    child: DataFrame, model: str, column: str, parent: DataFrame, parent_column: str, row_key: str
+    child: DataFrame,
+    model: str,
+    column: str,
+    parent: DataFrame,
+    parent_column: str,
+    row_key: str,
+    broadcast_limit: int = ORPHAN_KEY_LIMIT,
 ) -> DataFrame:
-    """Child rows whose non-null ``column`` has no equal ``parent_column``."""
-    keys = parent.select(F.col(parent_column).alias(column)).distinct()
+    """Child rows whose non-null ``column`` has no equal ``parent_column``.
+
+    The child is first reduced to its distinct keys (partial aggregation
+    collapses a hot key before the shuffle) and those are compared with the
+    parent's keys; only then are the orphan keys' rows fetched, by a
+    broadcast semi join when the orphan keys are few (counted) and a shuffle
+    join otherwise.  The full child table is never shuffled on the key.
+    """
+    present = child.where(F.col(column).isNotNull())
+    parent_keys = parent.select(F.col(parent_column).alias(column)).distinct()
+    orphan_keys = present.select(column).distinct().join(parent_keys, column, "left_anti")
+    n = orphan_keys.count()
+    side = F.broadcast(orphan_keys) if n <= broadcast_limit else orphan_keys
     return (
-        child.where(F.col(column).isNotNull())
-        .join(keys, column, "left_anti")
+        present.join(side, column, "left_semi")
         .select(
             F.lit(model).alias("model"),
             F.lit(column).alias("column_name"),
