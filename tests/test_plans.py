@@ -73,3 +73,22 @@ def test_dedupe_shuffles_on_the_full_key(spark, small_dir):
     text = plan_of(landing.bar_batch_dedupe(spark, small_dir))
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
     assert exchanges and all("ticker" in e and "," in e for e in exchanges)
+
+
+def test_fact_is_not_shuffled_for_its_labels(spark, small_dir):
+    text = plan_of(gold.labelled_prices(spark, small_dir))
+    assert "BroadcastHashJoin" in text
+    join_line = next(line for line in text.splitlines() if "BroadcastHashJoin" in line)
+    assert "ticker" in join_line
+
+
+def test_broadcast_only_behind_a_size_check(spark):
+    from tickerlake.operators.joins import broadcast_if_small
+
+    side = spark.range(10).withColumnRenamed("id", "k")
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(broadcast_if_small(side, max_rows=10))
+    assert not hinted(broadcast_if_small(side, max_rows=5))

@@ -1,0 +1,24 @@
+"""Join helpers: broadcast a side only behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a lookup side (a dimension, per-key spans or counts) up to which it
+# is broadcast; beyond it the shuffle join runs (with adaptive skew splitting).
+BROADCAST_ROW_LIMIT = 500_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``side`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The rows are counted first (one small job), so the decision rests on the
+    real size, not on an estimate; a side keyed per ticker or series stays
+    small in practice, yet nothing breaks when it is not.  Broadcasting the
+    lookup side keeps a large, skewed probe side (a fact table or the request
+    log, where one key may hold a third of the rows) from being shuffled on
+    the key at all.
+    """
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side

@@ -24,6 +24,7 @@ from tickerlake.operators.dimensions import (
     label_keys,
     one_row_per_key,
 )
+from tickerlake.operators.joins import broadcast_if_small
 from tickerlake.operators.latest import latest_per_key, newest_per_key
 
 OVERVIEW_COLUMNS = ["metric_type", "metric_key", "metric_label", "fecha", "value", "secondary_value", "unit"]
@@ -48,15 +49,18 @@ def fct_macro_indicators(stg_macro: DataFrame) -> DataFrame:
 
 def labelled_prices(fct: DataFrame, dim: DataFrame) -> DataFrame:
     """Price facts with the asset's display name (one row per matching
-    dimension row, so a ticker listed twice doubles its facts)."""
-    return fct.join(dim.select("ticker", "display_name"), "ticker", "inner").select(
+    dimension row, so a ticker listed twice doubles its facts).  The
+    dimension is broadcast when its checked size allows, so the fact table is
+    not shuffled on a possibly hot ticker."""
+    return fct.join(broadcast_if_small(dim.select("ticker", "display_name")), "ticker", "inner").select(
         "price_key", "ticker", "fecha", "open", "high", "low", "close", "volume", "display_name"
     )
 
 
 def labelled_macro(fct: DataFrame, dim: DataFrame) -> DataFrame:
-    """Macro facts with the indicator's display name and unit."""
-    return fct.join(dim.select("series_id", "display_name", "unit"), "series_id", "inner").select(
+    """Macro facts with the indicator's display name and unit (dimension
+    broadcast behind a size check, as for prices)."""
+    return fct.join(broadcast_if_small(dim.select("series_id", "display_name", "unit")), "series_id", "inner").select(
         "indicator_key", "series_id", "fecha", "valor", "display_name", "unit"
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.parsing import utc_date
+from tickerlake.operators.joins import broadcast_if_small
 
 # Rows produced by ``explode`` have no size bound Catalyst can see (its
 # estimate barely grows), so a join against them could be planned as a
@@ -191,7 +192,7 @@ def ticker_lookup(requests: DataFrame, stg_prices: DataFrame) -> DataFrame:
     spans = price_spans(stg_prices)
     calendar = price_calendar(stg_prices, spans).select("ticker", "day", "through", "before")
     req = requests.where(F.col("route") == PRICE_ROUTE).select("request_id", "path_key", "desde", "hasta")
-    bounded = _clamped_bounds(req.join(spans, req["path_key"] == spans["ticker"], "left"))
+    bounded = _clamped_bounds(req.join(broadcast_if_small(spans), req["path_key"] == spans["ticker"], "left"))
     answerable = bounded.where(F.col("ticker").isNotNull() & (F.col("lo") <= F.col("hi")))
     probes = answerable.select(
         "request_id",
@@ -224,7 +225,7 @@ def series_lookup(requests: DataFrame, stg_macro: DataFrame) -> DataFrame:
     (missing values included) and ``ok`` or ``not_found``."""
     counts = stg_macro.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_rows"))
     req = requests.where(F.col("route") == MACRO_ROUTE).select("request_id", "path_key")
-    joined = req.join(counts, req["path_key"] == counts["series_id"], "left")
+    joined = req.join(broadcast_if_small(counts), req["path_key"] == counts["series_id"], "left")
     rows = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
     return joined.select(
         "request_id",
@@ -270,7 +271,7 @@ def price_series_batch(requests: DataFrame, fct_prices: DataFrame) -> DataFrame:
     """
     spans = price_spans(fct_prices)
     req = requests.where(F.col("route") == PRICE_ROUTE).select("request_id", "path_key", "desde", "hasta")
-    with_spans = req.join(spans, req["path_key"] == spans["ticker"], "inner")
+    with_spans = req.join(broadcast_if_small(spans), req["path_key"] == spans["ticker"], "inner")
     bounded = _clamped_bounds(with_spans).where(F.col("lo") <= F.col("hi"))
     days = bounded.select("request_id", "ticker", F.explode(F.sequence("lo", "hi")).alias("fecha"))
     facts = fct_prices.select("ticker", "fecha", "open", "high", "low", "close", "volume")
