@@ -78,13 +78,19 @@ def fetch_requests(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # The answers to one input batch go back as one Arrow table
+            # (a few large record batches instead of one per call).
+            frames = []
             for request in batch.to_pylist():
                 frame = retry_with_backoff(lambda r=request: fetch(r), attempts, base_delay)
                 if frame is None or len(frame) == 0:
                     continue
                 if isinstance(frame, pd.DataFrame):
                     frame = pa.Table.from_pandas(frame[names], preserve_index=False)
-                yield from frame.select(names).cast(arrow_schema).to_batches()
+                frames.append(frame.select(names))
+            if frames:
+                merged = pa.concat_tables(frames, promote_options="permissive").cast(arrow_schema)
+                yield from merged.combine_chunks().to_batches(max_chunksize=65_536)
 
     return requests.mapInArrow(run, schema)
 
@@ -108,23 +114,39 @@ class ParquetArchiveVendor:
         self._dataset = None
         self._slice_key = None
         self._slice = None
+        self._ranges = None
 
     def __getstate__(self):
         state = dict(self.__dict__)
-        state.update(_dataset=None, _slice_key=None, _slice=None)
+        state.update(_dataset=None, _slice_key=None, _slice=None, _ranges=None)
         return state
 
-    def __call__(self, request: dict) -> pa.Table:
+    def _load(self, value) -> None:
+        """Read the rows of one first-key value, ordered by the other keys,
+        and note where each combination of them starts and ends."""
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
         if self._dataset is None:
             self._dataset = ds.dataset(self.path, format="parquet")
         first, rest = self.key_columns[0], self.key_columns[1:]
+        rows = self._dataset.to_table(filter=ds.field(first) == value, columns=self.columns)
+        ranges: dict[tuple, tuple[int, int]] = {}
+        if rest and len(rows):
+            rows = rows.take(pc.sort_indices(rows, sort_keys=[(k, "ascending") for k in rest]))
+            keys = list(zip(*(rows.column(k).to_pylist() for k in rest)))
+            start = 0
+            for i in range(1, len(keys) + 1):
+                if i == len(keys) or keys[i] != keys[start]:
+                    ranges[keys[start]] = (start, i - start)
+                    start = i
+        self._slice_key, self._slice, self._ranges = value, rows, ranges
+
+    def __call__(self, request: dict) -> pa.Table:
+        first, rest = self.key_columns[0], self.key_columns[1:]
         if self._slice is None or self._slice_key != request[first]:
-            self._slice = self._dataset.to_table(filter=ds.field(first) == request[first], columns=self.columns)
-            self._slice_key = request[first]
-        rows = self._slice
-        for k in rest:
-            rows = rows.filter(pc.equal(rows[k], pa.scalar(request[k], rows.schema.field(k).type)))
-        return rows
+            self._load(request[first])
+        if not rest:
+            return self._slice
+        start, length = self._ranges.get(tuple(request[k] for k in rest), (0, 0))
+        return self._slice.slice(start, length)
