@@ -57,16 +57,27 @@ def test_no_python_in_the_plan(spark, small_dir, job):
         assert marker not in text
 
 
-def test_exploded_rows_are_never_broadcast(spark, small_dir):
-    text = formatted(serving.price_series_batch(spark, small_dir))
-    generate_ids = re.findall(r"\+- Generate \((\d+)\)", text)
-    assert generate_ids
-    for line in text.splitlines():
+@pytest.mark.parametrize("limit", [0, 10_000_000], ids=["shuffled", "broadcast-facts"])
+def test_exploded_rows_are_never_broadcast(spark, small_dir, limit):
+    from tickerlake.operators import marts, staging
+    from tickerlake.operators import serving as ops
+    from tickerlake.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    df = ops.price_series_batch(t.api_requests, marts.fct_daily_prices(staging.stg_prices(t.raw_prices)), limit)
+    lines = formatted(df).split("\n\n")[0].splitlines()
+    assert any("Generate" in line for line in lines)
+    for i, line in enumerate(lines):
         if "BroadcastExchange" in line:
-            # a broadcast may only carry the request or span side, never the exploded days
-            idx = text.splitlines().index(line)
-            below = "\n".join(text.splitlines()[idx + 1 : idx + 3])
-            assert "Generate" not in below
+            depth = len(line) - len(line.lstrip(" :|+-"))
+            below = []
+            for nxt in lines[i + 1:]:
+                if len(nxt) - len(nxt.lstrip(" :|+-")) <= depth:
+                    break
+                below.append(nxt)
+            assert not any("Generate" in b for b in below), "exploded rows under a broadcast"
+    if limit == 0:
+        assert any("SortMergeJoin" in line for line in lines)
 
 
 def test_dedupe_shuffles_on_the_full_key(spark, small_dir):

@@ -51,9 +51,22 @@ def test_sort_order(spark, small_dir, job, keys):
     assert seen == sorted(seen)
 
 
-@pytest.mark.parametrize("job", [serving.price_series_batch, serving.macro_series_batch], ids=lambda j: j.__name__)
-def test_batch_answers_are_grouped_oldest_first(spark, small_dir, job):
-    rows = job(spark, small_dir).collect()
+@pytest.mark.parametrize("limit", [0, 10_000_000], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("kind", ["prices", "macro"])
+def test_batch_answers_are_grouped_oldest_first(spark, small_dir, kind, limit):
+    from tickerlake.operators import marts, staging
+    from tickerlake.operators import serving as ops
+    from tickerlake.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    if kind == "prices":
+        df = ops.price_series_batch(t.api_requests, marts.fct_daily_prices(staging.stg_prices(t.raw_prices)), limit)
+        sql = serving.PRICE_SERIES_BATCH_SQL
+    else:
+        df = ops.macro_series_batch(t.api_requests, marts.fct_macro_indicators(staging.stg_macro(t.raw_macro)), limit)
+        sql = serving.MACRO_SERIES_BATCH_SQL
+    assert_matches_sql(df, small_dir, sql)
+    rows = df.collect()
     seen_done, current, last_day = set(), None, None
     for r in rows:
         if r.request_id != current:

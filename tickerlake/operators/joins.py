@@ -1,4 +1,5 @@
-"""Join helpers: broadcast a side only behind a checked size."""
+"""Distribution helpers: broadcasts behind a checked size, and spreading
+inputs that arrive in fewer partitions than there are task slots."""
 
 from __future__ import annotations
 
@@ -10,6 +11,12 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 500_000
 
 
+def is_small(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``side`` has at most ``max_rows`` rows (counts at most one
+    more row than the limit)."""
+    return side.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``side`` marked for broadcast when it has at most ``max_rows`` rows.
 
@@ -20,5 +27,21 @@ def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     log, where one key may hold a third of the rows) from being shuffled on
     the key at all.
     """
-    n = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if n <= max_rows else side
+    return F.broadcast(side) if is_small(side, max_rows) else side
+
+
+def spread_if_narrow(df: DataFrame, *keys: str, slots: int | None = None) -> DataFrame:
+    """``df`` hash-partitioned on ``keys`` over every task slot when it has
+    fewer partitions than slots; unchanged otherwise.
+
+    A small file (one row group is one task) may carry expensive rows, such
+    as large JSON documents or requests with large answers; spreading it
+    before that work uses the whole cluster.  Wide inputs, the normal case
+    for large tables, pay nothing.  Hashing on keys keeps the placement
+    deterministic if a task is retried, and an explicit partition count keeps
+    adaptive execution from merging the small input back together.
+    """
+    slots = slots or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerlake.operators.joins import spread_if_narrow
 from tickerlake.functions.parsing import (
     MISSING_TEXT,
     iso_date,
@@ -38,7 +39,9 @@ _PAYLOAD_KEYS = ["fetch_id", "series_id", "fetched_at"]
 
 
 def _with_observations(payloads: DataFrame) -> DataFrame:
-    return payloads.withColumn("__obs", F.from_json("payload", OBSERVATIONS_SCHEMA).getField("observations"))
+    # Parsing is the costly step: spread a narrow payload table first.
+    spread = spread_if_narrow(payloads, "fetch_id", "series_id")
+    return spread.withColumn("__obs", F.from_json("payload", OBSERVATIONS_SCHEMA).getField("observations"))
 
 
 def payload_observations(payloads: DataFrame, observation_start: dt.date | str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.parsing import utc_date
-from tickerlake.operators.joins import broadcast_if_small
+from tickerlake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, is_small, spread_if_narrow
 
 # Rows produced by ``explode`` have no size bound Catalyst can see (its
 # estimate barely grows), so a join against them could be planned as a
@@ -250,6 +250,12 @@ def request_status_report(requests: DataFrame, stg_prices: DataFrame, stg_macro:
     )
 
 
+def spread_requests(requests: DataFrame) -> DataFrame:
+    """Requests spread over every task slot before their (large) answers are
+    generated, when the request log arrives narrow; each request stays whole."""
+    return spread_if_narrow(requests, "request_id")
+
+
 def by_request(served: DataFrame) -> DataFrame:
     """Group the rows of each request together, oldest first.
 
@@ -260,34 +266,49 @@ def by_request(served: DataFrame) -> DataFrame:
     return served.repartition("request_id").sortWithinPartitions("request_id", "fecha")
 
 
-def price_series_batch(requests: DataFrame, fct_prices: DataFrame) -> DataFrame:
+def price_series_batch(
+    requests: DataFrame, fct_prices: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
     """Every ``prices`` request answered at once: one row per (request,
     fact row) in range; each request's rows together, oldest first.
 
     Each request becomes the calendar days of its clamped range, joined to
-    the facts on (ticker, fecha).  The join key includes the day, so the hot
-    ticker's requests spread over all reducers; work is proportional to the
+    the facts on (ticker, fecha).  When the fact table is small (counted
+    against ``broadcast_rows``) it is broadcast and the job is map-only: a
+    request's days are generated in one task in date order, so a sort inside
+    each partition finishes it.  Otherwise the join key includes the day, so
+    the hot ticker's requests spread over all reducers, and a hash exchange on
+    request_id regroups the answers.  Either way work is proportional to the
     requested days, never to requests x history.
     """
     spans = price_spans(fct_prices)
     req = requests.where(F.col("route") == PRICE_ROUTE).select("request_id", "path_key", "desde", "hasta")
     with_spans = req.join(broadcast_if_small(spans), req["path_key"] == spans["ticker"], "inner")
-    bounded = _clamped_bounds(with_spans).where(F.col("lo") <= F.col("hi"))
+    bounded = spread_requests(_clamped_bounds(with_spans).where(F.col("lo") <= F.col("hi")))
     days = bounded.select("request_id", "ticker", F.explode(F.sequence("lo", "hi")).alias("fecha"))
     facts = fct_prices.select("ticker", "fecha", "open", "high", "low", "close", "volume")
-    served = days.join(facts.hint(SHUFFLE_JOIN), ["ticker", "fecha"], "inner").select(
-        "request_id", "ticker", "fecha", "open", "high", "low", "close", "volume"
-    )
+    columns = ["request_id", "ticker", "fecha", "open", "high", "low", "close", "volume"]
+    if is_small(facts, broadcast_rows):
+        served = days.join(F.broadcast(facts), ["ticker", "fecha"], "inner").select(*columns)
+        return served.sortWithinPartitions("request_id", "fecha")
+    served = days.join(facts.hint(SHUFFLE_JOIN), ["ticker", "fecha"], "inner").select(*columns)
     return by_request(served)
 
 
-def macro_series_batch(requests: DataFrame, fct_macro: DataFrame) -> DataFrame:
+def macro_series_batch(
+    requests: DataFrame, fct_macro: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
     """Every ``macro`` request answered at once with its series' full
-    history; each request's rows together, oldest first.  A hot series is a skewed
-    many-to-many join; adaptive skew-join handling splits its requests over
-    several tasks, each joined with that series' (calendar-bounded) facts."""
-    req = requests.where(F.col("route") == MACRO_ROUTE).select("request_id", "path_key")
+    history; each request's rows together, oldest first.  Small fact tables
+    (counted) are broadcast, which keeps every request's answer in its own
+    task; otherwise a hot series is a skewed many-to-many join that adaptive
+    skew-join handling splits over several tasks, each joined with that
+    series' (calendar-bounded) facts."""
+    req = spread_requests(requests.where(F.col("route") == MACRO_ROUTE).select("request_id", "path_key"))
     facts = fct_macro.select("series_id", "fecha", "valor")
+    if is_small(facts, broadcast_rows):
+        served = req.join(F.broadcast(facts), req["path_key"] == facts["series_id"], "inner")
+        return served.select("request_id", "series_id", "fecha", "valor").sortWithinPartitions("request_id", "fecha")
     return by_request(
         req.join(facts, req["path_key"] == facts["series_id"], "inner").select("request_id", "series_id", "fecha", "valor")
     )
@@ -318,6 +339,7 @@ __all__ = [
     "price_series_batch",
     "price_spans",
     "by_request",
+    "spread_requests",
     "request_status_report",
     "series_lookup",
     "ticker_lookup",
