@@ -15,6 +15,7 @@ DataFrame, where NaN in float columns would become null).
 from __future__ import annotations
 
 import logging
+import sys
 import time
 from collections.abc import Callable, Iterator, Sequence
 
@@ -22,10 +23,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark import cloudpickle
 from pyspark.sql.pandas.types import to_arrow_schema
 
 log = logging.getLogger(__name__)
 
+# The task function and the vendor classes below run in Python workers.
+# Shipping this module by value means executors need not have the library
+# installed (or on their path) for a fetch job to run.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ATTEMPTS = 3
 BASE_DELAY = 1.0
 
