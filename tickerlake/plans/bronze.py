@@ -142,7 +142,7 @@ def macro_batch(macro_payloads: DataFrame, strict: bool = False) -> DataFrame:
 
 def landing_time(landed: DataFrame) -> dt.datetime | None:
     """Newest landing time of the input: the repeatable load time used by
-    the registered jobs (one small aggregate; Parquet footers answer it)."""
+    the registered jobs (one aggregate over a single pruned column)."""
     return landed.agg(F.max("fetched_at")).first()[0]
 
 
