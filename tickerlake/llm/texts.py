@@ -12,6 +12,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SLICE_CHARS = 1 << 20
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
@@ -105,3 +107,8 @@ def shingle_set(text: str | None, size: int, lower: bool = True) -> np.ndarray:
     if len(words) == 0:
         return words
     return np.unique(window_hashes(words, min(size, len(words))))
+
+
+def row_share(*columns: str) -> Column:
+    """A number from 0 to 1 fixed by the row's values, for repeatable bounded samples."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1_000_003)) / 1_000_003
