@@ -57,17 +57,35 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[known].sum() + pairs, -60, 60))))
 
 
-def telling_buckets(buckets: np.ndarray, labels: np.ndarray, size: int, least_texts: int = 5) -> np.ndarray:
-    """The ``size`` buckets whose presence depends most on the label, by chi-square."""
-    found, at = np.unique(buckets, return_inverse=True)
-    texts = np.bincount(at)
-    positive = np.bincount(at, weights=labels[0])
-    total, share = labels[1].size, labels[1].mean()
-    expected = texts * share
-    chi = (positive - expected) ** 2 / np.maximum(expected * (1 - share) * (1 - texts / (total + 1)), 1e-9)
-    chi[texts < least_texts] = 0
-    chosen = np.argsort(-chi, kind="stable")[:size]
-    return np.sort(found[chosen[chi[chosen] > 0]])
+def telling_buckets(sample: DataFrame, size: int, share: float, total: int, least_texts: int = 5) -> np.ndarray:
+    """The ``size`` buckets whose presence in a text depends most on its label, by chi-square.
+
+    Tasks count the buckets of their texts before the counts are shuffled.
+    """
+    schema = pa.schema([("bucket", pa.int64()), ("texts", pa.int64()), ("positive", pa.int64())])
+
+    def count_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(label, term_buckets(text)) for label, text in rows([batch])]
+            for start in range(0, len(found), 500):
+                part = found[start : start + 500]
+                buckets, at = np.unique(np.concatenate([own for _, own in part]), return_inverse=True)
+                labels = np.repeat([label for label, _ in part], [len(own) for _, own in part])
+                columns = (buckets, np.bincount(at), np.bincount(at, labels))
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], schema=schema)
+
+    expected = F.col("texts") * share
+    spread = expected * (1 - share) * (1 - F.col("texts") / (total + 1))
+    counted = (
+        sample.select("label", "text")
+        .mapInArrow(count_buckets, "bucket long, texts long, positive long")
+        .groupBy("bucket")
+        .agg(F.sum("texts").alias("texts"), F.sum("positive").alias("positive"))
+        .where(F.col("texts") >= least_texts)
+        .select("bucket", (F.pow(F.col("positive") - expected, 2) / spread).alias("chi"))
+    )
+    chosen = counted.orderBy(F.desc("chi"), "bucket").limit(size).collect()
+    return np.array(sorted(row.bucket for row in chosen), dtype=np.uint32)
 
 
 def fit_machine(
@@ -82,33 +100,34 @@ def fit_machine(
     """A machine from the texts of ``docs`` (doc_id, text) and ``labels`` (doc_id, label 0 or 1).
 
     Learns from at most ``training_rows`` labels, chosen by a hash of the row,
-    so they can be broadcast to the texts; only the texts' term buckets reach
-    the driver.  Without labels of both kinds it scores every text alike: 1
+    so they can be broadcast to the texts.  Of the texts, only the positions of
+    the ``terms`` most telling buckets reach the driver.  Without labels of both kinds it scores every text alike: 1
     when all labels are 1, else 0.
     """
     labels = labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "label")
     share = training_rows / max(labels.count(), 1)
     chosen = labels.where(row_share("doc_id", "label") < share).limit(training_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    schema = pa.schema([("label", pa.int32()), ("buckets", pa.binary())])
+    sample = sample.select(F.col("label").cast("int"), "text")
+    total, share = sample.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
+    if share in (0, 1):
+        bias = 60.0 if share else -60.0
+        return FactorizationMachine(np.zeros(0, np.uint32), bias, np.zeros(0), np.zeros((0, rank)))
+    kept = telling_buckets(sample, terms, share, total)
+    schema = pa.schema([("label", pa.int32()), ("at", pa.binary())])
 
-    def hash_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from emit(schema, ((label, term_buckets(text).tobytes()) for label, text in rows(batches)), 512)
+    def find_kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        positions = (
+            (label, np.flatnonzero(np.isin(kept, term_buckets(text))).astype("<i4").tobytes())
+            for label, text in rows(batches)
+        )
+        yield from emit(schema, positions)
 
-    hashed = sample.select(F.col("label").cast("int"), "text").mapInArrow(hash_terms, "label int, buckets binary")
-    found = sorted((row.label, bytes(row.buckets)) for row in hashed.collect())
+    found = sorted((row.label, bytes(row.at)) for row in sample.mapInArrow(find_kept, "label int, at binary").collect())
+    terms_of = [np.frombuffer(data, dtype="<i4") for _, data in found]
+    text = np.repeat(np.arange(len(found)), [len(own) for own in terms_of])
     labels = np.array([label for label, _ in found], dtype=float)
-    if len(set(labels)) < 2:
-        share = labels.mean() if len(labels) else 0.0
-        bias = 60.0 if share else -60.0
-        return FactorizationMachine(np.zeros(0, np.uint32), bias, np.zeros(0), np.zeros((0, rank)))
-    texts = [np.frombuffer(data, dtype=np.uint32) for _, data in found]
-    text_of = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
-    flat = np.concatenate(texts)
-    kept = telling_buckets(flat, (labels[text_of], labels), terms)
-    at = np.minimum(np.searchsorted(kept, flat), max(len(kept) - 1, 0))
-    known = kept[at] == flat if len(kept) else np.zeros(len(flat), bool)
-    return _descend(kept, text_of[known], at[known], labels, rank, steps, decay)
+    return _descend(kept, text, np.concatenate(terms_of), labels, rank, steps, decay)
 
 
 def _descend(
