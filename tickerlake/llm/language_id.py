@@ -53,6 +53,14 @@ class Centroids:
     def similarities(self, counts: np.ndarray) -> np.ndarray:
         return unit_rows(np.log1p(counts) * self.idf) @ self.vectors.T
 
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """Language, cosine and whether the text is rejected."""
+        if not text or not self.languages or not _LETTER.search(text):
+            return UNKNOWN, 0.0, True
+        near = self.similarities(gram_counts(text)[None, :])[0]
+        best = int(near.argmax())
+        return self.languages[best], float(min(max(near[best], 0.0), 1.0)), bool(near[best] < self.least[best])
+
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     norms = np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -118,23 +126,24 @@ def predict_languages(docs: DataFrame, centroids: Centroids, id_col: str = "doc_
     """
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def predictions() -> Iterator[tuple]:
-            for key, text in rows(batches):
-                if not text or not centroids.languages or not _LETTER.search(text):
-                    yield key, UNKNOWN, 0.0, True
-                    continue
-                near = centroids.similarities(gram_counts(text)[None, :])[0]
-                best = int(near.argmax())
-                score = float(min(max(near[best], 0.0), 1.0))
-                yield key, centroids.languages[best], score, bool(score < centroids.least[best])
-
-        yield from emit(PREDICTION_SCHEMA, predictions())
+        yield from emit(PREDICTION_SCHEMA, ((key, *centroids.predict(text)) for key, text in rows(batches)))
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
         predict, "doc_id long, lang_pred string, score double, rejected boolean"
     )
 
 
+def drop_unidentified(docs: DataFrame, centroids: Centroids, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text is rejected, as ``predict_languages`` defines it."""
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [not centroids.predict(text.as_py())[2] for text in batch.column(text_col)]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out() -> Column:
     """Documents kept apart from learning: a third of them, by a checksum of the id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))

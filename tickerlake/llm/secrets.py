@@ -145,6 +145,14 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     return F.when(F.size(spans) > 0, F.concat(F.array_join(pieces, ""), tail)).otherwise(text)
 
 
+def redact_secrets(docs: DataFrame, text_col: str = "text", scope: int = 300) -> DataFrame:
+    """``docs`` with the secrets in ``text_col`` replaced by a mark; null texts stay null."""
+    spans_col = f"{text_col}_secret_spans"
+    found = find_secrets(docs, text_col, spans_col, scope)
+    clean = redact(F.col(f"`{text_col}`"), F.col(f"`{spans_col}`"))
+    return found.withColumn(text_col, clean).select(*(F.col(f"`{name}`") for name in docs.columns))
+
+
 def span_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     kinds = F.array(*map(F.lit, KINDS))

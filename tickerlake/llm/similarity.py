@@ -151,6 +151,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, block_rows: int = 4_00
                 shingles = shingle_set(text, SHINGLE_WORDS)
                 if np.int64(set_id).view(np.uint64) != xxhash.xxh3_64_intdigest(shingles.tobytes()):
                     continue
+                # Half of each hash is enough: two sets of 1,000 differ in their
+                # overlap by one with a probability below 0.0003.
                 packed = np.unique(shingles.astype(np.uint32)).tobytes()
                 for found in lists:
                     blocks = -(-found["sets"] // block_rows)
@@ -190,6 +192,16 @@ def similar_documents(docs: DataFrame, percent: int = 80, block_rows: int = 4_00
     )
 
 
+def one_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of similar documents, that with the smallest doc_id.
+
+    Of rows with the same id one stays; rows without an id all stay.
+    """
+    groups = similar_documents(docs, percent).where("component_id = doc_id").select("doc_id").distinct()
+    kept = docs.join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.union(docs.where("doc_id is null"))
+
+
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of similar documents."""
     return similar_documents(spark.read.parquet(f"{base_dir}/documents.parquet"))
