@@ -22,7 +22,7 @@ from tickerlake.llm.texts import row_share
 from tickerlake.session import new_work_dir
 
 COLUMN_BLOCK = 16
-PAIR_CELLS = 4_000_000
+PAIR_CELLS = 400_000
 FOUND_SCHEMA = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -50,7 +50,9 @@ class Lists:
 
     def probed(self, queries: np.ndarray, share: float) -> np.ndarray:
         """For each query, whether each list is in the ``share`` likeliest to hold large inner products."""
-        promise = queries @ self.centroids.T + np.linalg.norm(queries, axis=1)[:, None] * self.spread
+        # Along one direction vectors lie about spread / sqrt(dimensions) from their centroid.
+        reach = 3 * self.spread / np.sqrt(queries.shape[1])
+        promise = queries @ self.centroids.T + np.linalg.norm(queries, axis=1)[:, None] * reach
         count = max(1, int(np.ceil(share * len(self.centroids))))
         rank = np.argsort(np.argsort(-promise, axis=1, kind="stable"), axis=1)
         return rank < count
