@@ -16,6 +16,7 @@ CASES = [
     (landing.parse_missing_values, landing.PARSE_MISSING_VALUES_SQL),
     (landing.macro_parse_errors, landing.MACRO_PARSE_ERRORS_SQL),
     (landing.quarantine_report, landing.QUARANTINE_REPORT_SQL),
+    (landing.refetch_plan, landing.REFETCH_PLAN_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

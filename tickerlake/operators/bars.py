@@ -62,11 +62,13 @@ def price_history_scan(
 
     Every delivery is kept (repeats, revisions and incomplete bars alike); a
     ticker without bars simply contributes nothing.  The ticker list becomes an
-    ``IN`` filter pushed into the Parquet scan.
+    ``IN`` filter and the period a text range, as ISO dates sort as text; both
+    are pushed into the Parquet scan.
     """
     start, end = period_start(as_of, period), _as_date(as_of)
     day = bar_date("bar_ts")
-    return bars.where(F.col("ticker").isin(list(tickers))).where((day >= F.lit(start)) & (day <= F.lit(end)))
+    landed = F.col("bar_ts").between(start.isoformat(), (end + dt.timedelta(days=1)).isoformat())
+    return bars.where(F.col("ticker").isin(list(tickers)) & landed).where((day >= F.lit(start)) & (day <= F.lit(end)))
 
 
 def drop_incomplete_bars(bars: DataFrame) -> DataFrame:

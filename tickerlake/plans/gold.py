@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.keys import surrogate_key as md5_key
-from tickerlake.operators import dimensions, marts, staging
+from tickerlake.operators import dimensions, marts, periods, risk, staging
 from tickerlake.sources.tables import Tables
 
 # ---------------------------------------------------------------- SQL pieces
@@ -240,3 +240,37 @@ def uncatalogued_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observed keys that fall back to default labels."""
     t = Tables(spark, base_dir)
     return dimensions.uncatalogued_keys(t.raw_prices, t.raw_macro, t.asset_catalog, t.indicator_catalog)
+
+
+PERIOD_BARS_SQL = """
+SELECT ticker, period, CAST(date_trunc(period, fecha) AS DATE) AS period_start,
+       arg_min(open, fecha) AS open, max(high) AS high, min(low) AS low, arg_max(close, fecha) AS close,
+       CAST(sum(volume) AS BIGINT) AS volume, count(*) AS days
+FROM raw_prices CROSS JOIN (VALUES ('week'), ('month'), ('year')) AS p(period)
+GROUP BY ticker, period, date_trunc(period, fecha)
+"""
+
+
+def period_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly, monthly and yearly bars for long-range charts."""
+    return periods.period_bars(Tables(spark, base_dir).raw_prices)
+
+
+MARKET_INDEX = "^ZX500"
+
+ASSET_RISK_REPORT_SQL = """
+WITH daily AS (
+  SELECT ticker, fecha, close, close / lag(close) OVER (PARTITION BY ticker ORDER BY fecha) - 1 AS change,
+         close / max(close) OVER (PARTITION BY ticker ORDER BY fecha) - 1 AS fall
+  FROM raw_prices WHERE close > 0),
+market AS (SELECT fecha, change AS market FROM daily WHERE ticker = '^ZX500' AND change IS NOT NULL)
+SELECT ticker, count(*) AS days, arg_max(close, fecha) / arg_min(close, fecha) - 1 AS total_return,
+       stddev_samp(change) AS volatility, min(fall) AS max_drawdown,
+       CASE WHEN var_samp(market) FILTER (WHERE change IS NOT NULL) > 0
+            THEN covar_samp(change, market) / var_samp(market) FILTER (WHERE change IS NOT NULL) END AS beta
+FROM daily LEFT JOIN market USING (fecha) GROUP BY ticker
+"""
+
+def asset_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Return, volatility, worst fall and market sensitivity of every asset."""
+    return risk.asset_risk_report(Tables(spark, base_dir).raw_prices, MARKET_INDEX)

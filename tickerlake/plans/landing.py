@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.operators import bars, macro
+from tickerlake.operators import bars, coverage, macro
 from tickerlake.sources.tables import Tables
 
 # Default request of the trailing-history scan: the tracked tickers (one of
@@ -189,3 +189,24 @@ def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """What a quarantine-mode macro load sets aside, per series and reason:
     rows, distinct payloads, and the span of observation dates involved."""
     return macro.quarantine_summary(macro.macro_parse_errors(Tables(spark, base_dir).macro_payloads))
+
+
+REFETCH_PLAN_SQL = f"""
+WITH days AS (
+  SELECT ticker, fecha, bool_or(usable) AS covered, sum(landed) AS bars FROM (
+    SELECT ticker, try_cast(split_part(bar_ts, ' ', 1) AS DATE) AS fecha, 1 AS landed,
+           ({COMPLETE_BAR_SQL}) AS usable
+    FROM price_bars
+    UNION ALL SELECT ticker, fecha, 0, true FROM raw_prices)
+  WHERE fecha IS NOT NULL GROUP BY ticker, fecha),
+ranges AS (
+  SELECT *, sum(covered::INT) OVER (PARTITION BY ticker ORDER BY fecha) AS range FROM days)
+SELECT ticker, min(fecha) AS desde, max(fecha) AS hasta, count(*) AS missing_dates, CAST(sum(bars) AS BIGINT) AS failed_bars
+FROM ranges WHERE NOT covered GROUP BY ticker, range
+"""
+
+
+def refetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price history to fetch again because no delivery of it was usable."""
+    tables = Tables(spark, base_dir)
+    return coverage.refetch_plan(tables.price_bars, tables.raw_prices)
