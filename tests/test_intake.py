@@ -17,9 +17,8 @@ from tickerlake.sources.tables import ASSET_CATALOG
     [
         (intake.catalog_seed_load, intake.CATALOG_SEED_LOAD_SQL),
         (intake.external_fx_scan, intake.EXTERNAL_FX_SCAN_SQL),
-        (intake.series_fetch, intake.SERIES_FETCH_SQL),
     ],
-    ids=["catalog_seed_load", "external_fx_scan", "series_fetch"],
+    ids=["catalog_seed_load", "external_fx_scan"],
 )
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_matches_sql(spark, small_dir, odd_dir, job, sql, which):
@@ -41,9 +40,7 @@ def test_catalog_csv_keeps_values_exactly(spark, tmp_path):
     path = str(tmp_path / "assets")
     catalogs.write_catalog_csv(df, path)
     back = catalogs.read_catalog_csv(spark, path, ASSET_CATALOG)
-    # An empty field means null in a seed file, so the empty name reads as null.
-    expected = [(t, a, None if d == "" else d) for t, a, d in rows]
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(expected, key=str)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
 def test_fx_scan_requires_columns(spark):

@@ -1,9 +1,11 @@
 """Physical plans have the shape the jobs are written for."""
 
+import datetime as dt
 import re
 
 import pytest
 
+from tickerlake.operators import serving as serving_operators
 from tickerlake.plans import bronze, gold, landing, quality, serving
 
 
@@ -57,14 +59,13 @@ def test_no_python_in_the_plan(spark, small_dir, job):
         assert marker not in text
 
 
-@pytest.mark.parametrize("limit", [0, 10_000_000], ids=["shuffled", "broadcast-facts"])
-def test_exploded_rows_are_never_broadcast(spark, small_dir, limit):
+def test_exploded_rows_are_never_broadcast(spark, small_dir):
     from tickerlake.operators import marts, staging
     from tickerlake.operators import serving as ops
     from tickerlake.sources.tables import Tables
 
     t = Tables(spark, small_dir)
-    df = ops.price_series_batch(t.api_requests, marts.fct_daily_prices(staging.stg_prices(t.raw_prices)), limit)
+    df = ops.price_series_batch(t.api_requests, marts.fct_daily_prices(staging.stg_prices(t.raw_prices)))
     lines = formatted(df).split("\n\n")[0].splitlines()
     assert any("Generate" in line for line in lines)
     for i, line in enumerate(lines):
@@ -76,8 +77,7 @@ def test_exploded_rows_are_never_broadcast(spark, small_dir, limit):
                     break
                 below.append(nxt)
             assert not any("Generate" in b for b in below), "exploded rows under a broadcast"
-    if limit == 0:
-        assert any("SortMergeJoin" in line for line in lines)
+    assert any("SortMergeJoin" in line for line in lines)
 
 
 def test_dedupe_shuffles_on_the_full_key(spark, small_dir):
@@ -93,13 +93,17 @@ def test_fact_is_not_shuffled_for_its_labels(spark, small_dir):
     assert "ticker" in join_line
 
 
-def test_broadcast_only_behind_a_size_check(spark):
-    from tickerlake.operators.joins import broadcast_if_small
-
-    side = spark.range(10).withColumnRenamed("id", "k")
+def test_open_requests_do_not_meet_on_one_day(spark, small_dir):
+    """The calendar join has probes only for bounds inside a ticker's span."""
+    requests = spark.createDataFrame(
+        [(n, None, "prices", "T", None, None) for n in range(50)] + [(99, None, "prices", "T", dt.date(2025, 1, 2), None)],
+        "request_id long, requested_at timestamp, route string, path_key string, desde date, hasta date",
+    )
+    prices = spark.createDataFrame([("T", dt.date(2025, 1, day)) for day in (1, 2, 3)], "ticker string, fecha date")
+    rows = {row.request_id: row.rows for row in serving_operators.ticker_lookup(requests, prices).collect()}
+    assert rows == {n: 3 for n in range(50)} | {99: 2}
 
-    def hinted(df):
-        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
 
-    assert hinted(broadcast_if_small(side, max_rows=10))
-    assert not hinted(broadcast_if_small(side, max_rows=5))
+def test_history_scan_pushes_the_period(spark, small_dir):
+    text = formatted(landing.price_history_scan(spark, small_dir))
+    assert "GreaterThanOrEqual(bar_ts" in text and "LessThanOrEqual(bar_ts" in text

@@ -51,19 +51,18 @@ def test_sort_order(spark, small_dir, job, keys):
     assert seen == sorted(seen)
 
 
-@pytest.mark.parametrize("limit", [0, 10_000_000], ids=["shuffled", "broadcast"])
 @pytest.mark.parametrize("kind", ["prices", "macro"])
-def test_batch_answers_are_grouped_oldest_first(spark, small_dir, kind, limit):
+def test_batch_answers_are_grouped_oldest_first(spark, small_dir, kind):
     from tickerlake.operators import marts, staging
     from tickerlake.operators import serving as ops
     from tickerlake.sources.tables import Tables
 
     t = Tables(spark, small_dir)
     if kind == "prices":
-        df = ops.price_series_batch(t.api_requests, marts.fct_daily_prices(staging.stg_prices(t.raw_prices)), limit)
+        df = ops.price_series_batch(t.api_requests, marts.fct_daily_prices(staging.stg_prices(t.raw_prices)))
         sql = serving.PRICE_SERIES_BATCH_SQL
     else:
-        df = ops.macro_series_batch(t.api_requests, marts.fct_macro_indicators(staging.stg_macro(t.raw_macro)), limit)
+        df = ops.macro_series_batch(t.api_requests, marts.fct_macro_indicators(staging.stg_macro(t.raw_macro)))
         sql = serving.MACRO_SERIES_BATCH_SQL
     assert_matches_sql(df, small_dir, sql)
     rows = df.collect()

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlake.operators.joins import spread_if_narrow
 from tickerlake.functions.parsing import (
     MISSING_TEXT,
     iso_date,
@@ -39,9 +38,7 @@ _PAYLOAD_KEYS = ["fetch_id", "series_id", "fetched_at"]
 
 
 def _with_observations(payloads: DataFrame) -> DataFrame:
-    # Parsing is the costly step: spread a narrow payload table first.
-    spread = spread_if_narrow(payloads, "fetch_id", "series_id")
-    return spread.withColumn("__obs", F.from_json("payload", OBSERVATIONS_SCHEMA).getField("observations"))
+    return payloads.withColumn("__obs", F.from_json("payload", OBSERVATIONS_SCHEMA).getField("observations"))
 
 
 def payload_observations(payloads: DataFrame, observation_start: dt.date | str | None = None) -> DataFrame:
@@ -83,6 +80,7 @@ def parse_missing_values(observations: DataFrame) -> DataFrame:
 
 OK = "ok"
 BAD_VALUE = "bad_value"
+BAD_DATE = "bad_date"
 NO_OBSERVATIONS = "no_observations"
 
 
@@ -92,7 +90,7 @@ def classified_observations(payloads: DataFrame) -> DataFrame:
 
     Rows: fetch_id, series_id, fetched_at, fecha, value_text and ``status``:
     ``ok`` (a loadable value), ``bad_value`` (neither ``.`` nor a decimal
-    number) or ``no_observations`` (the payload has no array; fecha and
+    number), ``bad_date`` (no valid date, so no key to load it under) or ``no_observations`` (the payload has no array; fecha and
     value_text null).  ``posexplode_outer`` keeps payloads without an array as
     one row (position null) and drops empty arrays, so one JSON parse serves
     both the load and its quarantine.
@@ -103,8 +101,9 @@ def classified_observations(payloads: DataFrame) -> DataFrame:
     value = F.col("o.value")
     status = (
         F.when(F.col("__missing"), F.lit(NO_OBSERVATIONS))
-        .when(is_valid_value_text(value), F.lit(OK))
-        .otherwise(F.lit(BAD_VALUE))
+        .when(~is_valid_value_text(value), F.lit(BAD_VALUE))
+        .when(iso_date(F.col("o.date")).isNull(), F.lit(BAD_DATE))
+        .otherwise(F.lit(OK))
     )
     return parsed.where(F.col("__missing") | F.col("__pos").isNotNull()).select(
         *_PAYLOAD_KEYS,
@@ -137,8 +136,10 @@ def batch_from_classified(classified: DataFrame) -> DataFrame:
 def macro_parse_errors(payloads: DataFrame) -> DataFrame:
     """Everything a load cannot take: payloads without observations
     (``no_observations``) and elements whose value is neither ``.`` nor a
-    decimal number (``bad_value``), one row per occurrence, from one parse."""
-    return errors_from_classified(classified_observations(payloads))
+    decimal number (``bad_value``), one row per occurrence, from one parse.
+    Elements whose only fault is their date are in a load's quarantine."""
+    errors = errors_from_classified(classified_observations(payloads))
+    return errors.where(F.col("reason") != BAD_DATE)
 
 
 def observation_batch(payloads: DataFrame, strict: bool = False) -> DataFrame:

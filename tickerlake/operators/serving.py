@@ -12,12 +12,12 @@ handling).  Range questions are turned into equi-joins on (key, day).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.parsing import utc_date
-from tickerlake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, is_small, spread_if_narrow
 
 # Rows produced by ``explode`` have no size bound Catalyst can see (its
 # estimate barely grows), so a join against them could be planned as a
@@ -178,32 +178,34 @@ def _clamped_bounds(requests_with_spans: DataFrame) -> DataFrame:
     return requests_with_spans.withColumn("lo", lo).withColumn("hi", hi)
 
 
-def ticker_lookup(requests: DataFrame, stg_prices: DataFrame) -> DataFrame:
+def ticker_lookup(requests: DataFrame, stg_prices: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """For each ``prices`` request: rows served within its optional inclusive
     bounds, and ``ok`` / ``empty`` (known ticker, nothing in range) /
-    ``not_found`` (ticker absent from the price table).
-
-    rows = through(hi) - before(lo) in the running-count calendar, with the
-    bounds clamped to the ticker's span.  Each answerable request becomes two
-    probes, (ticker, hi) and (ticker, lo), answered by one equi-join with the
-    calendar (so the calendar is built once) and summed per request.  No
-    request is ever paired with a ticker's full history.
+    ``not_found`` (ticker absent from the price table).  ``carry`` names
+    further request columns to keep.
+
+    rows = through(hi) - before(lo) in the running-count calendar.  A bound at
+    or beyond the ticker's span needs no calendar: up to the last day lie all
+    of its rows, and before the first day none.  So only bounds inside the
+    span become probes, (ticker, day), answered by one equi-join and summed
+    per request; the many requests without bounds for a popular ticker never
+    meet on one key.
     """
     spans = price_spans(stg_prices)
     calendar = price_calendar(stg_prices, spans).select("ticker", "day", "through", "before")
-    req = requests.where(F.col("route") == PRICE_ROUTE).select("request_id", "path_key", "desde", "hasta")
-    bounded = _clamped_bounds(req.join(broadcast_if_small(spans), req["path_key"] == spans["ticker"], "left"))
-    answerable = bounded.where(F.col("ticker").isNotNull() & (F.col("lo") <= F.col("hi")))
-    probes = answerable.select(
-        "request_id",
-        "ticker",
-        F.explode(
-            F.array(
-                F.struct(F.lit(True).alias("upper"), F.col("hi").alias("day")),
-                F.struct(F.lit(False).alias("upper"), F.col("lo").alias("day")),
-            )
-        ).alias("p"),
-    ).select("request_id", "ticker", F.col("p.upper").alias("upper"), F.col("p.day").alias("day"))
+    req = requests.where(F.col("route") == PRICE_ROUTE).select("request_id", "path_key", "desde", "hasta", *carry)
+    bounded = _clamped_bounds(req.join(spans, req["path_key"] == spans["ticker"], "left"))
+    answerable = F.col("ticker").isNotNull() & (F.col("lo") <= F.col("hi"))
+    upper, lower = F.col("hi") < F.col("last_day"), F.col("lo") > F.col("first_day")
+    bounds = F.array(
+        F.when(upper, F.struct(F.lit(True).alias("upper"), F.col("hi").alias("day"))),
+        F.when(lower, F.struct(F.lit(False).alias("upper"), F.col("lo").alias("day"))),
+    )
+    probes = (
+        bounded.where(answerable & (upper | lower))
+        .select("request_id", "ticker", F.explode(F.array_compact(bounds)).alias("p"))
+        .select("request_id", "ticker", F.col("p.upper").alias("upper"), F.col("p.day").alias("day"))
+    )
     counted = (
         probes.join(calendar.hint(SHUFFLE_JOIN), ["ticker", "day"], "inner")
         .groupBy("request_id")
@@ -211,39 +213,47 @@ def ticker_lookup(requests: DataFrame, stg_prices: DataFrame) -> DataFrame:
     )
     looked = bounded.join(counted, "request_id", "left")
     known = F.col("ticker").isNotNull()
-    rows = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    all_rows = F.when(upper, F.lit(0)).otherwise(F.col("n_rows"))
+    rows = F.when(answerable, all_rows + F.coalesce(F.col("n"), F.lit(0))).otherwise(F.lit(0)).cast("long")
     return looked.select(
         "request_id",
         "path_key",
         F.when(~known, F.lit("not_found")).when(rows == 0, F.lit("empty")).otherwise(F.lit("ok")).alias("status"),
         rows.alias("rows"),
+        *carry,
     )
 
 
-def series_lookup(requests: DataFrame, stg_macro: DataFrame) -> DataFrame:
+def series_lookup(requests: DataFrame, stg_macro: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """For each ``macro`` request: how many observations the series has
-    (missing values included) and ``ok`` or ``not_found``."""
+    (missing values included) and ``ok`` or ``not_found``.  ``carry`` names
+    further request columns to keep."""
     counts = stg_macro.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    req = requests.where(F.col("route") == MACRO_ROUTE).select("request_id", "path_key")
-    joined = req.join(broadcast_if_small(counts), req["path_key"] == counts["series_id"], "left")
+    req = requests.where(F.col("route") == MACRO_ROUTE).select("request_id", "path_key", *carry)
+    joined = req.join(counts, req["path_key"] == counts["series_id"], "left")
     rows = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
     return joined.select(
         "request_id",
         "path_key",
         F.when(rows == 0, F.lit("not_found")).otherwise(F.lit("ok")).alias("status"),
         rows.alias("rows"),
+        *carry,
     )
 
 
 def request_status_report(requests: DataFrame, stg_prices: DataFrame, stg_macro: DataFrame) -> DataFrame:
     """Requests per UTC day, route and outcome, with the rows served."""
-    outcome = ticker_lookup(requests, stg_prices).unionByName(series_lookup(requests, stg_macro))
-    others = requests.where(~F.col("route").isin(PRICE_ROUTE, MACRO_ROUTE) | F.col("route").isNull()).select(
-        "request_id", F.lit("ok").alias("status"), F.lit(0).cast("long").alias("rows")
+    dated = requests.withColumn("day", utc_date("requested_at"))
+    carry = ["day", "route"]
+    others = dated.where(~F.col("route").isin(PRICE_ROUTE, MACRO_ROUTE) | F.col("route").isNull()).select(
+        *carry, F.lit("ok").alias("status"), F.lit(0).cast("long").alias("rows")
     )
-    keyed = outcome.select("request_id", "status", "rows").unionByName(others)
-    tagged = requests.select("request_id", "route", utc_date("requested_at").alias("day")).join(
-        keyed, "request_id", "inner"
+    columns = [*carry, "status", "rows"]
+    tagged = (
+        ticker_lookup(dated, stg_prices, carry)
+        .select(*columns)
+        .unionByName(series_lookup(dated, stg_macro, carry).select(*columns))
+        .unionByName(others)
     )
     return tagged.groupBy("day", "route", "status").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("rows").cast("long").alias("rows_served")
@@ -252,8 +262,8 @@ def request_status_report(requests: DataFrame, stg_prices: DataFrame, stg_macro:
 
 def spread_requests(requests: DataFrame) -> DataFrame:
     """Requests spread over every task slot before their (large) answers are
-    generated, when the request log arrives narrow; each request stays whole."""
-    return spread_if_narrow(requests, "request_id")
+    generated; each request stays whole."""
+    return requests.repartition(requests.sparkSession.sparkContext.defaultParallelism, "request_id")
 
 
 def by_request(served: DataFrame) -> DataFrame:
@@ -266,52 +276,35 @@ def by_request(served: DataFrame) -> DataFrame:
     return served.repartition("request_id").sortWithinPartitions("request_id", "fecha")
 
 
-def price_series_batch(
-    requests: DataFrame, fct_prices: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def price_series_batch(requests: DataFrame, fct_prices: DataFrame) -> DataFrame:
     """Every ``prices`` request answered at once: one row per (request,
     fact row) in range; each request's rows together, oldest first.
 
     Each request becomes the calendar days of its clamped range, joined to
-    the facts on (ticker, fecha).  When the fact table is small (counted
-    against ``broadcast_rows``) it is broadcast and the job is map-only: a
-    request's days are generated in one task in date order, so a sort inside
-    each partition finishes it.  Otherwise the join key includes the day, so
-    the hot ticker's requests spread over all reducers, and a hash exchange on
-    request_id regroups the answers.  Either way work is proportional to the
-    requested days, never to requests x history.
+    the facts on (ticker, fecha).  The join key includes the day, so the hot
+    ticker's requests spread over all reducers, and a hash exchange on
+    request_id regroups the answers.  Work is proportional to the requested
+    days, never to requests x history.
     """
     spans = price_spans(fct_prices)
     req = requests.where(F.col("route") == PRICE_ROUTE).select("request_id", "path_key", "desde", "hasta")
-    with_spans = req.join(broadcast_if_small(spans), req["path_key"] == spans["ticker"], "inner")
+    with_spans = req.join(spans, req["path_key"] == spans["ticker"], "inner")
     bounded = spread_requests(_clamped_bounds(with_spans).where(F.col("lo") <= F.col("hi")))
     days = bounded.select("request_id", "ticker", F.explode(F.sequence("lo", "hi")).alias("fecha"))
     facts = fct_prices.select("ticker", "fecha", "open", "high", "low", "close", "volume")
     columns = ["request_id", "ticker", "fecha", "open", "high", "low", "close", "volume"]
-    if is_small(facts, broadcast_rows):
-        served = days.join(F.broadcast(facts), ["ticker", "fecha"], "inner").select(*columns)
-        return served.sortWithinPartitions("request_id", "fecha")
-    served = days.join(facts.hint(SHUFFLE_JOIN), ["ticker", "fecha"], "inner").select(*columns)
-    return by_request(served)
+    return by_request(days.join(facts.hint(SHUFFLE_JOIN), ["ticker", "fecha"], "inner").select(*columns))
 
 
-def macro_series_batch(
-    requests: DataFrame, fct_macro: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def macro_series_batch(requests: DataFrame, fct_macro: DataFrame) -> DataFrame:
     """Every ``macro`` request answered at once with its series' full
-    history; each request's rows together, oldest first.  Small fact tables
-    (counted) are broadcast, which keeps every request's answer in its own
-    task; otherwise a hot series is a skewed many-to-many join that adaptive
-    skew-join handling splits over several tasks, each joined with that
-    series' (calendar-bounded) facts."""
-    req = spread_requests(requests.where(F.col("route") == MACRO_ROUTE).select("request_id", "path_key"))
+    history; each request's rows together, oldest first.  A hot series is a
+    skewed many-to-many join, which adaptive execution splits over several
+    tasks, each with that series' (calendar-bounded) facts."""
+    req = requests.where(F.col("route") == MACRO_ROUTE).select("request_id", "path_key")
     facts = fct_macro.select("series_id", "fecha", "valor")
-    if is_small(facts, broadcast_rows):
-        served = req.join(F.broadcast(facts), req["path_key"] == facts["series_id"], "inner")
-        return served.select("request_id", "series_id", "fecha", "valor").sortWithinPartitions("request_id", "fecha")
-    return by_request(
-        req.join(facts, req["path_key"] == facts["series_id"], "inner").select("request_id", "series_id", "fecha", "valor")
-    )
+    served = req.join(facts, req["path_key"] == facts["series_id"], "inner")
+    return by_request(served.select("request_id", "series_id", "fecha", "valor"))
 
 
 def json_documents(overview: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -40,6 +40,13 @@ def last_per_key(batch: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return latest_per_key(batch, keys, [F.col(c).desc_nulls_last() for c in order_by])
 
 
+def with_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``batch``, failing the running job on a row without all its keys."""
+    missing = F.greatest(*(F.col(key).isNull() for key in keys)) if len(keys) > 1 else F.col(keys[0]).isNull()
+    message = F.lit(f"batch row without {' or '.join(keys)}")
+    return batch.where(F.when(missing, F.raise_error(message)).otherwise(F.lit(True)))
+
+
 def load_time_column(load_time: dt.datetime | Column | None) -> Column:
     """One load time for every upserted row of a run."""
     if load_time is None:
@@ -107,6 +114,7 @@ def upsert(
     time_col: str = "ingested_at",
     slice_by: tuple[str, str] | TouchedSlices | None = None,
     slice_limit: int = TOUCHED_SLICE_LIMIT,
+    counted: Observation | None = None,
 ) -> DataFrame:
     """``target`` after upserting ``batch`` on ``keys``.
 
@@ -126,8 +134,13 @@ def upsert(
     of untouched slices pass through without any shuffle and only the rest
     meet the anti join.  A daily load touching this year's slices then
     shuffles a small share of a long history.
+
+    ``counted`` receives the number of upserted rows as ``loaded`` when the
+    result is written.  A batch row with a null key fails the job: it would
+    match nothing and be added again by every load.
     """
     columns = [c for c in target.columns if c != time_col]
+    batch = with_keys(batch, keys)
     if order_by:
         winners = last_per_key(batch, keys, order_by)
     else:
@@ -141,7 +154,10 @@ def upsert(
         slice_key, date_col = slice_by
         slices = (slice_key, date_col, _year_slices(batch, slice_key, date_col).distinct(), slice_limit)
     kept = _remove_keys(target, winners.select(*keys), keys, slices)
-    return kept.select(*target.columns).unionByName(winners.select(*target.columns))
+    incoming = winners.select(*target.columns)
+    if counted is not None:
+        incoming = incoming.observe(counted, F.count(F.lit(1)).alias("loaded"))
+    return kept.select(*target.columns).unionByName(incoming)
 
 
 # Columns that remember which delivery set a row, so a merge can tell a newer
@@ -197,7 +213,7 @@ def merge_newer(
             merged = merge_newer(candidates, batch, keys, load_time=load_time, time_col=time_col)
             return untouched.select(*merged.columns).unionByName(merged)
     values = [c for c in current.columns if c not in keys and c != time_col and c not in DELIVERY_COLUMNS]
-    winners = last_per_key(batch, keys, ["fetched_at", "fetch_id"]).select(
+    winners = last_per_key(with_keys(batch, keys), keys, ["fetched_at", "fetch_id"]).select(
         *keys, *values, "fetched_at", "fetch_id", F.lit(True).alias("__incoming")
     )
     joined = current.alias("c").join(winners.alias("w"), list(keys), "full_outer")

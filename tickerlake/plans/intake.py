@@ -1,9 +1,8 @@
-"""Intake jobs: catalog seeds, the external FX table and vendor fetching.
+"""Intake jobs: catalog seeds and the external FX table.
 
 Each function takes ``(spark, base_dir)``.  The catalog job writes the
 folder's catalogs as headed CSV files and loads them back through the seed
-reader, so the whole seed path runs; the fetch job replays the landed bars
-through the parallel fetcher, one vendor call per (fetch run, ticker).
+reader, so the whole seed path runs.
 """
 
 from __future__ import annotations
@@ -11,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.session import new_work_dir
-from tickerlake.sources import catalogs, fetch, fx
-from tickerlake.sources.tables import PRICE_BARS, Tables, table_path
+from tickerlake.sources import catalogs, fx
+from tickerlake.sources.tables import Tables, table_path
 
 CATALOG_SEED_LOAD_SQL = """
 SELECT 'asset' AS catalog, ticker AS key, display_name AS label, asset_type AS attribute FROM asset_catalog
@@ -22,8 +21,6 @@ SELECT 'indicator', series_id, display_name, unit FROM indicator_catalog
 
 EXTERNAL_FX_SCAN_SQL = "SELECT fecha, casa, compra, venta, brecha_pct, imputado FROM exchange_rates"
 
-SERIES_FETCH_SQL = "SELECT fetch_id, ticker, bar_ts, open, high, low, close, volume, fetched_at FROM price_bars"
-
 
 def catalog_seed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both catalogs through the CSV seed path, every row and value kept."""
@@ -40,21 +37,3 @@ def catalog_seed_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def external_fx_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The exchange-rate table, schema-checked before any row is read."""
     return fx.read_external_fx(spark, table_path(base_dir, "exchange_rates"))
-
-
-def series_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replay every landed delivery through the parallel fetcher."""
-    t = Tables(spark, base_dir)
-    archive = f"{new_work_dir(spark, 'vendor-archive')}/price_bars"
-    bars = t.price_bars
-    (
-        bars.repartitionByRange("fetch_id", "ticker")
-        .sortWithinPartitions("fetch_id", "ticker")
-        .write.option("parquet.block.size", str(1 << 20))
-        .parquet(archive)
-    )
-    requests = spark.read.parquet(archive).select("fetch_id", "ticker").distinct()
-    vendor = fetch.ParquetArchiveVendor(archive, ["fetch_id", "ticker"], PRICE_BARS.names)
-    return fetch.fetch_requests(
-        requests, vendor, PRICE_BARS, parallelism=spark.sparkContext.defaultParallelism, order_by=["fetch_id", "ticker"]
-    )

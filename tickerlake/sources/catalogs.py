@@ -2,8 +2,8 @@
 
 Values are kept exactly as written: no trimming (Spark's CSV writer trims by
 default, so both trim options are switched off), no case change and no
-deduplication.  As in seed files generally, an empty field means null, so an
-empty text value reads back as null.  A row that does not fit the declared
+deduplication.  A bare empty field means null and a quoted one an empty text.
+A row that does not fit the declared
 types fails the read.
 """
 
@@ -29,7 +29,9 @@ CATALOG_SCHEMAS = {"asset_catalog": ASSET_CATALOG, "indicator_catalog": INDICATO
 
 def read_catalog_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed UTF-8 CSV catalog with a declared schema (strict)."""
-    return spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
+    # Quoted empty fields are empty texts and bare ones null; no text is read as null.
+    exact = {"nullValue": "\x00", "emptyValue": ""}
+    return spark.read.options(**CSV_OPTIONS, **exact).option("mode", "FAILFAST").schema(schema).csv(path)
 
 
 def write_catalog_csv(df: DataFrame, path: str) -> None:

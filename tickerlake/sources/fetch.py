@@ -100,60 +100,3 @@ def fetch_requests(
                 yield from merged.combine_chunks().to_batches(max_chunksize=65_536)
 
     return requests.mapInArrow(run, schema)
-
-
-class ParquetArchiveVendor:
-    """Serves requests from a Parquet archive, as a vendor stand-in for
-    replays and tests: a request's rows are those whose ``key_columns`` equal
-    the request's values.
-
-    The archive should be sorted by the key columns (row-group statistics
-    then prune each read).  The rows of the first key column's current value
-    are kept between calls, so requests sorted by the keys (``order_by`` in
-    ``fetch_requests``) read each slice of the archive once.  The dataset is
-    opened lazily in each worker process and never pickled.
-    """
-
-    def __init__(self, path: str, key_columns: Sequence[str], columns: Sequence[str]):
-        self.path = path[len("file:"):] if path.startswith("file:") else path
-        self.key_columns = list(key_columns)
-        self.columns = list(columns)
-        self._dataset = None
-        self._slice_key = None
-        self._slice = None
-        self._ranges = None
-
-    def __getstate__(self):
-        state = dict(self.__dict__)
-        state.update(_dataset=None, _slice_key=None, _slice=None, _ranges=None)
-        return state
-
-    def _load(self, value) -> None:
-        """Read the rows of one first-key value, ordered by the other keys,
-        and note where each combination of them starts and ends."""
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-
-        if self._dataset is None:
-            self._dataset = ds.dataset(self.path, format="parquet")
-        first, rest = self.key_columns[0], self.key_columns[1:]
-        rows = self._dataset.to_table(filter=ds.field(first) == value, columns=self.columns)
-        ranges: dict[tuple, tuple[int, int]] = {}
-        if rest and len(rows):
-            rows = rows.take(pc.sort_indices(rows, sort_keys=[(k, "ascending") for k in rest]))
-            keys = list(zip(*(rows.column(k).to_pylist() for k in rest)))
-            start = 0
-            for i in range(1, len(keys) + 1):
-                if i == len(keys) or keys[i] != keys[start]:
-                    ranges[keys[start]] = (start, i - start)
-                    start = i
-        self._slice_key, self._slice, self._ranges = value, rows, ranges
-
-    def __call__(self, request: dict) -> pa.Table:
-        first, rest = self.key_columns[0], self.key_columns[1:]
-        if self._slice is None or self._slice_key != request[first]:
-            self._load(request[first])
-        if not rest:
-            return self._slice
-        start, length = self._ranges.get(tuple(request[k] for k in rest), (0, 0))
-        return self._slice.slice(start, length)
