@@ -15,7 +15,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.parsing import is_complete_bar, is_valid_value_text
@@ -192,13 +192,16 @@ def _publish_load(
         touched.table.unpersist()
         return LoadResult(current, store.latest_version(), 0, 0)
     stamp = load_time if load_time is not None else dt.datetime.now()
-    result = upsert(current, batch, keys, order_by=DELIVERY_ORDER, load_time=stamp, slice_by=touched)
+    counted = Observation()
+    result = upsert(
+        current, batch, keys, order_by=DELIVERY_ORDER, load_time=stamp, slice_by=touched, counted=counted
+    )
     try:
         version = store.publish(result, sort_by=keys)
     finally:
         touched.table.unpersist()
     published = store.read(version)
-    loaded = published.where(F.col("ingested_at") == F.lit(stamp).cast("timestamp")).count()
+    loaded = counted.get["loaded"]
     log.info("published %s version %d: %d batch rows, %d keys upserted", store.root, version, batch_rows, loaded)
     return LoadResult(published, version, loaded, batch_rows)
 

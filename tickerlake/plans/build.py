@@ -25,7 +25,7 @@ from tickerlake.plans import bronze, gold
 from tickerlake.plans.quality import MODEL_ORDER
 from tickerlake.session import new_work_dir
 from tickerlake.sources.tables import RAW_MACRO, RAW_PRICES, Tables
-from tickerlake.sources.versions import GoldStore, VersionedTable
+from tickerlake.sources.versions import GoldStore, GroupedTable
 
 log = logging.getLogger(__name__)
 
@@ -166,37 +166,44 @@ class RefreshResult:
 
 
 def refresh(spark: SparkSession, t: Tables, work_dir: str) -> RefreshResult:
-    """Price load, then macro load (quarantine), then the gated build; a
-    failed load raises before anything is built.  The overview of the
-    refreshed Bronze is published as its own version and returned."""
+    """Price load, then macro load (quarantine), then the gated build.
+
+    Both Bronze tables become visible together once both loads are written,
+    so a failed load leaves every table as it was and a retry in the same
+    folder starts from there.  Readers get the overview of the build, which
+    publishes it only if no check upstream of it fails; the returned overview
+    of the refreshed data is kept with the run and not published.
+    """
+    store = GoldStore(spark, f"{work_dir}/bronze")
+    run = store.begin()
+    side = f"{work_dir}/runs/{run:06d}"
     prices = bronze.load_prices(
         t.price_bars,
-        VersionedTable(spark, f"{work_dir}/raw_prices", RAW_PRICES),
+        GroupedTable(store, run, "raw_prices", RAW_PRICES),
         seed=t.raw_prices,
         load_time=bronze.landing_time(t.price_bars),
-        skip_log_path=f"{work_dir}/skipped_bars",
+        skip_log_path=f"{side}/skipped_bars",
     )
     macro = bronze.load_macro(
         t.macro_payloads,
-        VersionedTable(spark, f"{work_dir}/raw_macro", RAW_MACRO),
+        GroupedTable(store, run, "raw_macro", RAW_MACRO),
         seed=t.raw_macro,
         load_time=bronze.landing_time(t.macro_payloads),
         strict=False,
-        quarantine_path=f"{work_dir}/quarantine",
-        staging_path=f"{work_dir}/observations",
+        quarantine_path=f"{side}/quarantine",
+        staging_path=f"{side}/observations",
     )
+    store.commit(run)
     result = medallion_build(_sources(t, prices.table, macro.table), GoldStore(spark, f"{work_dir}/gold"))
-    overview_store = VersionedTable(spark, f"{work_dir}/overview")
-    overview_store.publish(
-        marts.market_overview_from_silver(
-            staging.stg_prices(prices.table),
-            staging.stg_macro(macro.table),
-            staging.stg_fx_rates(t.exchange_rates),
-            t.asset_catalog,
-            t.indicator_catalog,
-        )
+    overview = marts.market_overview_from_silver(
+        staging.stg_prices(prices.table),
+        staging.stg_macro(macro.table),
+        staging.stg_fx_rates(t.exchange_rates),
+        t.asset_catalog,
+        t.indicator_catalog,
     )
-    return RefreshResult(overview_store.read(), prices.loaded, macro.loaded, result)
+    overview.write.mode("errorifexists").parquet(f"{side}/overview")
+    return RefreshResult(spark.read.parquet(f"{side}/overview"), prices.loaded, macro.loaded, result)
 
 
 def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -181,3 +181,46 @@ class GoldStore:
             for name in self._tables_in(v):
                 locations.setdefault(name, f"{self.version_path(v)}/{name}")
         return GoldSnapshot(self, complete[-1], locations)
+
+
+class GroupedTable:
+    """One table of a group version that is being written.
+
+    Offers what a load needs of a ``VersionedTable``, but what it publishes
+    becomes visible only when the group commits the version.
+    """
+
+    def __init__(self, store: GoldStore, version: int, name: str, schema: T.StructType):
+        self.spark = store.spark
+        self.store = store
+        self.version = version
+        self.name = name
+        self.schema = schema
+        self.root = f"{store.root}/{name}"
+
+    def _published(self) -> GoldSnapshot | None:
+        snapshot = self.store.resolve() if self.store.versions() else None
+        return snapshot if snapshot is not None and self.name in snapshot.locations else None
+
+    def exists(self) -> bool:
+        return self._published() is not None
+
+    def latest_version(self) -> int | None:
+        snapshot = self._published()
+        return None if snapshot is None else snapshot.version
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as written in ``version``, or as last published."""
+        if version is not None:
+            return self.spark.read.schema(self.schema).parquet(f"{self.store.version_path(version)}/{self.name}")
+        snapshot = self._published()
+        if snapshot is None:
+            raise FileNotFoundError(f"{self.root} has no published version")
+        return snapshot.read(self.name)
+
+    def read_or_empty(self) -> DataFrame:
+        return self.read() if self.exists() else self.spark.createDataFrame([], self.schema)
+
+    def publish(self, df: DataFrame, sort_by: list[str] | None = None) -> int:
+        self.store.write(self.version, self.name, df, sort_by)
+        return self.version

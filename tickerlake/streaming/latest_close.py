@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerlake.operators import bars
 from tickerlake.plans.bronze import PRICE_BATCH_SQL
 from tickerlake.session import new_work_dir
-from tickerlake.sources.tables import PRICE_BARS
+from tickerlake.sources.tables import PRICE_BARS, stream_path
 from tickerlake.sources.versions import VersionedTable
 from tickerlake.streaming.loads import landing_stream
 
@@ -77,5 +77,7 @@ def latest_close_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return the current table."""
     work = new_work_dir(spark, "latest-close-stream")
     store = VersionedTable(spark, f"{work}/latest_close")
-    start_latest_close_stream(spark, base_dir, store, f"{work}/checkpoint", glob="price_bars.parquet").awaitTermination()
+    start_latest_close_stream(
+        spark, stream_path(base_dir, "price_bars"), store, f"{work}/checkpoint"
+    ).awaitTermination()
     return store.read()

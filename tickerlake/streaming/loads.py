@@ -26,7 +26,7 @@ from tickerlake.operators import macro
 from tickerlake.operators.upsert import merge_newer, with_delivery_columns, without_delivery_columns
 from tickerlake.plans.bronze import MACRO_KEYS, PRICE_KEYS, price_batch
 from tickerlake.session import new_work_dir
-from tickerlake.sources.tables import MACRO_PAYLOADS, PRICE_BARS, Tables
+from tickerlake.sources.tables import MACRO_PAYLOADS, PRICE_BARS, Tables, stream_path
 from tickerlake.sources.versions import VersionedTable, _fs, path_exists
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,13 @@ def landing_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Parquet files arriving in ``source_dir`` (optionally only names
-    matching ``glob``) as a streaming DataFrame with a declared schema."""
+    matching ``glob``) as a streaming DataFrame with a declared schema.
+
+    ``source_dir`` may be a path pattern; one that matches nothing is an
+    error, not an empty stream."""
+    fs, jpath, _ = _fs(spark, source_dir)
+    if not fs.globStatus(jpath):
+        raise FileNotFoundError(f"no landing files at {source_dir}")
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -204,7 +210,7 @@ def price_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "price-stream-load")
     store = VersionedTable(spark, f"{work}/raw_prices")
     query = start_price_stream(
-        spark, base_dir, store, f"{work}/checkpoint", seed=t.raw_prices, glob="price_bars.parquet", clock=LANDING_TIME
+        spark, stream_path(base_dir, "price_bars"), store, f"{work}/checkpoint", seed=t.raw_prices, clock=LANDING_TIME
     )
     query.awaitTermination()
     return bronze_view(store)
@@ -217,7 +223,7 @@ def macro_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "macro-stream-load")
     store = VersionedTable(spark, f"{work}/raw_macro")
     query = start_macro_stream(
-        spark, base_dir, store, f"{work}/checkpoint", seed=t.raw_macro, glob="macro_payloads.parquet",
+        spark, stream_path(base_dir, "macro_payloads"), store, f"{work}/checkpoint", seed=t.raw_macro,
         clock=LANDING_TIME, quarantine_root=f"{work}/quarantine",
     )
     query.awaitTermination()

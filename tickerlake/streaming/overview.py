@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators import marts, staging
 from tickerlake.session import new_work_dir
-from tickerlake.sources.tables import Tables
+from tickerlake.sources.tables import Tables, stream_path
 from tickerlake.sources.versions import VersionedTable
 from tickerlake.streaming.loads import (
     LANDING_TIME,
@@ -122,4 +122,6 @@ def overview_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream both landing tables of ``base_dir`` and return the overview
     once all input is consumed."""
     live = LiveOverview(spark, new_work_dir(spark, "overview-stream"), Tables(spark, base_dir))
-    return live.run(base_dir, base_dir, price_glob="price_bars.parquet", macro_glob="macro_payloads.parquet", clock=LANDING_TIME)
+    return live.run(
+        stream_path(base_dir, "price_bars"), stream_path(base_dir, "macro_payloads"), clock=LANDING_TIME
+    )
