@@ -6,7 +6,7 @@ import pytest
 
 from compare import spark_rows
 from tickerlake.operators import macro
-from tickerlake.plans import bronze, build
+from tickerlake.plans import bronze, build, history
 from tickerlake.session import new_work_dir
 from tickerlake.sources.catalogs import read_catalog_csv, write_catalog_csv
 from tickerlake.sources.tables import ASSET_CATALOG, RAW_MACRO, RAW_PRICES, SCHEMAS, Tables, read_table
@@ -108,3 +108,31 @@ def test_catalogs_keep_empty_texts(spark):
     path = f"{new_work_dir(spark, 'catalog-test')}/assets"
     write_catalog_csv(spark.createDataFrame(rows, ASSET_CATALOG), path)
     assert sorted(map(tuple, read_catalog_csv(spark, path, ASSET_CATALOG).collect())) == rows
+
+
+def test_yearly_loads_end_where_one_load_does(spark, small_dir):
+    log = {(row.table_name, row.load_year): row for row in history.load_history(spark, small_dir).collect()}
+    tables = Tables(spark, small_dir)
+    for name, landings in (("prices", tables.price_bars), ("macro", tables.macro_payloads)):
+        years = sorted(year for table, year in log if table == name)
+        assert years == sorted(row[0] for row in landings.selectExpr("year(fetched_at)").distinct().collect())
+        assert [log[name, year].version for year in years if log[name, year].loadable] == list(range(1, len(years) + 1))
+    assert sum(row.landed for (name, _), row in log.items() if name == "prices") == tables.price_bars.count()
+    assert all(row.landed == row.loadable + row.skipped for row in log.values())
+    once = bronze.daily_price_load(spark, small_dir)
+    inserted = sum(row.inserted for (name, _), row in log.items() if name == "prices")
+    assert inserted == once.count() - tables.raw_prices.count()
+
+
+def test_load_can_be_limited_and_continues(spark):
+    work = new_work_dir(spark, "history-test")
+    store = VersionedTable(spark, f"{work}/raw_prices", RAW_PRICES)
+    landed = spark.createDataFrame(
+        [bar("A", "2025-01-02", 1.0), bar("A", "2025-02-02", 2.0), bar("B", "2025-01-02", 3.0), bar("A", "2025-01-03", None)],
+        SCHEMAS["price_bars"],
+    )
+    scope = {"tickers": ["A"], "until": dt.date(2025, 1, 31)}
+    assert history.load_landed_prices(landed, store, f"{work}/log", 2025, **scope).table.count() == 1
+    assert history.load_landed_prices(landed, store, f"{work}/log", 2026).table.count() == 3
+    log = sorted(tuple(row)[1:2] + tuple(row)[3:] for row in spark.read.parquet(f"{work}/log").collect())
+    assert log == [(2025, 1, 2, 1, 1, 1, 0, 0), (2026, 2, 4, 3, 1, 2, 0, 1)]

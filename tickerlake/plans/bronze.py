@@ -178,13 +178,14 @@ def _current(store: VersionedTable, seed: DataFrame | None) -> DataFrame:
     return store.read_or_empty()
 
 
-def _publish_load(
+def publish_load(
     store: VersionedTable,
     current: DataFrame,
     batch: DataFrame,
     keys: list[str],
     load_time: dt.datetime | Column | None,
 ) -> LoadResult:
+    """Upsert a batch of deliveries into ``current`` and publish the result, unless the batch is empty."""
     touched = touched_slices(batch, keys[0], "fecha")
     batch_rows = touched.rows
     if batch_rows == 0:
@@ -226,7 +227,7 @@ def load_prices(
         total = store.spark.read.parquet(skip_log_path).agg(F.sum("skipped")).first()[0] or 0
         log.info("skipped %d incomplete bars (per ticker and date in %s)", total, skip_log_path)
     current = _current(store, seed)
-    return _publish_load(store, current, price_batch(price_bars, strict=True), PRICE_KEYS, load_time)
+    return publish_load(store, current, price_batch(price_bars, strict=True), PRICE_KEYS, load_time)
 
 
 def load_macro(
@@ -249,7 +250,7 @@ def load_macro(
     the quarantine and the upsert read (JSON parsing is the costly step).
     """
     if strict:
-        return _publish_load(store, _current(store, seed), macro_batch(macro_payloads, strict=True), MACRO_KEYS, load_time)
+        return publish_load(store, _current(store, seed), macro_batch(macro_payloads, strict=True), MACRO_KEYS, load_time)
     classified = macro.classified_observations(macro_payloads)
     if staging_path is not None:
         classified.write.mode("errorifexists").parquet(staging_path)
@@ -257,7 +258,7 @@ def load_macro(
     if quarantine_path is not None:
         macro.errors_from_classified(classified).write.mode("errorifexists").parquet(quarantine_path)
     batch = macro.batch_from_classified(classified)
-    return _publish_load(store, _current(store, seed), batch, MACRO_KEYS, load_time)
+    return publish_load(store, _current(store, seed), batch, MACRO_KEYS, load_time)
 
 
 def bootstrap_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
