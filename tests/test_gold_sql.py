@@ -23,6 +23,7 @@ CASES = [
     (gold.surrogate_key, gold.SURROGATE_KEY_SQL),
     (gold.observed_keys, gold.OBSERVED_KEYS_SQL),
     (gold.uncatalogued_keys, gold.UNCATALOGUED_KEYS_SQL),
+    (gold.market_panel, gold.MARKET_PANEL_SQL),
     (gold.period_bars, gold.PERIOD_BARS_SQL),
     (gold.asset_risk_report, gold.ASSET_RISK_REPORT_SQL),
 ]

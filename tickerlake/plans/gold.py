@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.keys import surrogate_key as md5_key
-from tickerlake.operators import dimensions, marts, periods, risk, staging
+from tickerlake.operators import dimensions, marts, panel, periods, risk, staging
 from tickerlake.sources.tables import Tables
 
 # ---------------------------------------------------------------- SQL pieces
@@ -274,3 +274,41 @@ FROM daily LEFT JOIN market USING (fecha) GROUP BY ticker
 def asset_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Return, volatility, worst fall and market sensitivity of every asset."""
     return risk.asset_risk_report(Tables(spark, base_dir).raw_prices, MARKET_INDEX)
+
+
+PANEL_HOUSES = {"oficial": "official_rate", "binance": "parallel_rate"}
+PANEL_SERIES = {
+    "XPOLRATE": "policy_rate", "XJOBLESS": "unemployment", "XPRICEIX": "price_index", "XBOND10": "bond_yield"
+}
+
+
+def _rate_sql(house: str) -> str:
+    return (
+        "(SELECT fecha, max(venta) AS v FROM exchange_rates "
+        f"WHERE casa = '{house}' AND venta IS NOT NULL GROUP BY fecha)"
+    )
+
+
+def _series_sql(series: str) -> str:
+    return f"(SELECT fecha, valor AS v FROM raw_macro WHERE series_id = '{series}' AND valor IS NOT NULL)"
+
+
+MARKET_PANEL_SQL = f"""
+WITH p AS (
+  SELECT ticker, fecha, close, lag(close) OVER (PARTITION BY ticker ORDER BY fecha) AS before FROM raw_prices)
+SELECT p.ticker, p.fecha, p.close, CASE WHEN before <> 0 THEN close / before - 1 END AS daily_return,
+       o.v AS official_rate, b.v AS parallel_rate, close * b.v AS close_bob,
+       s1.v AS policy_rate, s2.v AS unemployment, s3.v AS price_index, s4.v AS bond_yield
+FROM p ASOF LEFT JOIN {_rate_sql("oficial")} o ON p.fecha >= o.fecha
+ASOF LEFT JOIN {_rate_sql("binance")} b ON p.fecha >= b.fecha
+ASOF LEFT JOIN {_series_sql("XPOLRATE")} s1 ON p.fecha >= s1.fecha
+ASOF LEFT JOIN {_series_sql("XJOBLESS")} s2 ON p.fecha >= s2.fecha
+ASOF LEFT JOIN {_series_sql("XPRICEIX")} s3 ON p.fecha >= s3.fecha
+ASOF LEFT JOIN {_series_sql("XBOND10")} s4 ON p.fecha >= s4.fecha
+"""
+
+
+def market_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every daily price with the exchange rates and indicators in force, for research and modelling."""
+    t = Tables(spark, base_dir)
+    return panel.market_panel(t.raw_prices, t.raw_macro, t.exchange_rates, PANEL_HOUSES, PANEL_SERIES)
