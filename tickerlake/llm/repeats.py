@@ -119,7 +119,8 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
     columns are not read.  Windows are compared by 64-bit hashes.
     """
     lengths = window_lengths(length)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    # Both joins shuffle this same selection, so Spark does it once.
+    texts = docs.select("doc_id", "text")
     known = texts.where("doc_id is not null")
 
     def first_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
