@@ -32,10 +32,9 @@ PIECE_SCHEMA = pa.schema(
 PIECE_DDL = ", ".join(f"{name} long" for name in PIECE_SCHEMA.names)
 
 
-def load_encoding(ranks_path: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary in ``ranks_path``, with the end marker after its last rank."""
-    with open(ranks_path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+def load_encoding(ranks_file: bytes) -> tiktoken.Encoding:
+    """The byte-level vocabulary of a file of ranks, with the end marker after its last rank."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
     return tiktoken.Encoding(
         "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
     )
@@ -126,14 +125,16 @@ def pack_documents(
     A null or empty text is the closing id alone; null and repeated ids are
     packed row by row; an empty table gives no pieces; other columns of
     ``docs`` are not read.  The job has no shuffle, and a task that runs again
-    packs its rows the same way.  ``ranks_path`` must be readable on every
-    executor.
+    packs its rows the same way.  ``ranks_path`` is read once on the driver and
+    shipped to the tasks.
     """
+    with open(ranks_path, "rb") as file:
+        ranks_file = file.read()
     end = end_id.to_bytes(ID_BYTES, "little")
     full = sequence_length * ID_BYTES
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_path)
+        encoding = load_encoding(ranks_file)
         opened = OpenWindows(sequence_length, open_windows)
 
         def windows() -> Iterator[list[tuple]]:
