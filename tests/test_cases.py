@@ -1,7 +1,6 @@
 """Behaviour pinned on small, hand-built inputs.
 
-Tickers, series, prices and rates below are made up for the tests; only the
-shapes follow the landing and Bronze tables.
+Records have the shapes of the landing and Bronze tables.
 """
 
 import datetime as dt

@@ -97,6 +97,18 @@ def test_invalid_dates_are_set_aside(spark):
     assert macro.macro_parse_errors(payloads).count() == 0
 
 
+def test_strict_parsing_fails_on_what_it_cannot_read(spark):
+    good, bad = payload(("2024-12-01", "1"), ("2024-12-02", ".")), payload(("2024-12-01", "abc"))
+    table = lambda *rows: spark.createDataFrame(list(rows), SCHEMAS["macro_payloads"])
+    error = (*good[:4], '{"error_code": 400}')
+    observations = macro.payload_observations(table(good), strict=True)
+    assert observations.count() == macro.parse_missing_values(observations, strict=True).count() == 2
+    with pytest.raises(Exception, match="without observations"):
+        macro.payload_observations(table(good, error), strict=True).collect()
+    with pytest.raises(Exception, match="neither a number nor missing"):
+        macro.parse_missing_values(macro.payload_observations(table(bad)), strict=True).collect()
+
+
 def test_rows_without_a_key_are_refused(spark):
     batch = spark.createDataFrame([("S", None, 1.0, AT, 1)], "series_id string, fecha date, valor double, fetched_at timestamp, fetch_id long")
     with pytest.raises(Exception, match="without series_id or fecha"):

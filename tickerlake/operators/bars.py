@@ -196,18 +196,11 @@ def bar_batch_dedupe(bars: DataFrame) -> DataFrame:
     )
 
 
-def latest_complete_bars(bars: DataFrame) -> DataFrame:
-    """Winning observation per (ticker, fecha) without the audit columns:
-    the batch a price load upserts."""
-    return bar_batch_dedupe(bars).drop("deliveries", "revised")
-
-
 __all__ = [
     "bar_batch_dedupe",
     "bar_failure_reason",
     "drop_incomplete_bars",
     "is_present",
-    "latest_complete_bars",
     "normalize_bars",
     "period_start",
     "price_history_scan",

@@ -41,14 +41,25 @@ def _with_observations(payloads: DataFrame) -> DataFrame:
     return payloads.withColumn("__obs", F.from_json("payload", OBSERVATIONS_SCHEMA).getField("observations"))
 
 
-def payload_observations(payloads: DataFrame, observation_start: dt.date | str | None = None) -> DataFrame:
+def _required(condition, message: str):
+    """A filter that keeps every row and fails the running job where ``condition`` does not hold."""
+    return F.when(condition, F.lit(True)).otherwise(F.raise_error(F.lit(message)).cast("boolean"))
+
+
+def payload_observations(
+    payloads: DataFrame, observation_start: dt.date | str | None = None, strict: bool = False
+) -> DataFrame:
     """One row per observation element of every payload that has an array:
     fetch_id, series_id, fetched_at, fecha (``yyyy-MM-dd``) and value_text
     exactly as written.  Payloads without ``observations`` yield nothing
     here; see ``payloads_without_observations``.  With ``observation_start``
-    elements dated before it are dropped."""
+    elements dated before it are dropped; with ``strict`` a payload without
+    ``observations`` fails the running job."""
+    parsed = _with_observations(payloads)
+    if strict:
+        parsed = parsed.where(_required(F.col("__obs").isNotNull(), "macro payload without observations"))
     obs = (
-        _with_observations(payloads)
+        parsed
         .select(*_PAYLOAD_KEYS, F.explode("__obs").alias("o"))
         .select(*_PAYLOAD_KEYS, iso_date(F.col("o.date")).alias("fecha"), F.col("o.value").alias("value_text"))
     )
@@ -64,13 +75,16 @@ def payloads_without_observations(payloads: DataFrame) -> DataFrame:
     return _with_observations(payloads).where(F.col("__obs").isNull()).drop("__obs")
 
 
-def parse_missing_values(observations: DataFrame) -> DataFrame:
+def parse_missing_values(observations: DataFrame, strict: bool = False) -> DataFrame:
     """Every distinct value text with its verdict: ``valid`` and ``valor``.
 
     ``.`` is valid and null; a decimal number is valid and parsed; anything
-    else (empty, letters, ``n/a``, ``1,25``) is invalid and null.
+    else (empty, letters, ``n/a``, ``1,25``) is invalid and null, or fails the
+    running job with ``strict``.
     """
     texts = observations.select("value_text").distinct()
+    if strict:
+        texts = texts.where(_required(is_valid_value_text("value_text"), "macro value is neither a number nor missing"))
     return texts.select(
         "value_text",
         is_valid_value_text("value_text").alias("valid"),
