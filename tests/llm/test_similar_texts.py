@@ -1,5 +1,6 @@
 """Duplicate, repeat and benchmark searches equal brute force over all pairs."""
 
+import random
 import re
 
 import numpy as np
@@ -47,6 +48,22 @@ def test_groups_equal_all_pairs(spark, texts, block_rows):
     assert {row.doc_id: row.n_shingles for row in found} == {key: len(shingles(text)) for key, text in docs}
 
 
+def test_near_copies_with_a_rarer_passage_are_linked(spark):
+    """Half of the smallest hashes of a near copy come from a passage that fewer documents have."""
+    source = random.Random(6)
+    base = [f"base{i}" for i in range(100)]
+    keys = lambda own: set(similarity.sketch(0, " ".join(own), 80)[3])
+    while True:
+        passage = [f"passage{source.random()}" for _ in range(22)]
+        if len(keys(base + passage) - keys(base)) >= 8:
+            break
+    near = [base + passage] + [base + [f"end{i}"] for i in range(6)]
+    others = [[f"other{i}x{j}" for j in range(20)] + base[-4:] + passage for i in range(2)]
+    docs = [(key, " ".join(own)) for key, own in enumerate(near + others)]
+    found = similarity.similar_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in found} == expected_components(docs) == dict.fromkeys(range(7), 0) | {7: 7, 8: 8}
+
+
 def test_groups_of_odd_rows(odd_docs):
     found = similarity.similar_documents(odd_docs)
     rows = {(row.doc_id, row.component_id) for row in found.collect()}

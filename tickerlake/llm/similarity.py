@@ -2,11 +2,13 @@
 
 Two documents link when the Jaccard similarity of their sets of five-word
 shingles reaches a threshold.  Equal sets are joined first, so copies cost one
-row.  Distinct sets meet in groups by their smallest shingle hashes: a pair at
-the threshold of 0.8 shares none of eight with a probability below 0.000003,
-and small sets use as many as a shared one takes.  In a group each set looks
-for those that share enough shingles: the shortest inverted lists are merged,
-and the candidates found there are looked up in the long ones.
+row.  Distinct sets meet in groups by their smallest shingle hashes, one group
+for each hash that several sets have, however common it is: a pair at the
+threshold of 0.8 shares none of sixteen with a probability below 10^-11, and
+small sets use as many as a shared one takes.  Hashes that the same sets have
+lead to one group.  In a group each set looks for those that share enough
+shingles: the shortest inverted lists are merged, and the candidates found
+there are looked up in the long ones.
 """
 
 from __future__ import annotations
@@ -25,8 +27,6 @@ from tickerlake.session import new_work_dir
 
 SHINGLE_WORDS = 5
 SKETCH = 16
-LEAST_REPEATED = 4
-ROUTES = 8
 SKETCH_SCHEMA = pa.schema(
     [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("keys", pa.list_(pa.int64()))]
 )
@@ -131,18 +131,14 @@ def similar_documents(docs: DataFrame, percent: int = 80, block_rows: int = 4_00
     usable = sketched.where("doc_id is not null and n_shingles > 0")
     distinct = usable.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.any_value("keys").alias("keys"))
 
-    listed = distinct.select("set_id", "first", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
-    lists = listed.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    listed = distinct.select("set_id", "first", F.explode("keys").alias("key"))
+    # Keys of the same sets have the same checksum, which names their group.
+    lists = listed.groupBy("key").agg(F.count("*").alias("sets"), F.bit_xor("set_id").alias("members")).where("sets > 1")
     repeated = (
         listed.join(lists, "key")
-        .groupBy("set_id", "first", "n_keys")
-        .agg(F.sort_array(F.collect_list(F.struct("sets", "key"))).alias("lists"))
-        .where((F.size("lists") >= LEAST_REPEATED) | (F.col("n_keys") < SKETCH))
-        .select(
-            F.col("first").alias("doc_id"),
-            "set_id",
-            F.when(F.col("n_keys") < SKETCH, F.col("lists")).otherwise(F.slice("lists", 1, ROUTES)).alias("lists"),
-        )
+        .groupBy("set_id", "first")
+        .agg(F.collect_set(F.struct("sets", "members")).alias("lists"))
+        .select(F.col("first").alias("doc_id"), "set_id", "lists")
     )
 
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +154,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, block_rows: int = 4_00
                     blocks = -(-found["sets"] // block_rows)
                     own = (set_id >> 7) % blocks
                     for other in range(blocks):
-                        yield found["key"], min(own, other), max(own, other), key, own, packed
+                        yield found["members"], min(own, other), max(own, other), key, own, packed
 
         yield from emit(MEMBER_SCHEMA, routed(), 1024)
 
