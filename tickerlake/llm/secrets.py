@@ -2,13 +2,14 @@
 
 Some secrets are plain by their form.  Others, such as 40 characters of
 base64, are common in harmless text; such a weak candidate counts only when
-an access identifier and an endpoint, the parts it is used with, lie near.
+the parts it is used with lie near: an access key identifier, or a user name
+and an endpoint.
 
 Everything is a DataFrame expression over one row, without joins or Python in
 the tasks: positions come from running sums over the pieces around the
-matches, and the nearest identifier and endpoint of each candidate from
-running extremes over the text's sorted parts, so work grows almost linearly
-with the number of matches in a text.
+matches, and the nearest other parts of each candidate from running
+extremes over the text's sorted parts, so work grows almost linearly with the
+number of matches in a text.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ ASSIGN_VALUE_LEAST = 8
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 IDENTIFIER = r"""(?i)\b(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
-WEAK_SECRET = r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
+WEAK_SECRET = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 ENDPOINT = r"""\b(?:https?|ftp|s3|jdbc:[a-z]+)://[^\s"'<>]+"""
 
 # Kinds of reported spans, in the order used between spans with the same start.
@@ -90,12 +91,15 @@ def _near(parts: Column, code: int, scope: int) -> Column:
     )
 
 
-def _linked(weak: Column, identifiers: Column, endpoints: Column, scope: int) -> Column:
-    """Weak secrets with both an identifier and an endpoint in their scope."""
-    parts = F.array_sort(F.concat(weak, identifiers, endpoints))
-    near = F.zip_with(_near(parts, 4, scope), _near(parts, 5, scope), lambda one, other: one & other)
+def _linked(weak: Column, access: Column, users: Column, endpoints: Column, scope: int) -> Column:
+    """Weak secrets with an access key identifier, or both a user name and an endpoint, in their scope."""
+    parts = F.array_sort(F.concat(weak, access, users, endpoints))
+    login = F.zip_with(_near(parts, 5, scope), _near(parts, 6, scope), lambda user, endpoint: user & endpoint)
+    near = F.zip_with(_near(parts, 4, scope), login, lambda one, other: one | other)
     linked = F.zip_with(parts, near, lambda part, found: F.when(found & (part["rank"] == 3), part))
-    complete = (F.size(weak) > 0) & (F.size(identifiers) > 0) & (F.size(endpoints) > 0)
+    complete = (F.size(weak) > 0) & (
+        (F.size(access) > 0) | ((F.size(users) > 0) & (F.size(endpoints) > 0))
+    )
     return F.when(complete, F.filter(linked, lambda part: part.isNotNull())).otherwise(
         F.array().cast(f"array<{SPAN}>")
     )
@@ -105,8 +109,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", spans_col: str = "secr
     """``docs`` with an array of (start, rank, end) spans, sorted; ``rank`` counts into ``KINDS``.
 
     Positions count characters from 0, ends exclusive.  ``linked`` spans are
-    weak secrets with an access identifier and an endpoint within ``scope``
-    characters.  Null and empty texts have no spans.  Rows and other columns
+    weak secrets with an access key identifier, or both a user name and an
+    endpoint, within ``scope`` characters.  Null and empty texts have no spans.  Rows and other columns
     stay as they are, repeated rows included; a column named ``spans_col`` is
     replaced.
     """
@@ -123,10 +127,11 @@ def find_secrets(docs: DataFrame, text_col: str = "text", spans_col: str = "secr
         _spans(text, F.col("access"), ACCESS, 1).alias("access"),
         _spans(text, F.col("hex"), HEX, 2).alias("hex"),
         _spans(text, F.col("weak"), WEAK_SECRET, 3).alias("weak"),
-        F.concat(_spans(text, F.col("access"), ACCESS, 4), _spans(text, F.col("user"), IDENTIFIER, 4)).alias("user"),
-        _spans(text, F.col("url"), ENDPOINT, 5).alias("url"),
+        _spans(text, F.col("access"), ACCESS, 4).alias("key_id"),
+        _spans(text, F.col("user"), IDENTIFIER, 5).alias("user"),
+        _spans(text, F.col("url"), ENDPOINT, 6).alias("url"),
     )
-    linked = _linked(F.col("weak"), F.col("user"), F.col("url"), scope)
+    linked = _linked(F.col("weak"), F.col("key_id"), F.col("user"), F.col("url"), scope)
     return spans.select("row.*", F.array_sort(F.concat("assign", "access", "hex", linked)).alias(spans_col))
 
 
