@@ -25,6 +25,20 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.drop_unidentified(docs.union(foreign), model).count() == len(rows)
 
 
+def test_long_texts_of_an_unlearned_language_are_rejected(spark):
+    """The made-up unlearned language shares its script and some syllables with those learned."""
+    source = random.Random(2)
+    rows = [(i, made_up_text(source, lang, source.choice([1, 8, 60, 900])), lang) for i, lang in enumerate(list(SYLLABLES) * 80)]
+    model = language_id.fit_centroids(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    unlearned = ["pel", "dor", "win", "ka", "to", "ung"]
+    for words in (200, 1_000):
+        text = " ".join("".join(source.choices(unlearned, k=source.randint(1, 3))) for _ in range(words))
+        assert model.predict(text)[2], model.predict(text)
+    for lang in SYLLABLES:
+        for words in (1, 2, 3, 5, 2_000):
+            assert not model.predict(made_up_text(source, lang, words))[2]
+
+
 def test_languages_of_odd_rows(odd_docs):
     model = language_id.fit_centroids(odd_docs)
     found = language_id.predict_languages(odd_docs, model).collect()

@@ -3,7 +3,9 @@
 A text becomes a normalised TF-IDF vector of hashed three-byte grams of its
 letters.  Each language's labelled texts are clustered, and a text takes the
 language of the centroid with the largest cosine.  Texts farther from every
-centroid than any labelled text, by a margin, are rejected.
+centroid than any labelled text of their length, by a margin, are rejected:
+long texts of any language come nearer than short ones.  Length counts
+distinct grams, since a repeated word tells no more than a single one.
 """
 
 from __future__ import annotations
@@ -43,7 +45,7 @@ def gram_counts(text: str) -> np.ndarray:
 
 @dataclass
 class Centroids:
-    """Unit centroids with the language of each and the least cosine it accepts."""
+    """Unit centroids with the language of each and the least cosine it accepts, by length band."""
 
     idf: np.ndarray
     vectors: np.ndarray
@@ -57,9 +59,11 @@ class Centroids:
         """Language, cosine and whether the text is rejected."""
         if not text or not self.languages or not _LETTER.search(text):
             return UNKNOWN, 0.0, True
-        near = self.similarities(gram_counts(text)[None, :])[0]
+        counts = gram_counts(text)[None, :]
+        near = self.similarities(counts)[0]
         best = int(near.argmax())
-        return self.languages[best], float(min(max(near[best], 0.0), 1.0)), bool(near[best] < self.least[best])
+        rejected = near[best] < self.least[best, length_bands(counts)[0]]
+        return self.languages[best], float(min(max(near[best], 0.0), 1.0)), bool(rejected)
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -67,6 +71,26 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.where(norms == 0, 1, norms)).astype(np.float32)
 
 
+def length_bands(counts: np.ndarray) -> np.ndarray:
+    """For each row of gram counts, the power of two that its number of distinct grams reaches."""
+    return np.log2(np.maximum((counts > 0).sum(axis=1), 1)).astype(int)
+
+
+def least_cosines(cosines: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    """The least cosine of labelled texts in each length band.
+
+    Half of a text's grams have at least about the root of a half of its
+    cosine, which bounds bands with few short texts.  Bands above the longest
+    text take its band's value.
+    """
+    least = np.full(BUCKET_BITS + 1, np.inf)
+    np.minimum.at(least, bands, cosines)
+    least[bands.max() :] = least[bands.max()]
+    for band in reversed(range(bands.max())):
+        least[band] = min(least[band], least[band + 1] * np.sqrt(0.5))
+    return least
+
+
 def cluster(vectors: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
     """At most ``size`` unit centroids of unit vectors, started from vectors far apart."""
     centroids = unit_rows(vectors.mean(axis=0, keepdims=True))
@@ -80,19 +104,19 @@ def cluster(vectors: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
 
 
 def fit_centroids(
-    labelled: DataFrame, per_language: int = 500, clusters: int = 4, slack: float = 0.25
+    labelled: DataFrame, per_language: int = 500, clusters: int = 4, slack: float = 0.5
 ) -> Centroids:
     """Centroids from columns ``text`` and ``lang``.
 
     Learns from about ``per_language`` rows of each language, chosen by a hash
     of the row; only their gram counts reach the driver (8 kB a row).  A
     centroid accepts ``slack`` times the cosine of its language's farthest
-    labelled text.
+    labelled text of like length.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = {row.lang: row.n for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        return Centroids(np.zeros(1 << BUCKET_BITS), np.zeros((0, 1 << BUCKET_BITS)), [], np.zeros(0))
+        return Centroids(np.zeros(1 << BUCKET_BITS), np.zeros((0, 1 << BUCKET_BITS)), [], np.zeros((0, BUCKET_BITS + 1)))
     shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)))
     sample = labelled.where(row_share("text") < shares[F.col("lang")])
     schema = pa.schema([("lang", pa.string()), ("counts", pa.binary())])
@@ -106,6 +130,7 @@ def fit_centroids(
     counts = np.stack([np.frombuffer(data, dtype="<u2") for _, data in found]).astype(np.float32)
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
     vectors = unit_rows(np.log1p(counts) * idf)
+    bands = length_bands(counts)
     names = np.array([lang for lang, _ in found])
     centroids, languages, least = [], [], []
     for lang in sorted(set(names)):
@@ -113,7 +138,7 @@ def fit_centroids(
         near = cluster(own, clusters)
         centroids.append(near)
         languages += [str(lang)] * len(near)
-        least += [slack * float((own @ near.T).max(axis=1).min())] * len(near)
+        least += [slack * least_cosines((own @ near.T).max(axis=1), bands[names == lang])] * len(near)
     return Centroids(idf.astype(np.float32), np.vstack(centroids), languages, np.array(least))
 
 
