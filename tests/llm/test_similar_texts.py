@@ -143,6 +143,16 @@ def test_benchmark_items_equal_plain_containment(spark, texts):
     assert {row.doc_id for row in clean.collect()} == {key for key, _ in texts + host} - {key for key, _ in expected}
 
 
+def test_every_document_with_a_short_item_is_found():
+    source = random.Random(9)
+    items = [(1, "one item of five words"), (2, "another item that has seven words"), (3, " ".join(f"long{i}" for i in range(40)))]
+    for wanted in (items, items[:1]):
+        index = decontamination.index_items(wanted, 0.8)
+        for _ in range(2_000):
+            around = [" ".join(str(source.random()) for _ in range(20)) for _ in range(2)]
+            assert index.matches(f"{around[0]} {items[0][1]} {around[1]}") == [(1, 1.0)]
+
+
 def test_benchmark_search_of_odd_rows(spark, odd_docs):
     items = spark.createDataFrame([(8, "same words in a row of seven words that are repeated")], "item_id long, text string")
     assert sorted(row.doc_id for row in decontamination.find_items(odd_docs, items).collect()) == [3, 3, 4]

@@ -7,6 +7,9 @@ half.  An item whose minimum under any hash function is also a window's
 minimum is a candidate, verified by the share of its shingles that the whole
 document contains.
 
+Items of fewer than four shingles are too small for the smallest window; they
+are looked up among the document's shingles directly.
+
 A contained item has a Jaccard similarity of a quarter or more with its window,
 and one at the threshold of 0.19 or more.  Each hash function finds it with that
 probability, so 64 of them miss less than two in a million.
@@ -27,24 +30,32 @@ from tickerlake.llm.texts import emit, rows, shingle_set, window_hashes, word_ha
 
 SHINGLE_WORDS = 5
 LEAST_SIZE = 8
+LEAST_SKETCHED = 4
 SEGMENT = 1 << 14
 MATCH_SCHEMA = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("containment", pa.float64())])
 
 
 @dataclass
 class ItemIndex:
-    """Sketches of items by upper size; a sketch value leads to the items that have it."""
+    """Sketches of items by upper size; a sketch value leads to the items that have it.
+
+    ``short`` has the shingles of items too small for a sketch, each with its item.
+    """
 
     item_ids: list[int | None]
     shingles: list[np.ndarray]
     multipliers: np.ndarray
     values: dict[int, np.ndarray]
     owners: dict[int, np.ndarray]
+    short: tuple[np.ndarray, np.ndarray]
     threshold: float
 
     def candidates(self, hashes: np.ndarray) -> set[int]:
-        """Items that share a minimum with a window of the document's shingles, given in order."""
-        found: set[int] = set()
+        """Items that share a minimum with a window of the document's shingles, given in order, and short ones that share any."""
+        values, items = self.short
+        found: set[int] = set(items[np.isin(values, hashes)].tolist()) if len(values) else set()
+        if not self.values:
+            return found
         largest = max(self.values)
         for start in range(0, len(hashes), SEGMENT):
             part = hashes[start : start + SEGMENT + 2 * largest]
@@ -69,7 +80,7 @@ class ItemIndex:
     def matches(self, text: str | None) -> list[tuple[int | None, float]]:
         """Item ids and containments of the items that the text contains."""
         hashes = window_hashes(word_hashes(text, lower=True), SHINGLE_WORDS)
-        if len(hashes) == 0 or not self.values:
+        if len(hashes) == 0 or not self.shingles:
             return []
         found = []
         own = None
@@ -88,7 +99,11 @@ def index_items(items: list[tuple[int | None, str | None]], threshold: float, fu
     multipliers = np.random.default_rng(11).integers(1 << 62, size=functions, dtype=np.uint64) * 2 + 1
     kept = [(key, shingle_set(text, SHINGLE_WORDS)) for key, text in items if len(word_hashes(text)) >= SHINGLE_WORDS]
     sizes: dict[int, list[int]] = {}
+    short = [(value, number) for number, (_, own) in enumerate(kept) if len(own) < LEAST_SKETCHED for value in own]
+    lookup = np.array([value for value, _ in short], np.uint64), np.array([number for _, number in short], np.int64)
     for number, (_, shingles) in enumerate(kept):
+        if len(shingles) < LEAST_SKETCHED:
+            continue
         size = max(LEAST_SIZE, 1 << (len(shingles) - 1).bit_length())
         sizes.setdefault(size, []).append(number)
     values, owners = {}, {}
@@ -97,7 +112,7 @@ def index_items(items: list[tuple[int | None, str | None]], threshold: float, fu
         order = np.argsort(minima, axis=None, kind="stable")
         values[size] = minima.ravel()[order]
         owners[size] = np.repeat(members, functions)[order]
-    return ItemIndex([key for key, _ in kept], [own for _, own in kept], multipliers, values, owners, threshold)
+    return ItemIndex([key for key, _ in kept], [own for _, own in kept], multipliers, values, owners, lookup, threshold)
 
 
 def item_indexes(items: DataFrame, threshold: float, pass_chars: int) -> Iterator[ItemIndex]:
