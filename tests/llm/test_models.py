@@ -39,6 +39,17 @@ def test_long_texts_of_an_unlearned_language_are_rejected(spark):
             assert not model.predict(made_up_text(source, lang, words))[2]
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    source = random.Random(3)
+    rows = [(made_up_text(source, lang, 30), lang) for lang in SYLLABLES for _ in range(40)]
+    copies = [(made_up_text(source, lang, 30), lang) for lang in SYLLABLES] * 3_000
+    labelled = spark.createDataFrame(rows + copies, "text string, lang string")
+    model = language_id.fit_centroids(labelled, per_language=50)
+    assert set(model.languages) == set(SYLLABLES)
+    alone = language_id.fit_centroids(labelled.distinct(), per_language=50)
+    assert np.allclose(model.idf, alone.idf) and np.allclose(model.vectors, alone.vectors, atol=1e-5)
+
+
 def test_languages_of_odd_rows(odd_docs):
     model = language_id.fit_centroids(odd_docs)
     found = language_id.predict_languages(odd_docs, model).collect()

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.texts import emit, row_share, rows, slices, utf8
@@ -108,25 +108,35 @@ def fit_centroids(
 ) -> Centroids:
     """Centroids from columns ``text`` and ``lang``.
 
-    Learns from about ``per_language`` rows of each language, chosen by a hash
-    of the row; only their gram counts reach the driver (8 kB a row).  A
+    Learns from about ``per_language`` distinct texts of each language, and
+    never more, chosen by a hash of the text; only their gram counts reach the
+    driver (8 kB a text).  A
     centroid accepts ``slack`` times the cosine of its language's farthest
     labelled text of like length.
     """
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {row.lang: row.n for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", F.xxhash64("text").alias("digest")
+    )
+    distinct = labelled.select("lang", "digest").distinct()
+    sizes = {row.lang: row.n for row in distinct.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return Centroids(np.zeros(1 << BUCKET_BITS), np.zeros((0, 1 << BUCKET_BITS)), [], np.zeros((0, BUCKET_BITS + 1)))
     shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)))
-    sample = labelled.where(row_share("text") < shares[F.col("lang")])
-    schema = pa.schema([("lang", pa.string()), ("counts", pa.binary())])
+    drawn = labelled.where(row_share("text") < shares[F.col("lang")])
+    sample = drawn.groupBy("lang", "digest").agg(F.any_value("text").alias("text"))
+    schema = pa.schema([("lang", pa.string()), ("digest", pa.int64()), ("counts", pa.binary())])
 
     def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = ((lang, gram_counts(text).clip(max=65535).astype("<u2").tobytes()) for lang, text in rows(batches))
+        grams = (
+            (lang, digest, gram_counts(text).clip(max=65535).astype("<u2").tobytes())
+            for lang, digest, text in rows(batches)
+        )
         yield from emit(schema, grams, 512)
 
-    counted = sample.select("lang", "text").mapInArrow(count_grams, "lang string, counts binary")
-    found = sorted((row.lang, bytes(row.counts)) for row in counted.collect())
+    counted = sample.mapInArrow(count_grams, "lang string, digest long, counts binary")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("digest"))
+    limited = counted.withColumn("place", place).where(F.col("place") <= per_language)
+    found = sorted((row.lang, bytes(row.counts)) for row in limited.select("lang", "counts").collect())
     counts = np.stack([np.frombuffer(data, dtype="<u2") for _, data in found]).astype(np.float32)
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
     vectors = unit_rows(np.log1p(counts) * idf)
