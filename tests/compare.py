@@ -16,6 +16,8 @@ TABLES = [
     "asset_catalog",
     "indicator_catalog",
     "api_requests",
+    "documents",
+    "benchmark",
 ]
 
 
