@@ -70,21 +70,22 @@ def _year_slices(df: DataFrame, slice_key: str, date_col: str) -> DataFrame:
 class TouchedSlices:
     """The (key, year) slices a batch touches, counted once: ``table`` is
     small and persisted (it becomes the broadcast side), ``slices`` is its
-    size and ``rows`` the number of batch rows."""
+    size, ``rows`` the number of batch rows and ``years`` their years."""
 
     slice_key: str
     date_col: str
     table: DataFrame
     slices: int
     rows: int
+    years: list[int]
 
 
 def touched_slices(batch: DataFrame, slice_key: str, date_col: str) -> TouchedSlices:
     """Count a batch's rows and slices in one aggregate over the batch."""
     table = _year_slices(batch, slice_key, date_col).groupBy(slice_key, "__year").agg(F.count(F.lit(1)).alias("__rows"))
     table = table.persist(StorageLevel.MEMORY_AND_DISK)
-    stats = table.agg(F.count(F.lit(1)).alias("slices"), F.sum("__rows").alias("rows")).first()
-    return TouchedSlices(slice_key, date_col, table.select(slice_key, "__year"), stats["slices"], stats["rows"] or 0)
+    slices, rows, years = table.agg(F.count(F.lit(1)), F.sum("__rows"), F.collect_set("__year")).first()
+    return TouchedSlices(slice_key, date_col, table.select(slice_key, "__year"), slices, rows or 0, sorted(years))
 
 
 def _remove_keys(target: DataFrame, winner_keys: DataFrame, keys: Sequence[str], slices) -> DataFrame:

@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.functions.parsing import is_complete_bar, is_valid_value_text
+from tickerlake.functions.parsing import bar_date, is_complete_bar, is_valid_value_text
 from tickerlake.operators import bars, macro, revisions
 from tickerlake.operators.upsert import last_per_key, touched_slices, upsert
 from tickerlake.plans.landing import BAR_DATE_SQL, COMPLETE_BAR_SQL, PAYLOAD_OBSERVATIONS_SQL, VALID_VALUE_TEXT_SQL, DECIMAL_TEXT_SQL
@@ -158,6 +159,33 @@ def upsert_macro_batch(target: DataFrame, batch: DataFrame, load_time=None) -> D
 
 
 # ---------------------------------------------------------------- load jobs
+def bars_in_scope(
+    price_bars: DataFrame, tickers: Sequence[str] | None, since: dt.date | None, until: dt.date | None
+) -> DataFrame:
+    """Landed bars of the given tickers and inclusive dates; None sets no limit."""
+    day = bar_date("bar_ts")
+    if tickers is not None:
+        price_bars = price_bars.where(F.col("ticker").isin(list(tickers)))
+    if since is not None:
+        price_bars = price_bars.where(day >= F.lit(since))
+    if until is not None:
+        price_bars = price_bars.where(day <= F.lit(until))
+    return price_bars
+
+
+def observations_in_scope(macro_payloads: DataFrame, series: Sequence[str] | None, since: dt.date | None) -> DataFrame:
+    """Classified observations of the given series from ``since`` on; None sets no limit.
+
+    What has no valid date stays, so that it is reported.
+    """
+    if series is not None:
+        macro_payloads = macro_payloads.where(F.col("series_id").isin(list(series)))
+    classified = macro.classified_observations(macro_payloads)
+    if since is not None:
+        classified = classified.where(F.col("fecha").isNull() | (F.col("fecha") >= F.lit(since)))
+    return classified
+
+
 @dataclass
 class LoadResult:
     """Outcome of a Bronze load: the published table (or the unchanged one
@@ -180,25 +208,31 @@ def _current(store: VersionedTable, seed: DataFrame | None) -> DataFrame:
 
 def publish_load(
     store: VersionedTable,
-    current: DataFrame,
+    seed: DataFrame | None,
     batch: DataFrame,
     keys: list[str],
     load_time: dt.datetime | Column | None,
 ) -> LoadResult:
-    """Upsert a batch of deliveries into ``current`` and publish the result, unless the batch is empty."""
+    """Upsert a batch of deliveries and publish the result, unless the batch is empty.
+
+    The first version starts from ``seed``.  Later ones read and write only
+    the years of the batch if the store keeps yearly slices.
+    """
     touched = touched_slices(batch, keys[0], "fecha")
     batch_rows = touched.rows
     if batch_rows == 0:
         log.info("empty batch for %s: nothing written", store.root)
         touched.table.unpersist()
-        return LoadResult(current, store.latest_version(), 0, 0)
+        return LoadResult(_current(store, seed), store.latest_version(), 0, 0)
+    years = touched.years if store.date_col and store.exists() else None
+    current = store.read(years=years) if years else _current(store, seed)
     stamp = load_time if load_time is not None else dt.datetime.now()
     counted = Observation()
     result = upsert(
         current, batch, keys, order_by=DELIVERY_ORDER, load_time=stamp, slice_by=touched, counted=counted
     )
     try:
-        version = store.publish(result, sort_by=keys)
+        version = store.publish(result, sort_by=keys, years=years)
     finally:
         touched.table.unpersist()
     published = store.read(version)
@@ -214,20 +248,24 @@ def load_prices(
     seed: DataFrame | None = None,
     load_time: dt.datetime | None = None,
     skip_log_path: str | None = None,
+    tickers: Sequence[str] | None = None,
+    since: dt.date | None = None,
+    until: dt.date | None = None,
 ) -> LoadResult:
     """Daily price load: skip incomplete bars (their counts per ticker and
     date go to ``skip_log_path``), fail on an invalid bar, upsert the latest
     delivery of every (ticker, fecha) and publish a new Bronze version.
 
     ``seed`` is the Bronze table to start from when ``store`` has no version.
+    ``tickers``, ``since`` and ``until`` (inclusive dates) limit the load.
     """
+    price_bars = bars_in_scope(price_bars, tickers, since, until)
     if skip_log_path is not None:
         skipped = bars.skipped_bar_counts(price_bars)
         skipped.write.mode("errorifexists").parquet(skip_log_path)
         total = store.spark.read.parquet(skip_log_path).agg(F.sum("skipped")).first()[0] or 0
         log.info("skipped %d incomplete bars (per ticker and date in %s)", total, skip_log_path)
-    current = _current(store, seed)
-    return publish_load(store, current, price_batch(price_bars, strict=True), PRICE_KEYS, load_time)
+    return publish_load(store, seed, price_batch(price_bars, strict=True), PRICE_KEYS, load_time)
 
 
 def load_macro(
@@ -239,6 +277,8 @@ def load_macro(
     strict: bool = True,
     quarantine_path: str | None = None,
     staging_path: str | None = None,
+    series: Sequence[str] | None = None,
+    since: dt.date | None = None,
 ) -> LoadResult:
     """Weekly macro load: parse payloads, upsert the latest payload's
     observation of every (series_id, fecha) and publish a new version.
@@ -248,17 +288,23 @@ def load_macro(
     ``quarantine_path``, writes them with a reason.  With ``staging_path``
     the payloads are parsed once into a written table there, from which both
     the quarantine and the upsert read (JSON parsing is the costly step).
+    ``series`` and ``since``, the first date to load, limit the load.
     """
+    if series is not None:
+        macro_payloads = macro_payloads.where(F.col("series_id").isin(list(series)))
     if strict:
-        return publish_load(store, _current(store, seed), macro_batch(macro_payloads, strict=True), MACRO_KEYS, load_time)
-    classified = macro.classified_observations(macro_payloads)
+        batch = macro_batch(macro_payloads, strict=True)
+        if since is not None:
+            batch = batch.where(F.col("fecha") >= F.lit(since))
+        return publish_load(store, seed, batch, MACRO_KEYS, load_time)
+    classified = observations_in_scope(macro_payloads, None, since)
     if staging_path is not None:
         classified.write.mode("errorifexists").parquet(staging_path)
         classified = macro_payloads.sparkSession.read.parquet(staging_path)
     if quarantine_path is not None:
         macro.errors_from_classified(classified).write.mode("errorifexists").parquet(quarantine_path)
     batch = macro.batch_from_classified(classified)
-    return publish_load(store, _current(store, seed), batch, MACRO_KEYS, load_time)
+    return publish_load(store, seed, batch, MACRO_KEYS, load_time)
 
 
 def bootstrap_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -302,7 +348,7 @@ def daily_price_load(spark: SparkSession, base_dir: str) -> DataFrame:
     table."""
     t = Tables(spark, base_dir)
     work = new_work_dir(spark, "daily-price-load")
-    store = VersionedTable(spark, f"{work}/raw_prices", RAW_PRICES)
+    store = VersionedTable(spark, f"{work}/raw_prices", RAW_PRICES, "fecha")
     result = load_prices(
         t.price_bars, store, seed=t.raw_prices, load_time=landing_time(t.price_bars),
         skip_log_path=f"{work}/skipped_bars",
@@ -315,7 +361,7 @@ def weekly_macro_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return the published table."""
     t = Tables(spark, base_dir)
     work = new_work_dir(spark, "weekly-macro-load")
-    store = VersionedTable(spark, f"{work}/raw_macro", RAW_MACRO)
+    store = VersionedTable(spark, f"{work}/raw_macro", RAW_MACRO, "fecha")
     result = load_macro(
         t.macro_payloads, store, seed=t.raw_macro, load_time=landing_time(t.macro_payloads),
         strict=False, quarantine_path=f"{work}/quarantine", staging_path=f"{work}/observations",

@@ -179,14 +179,14 @@ def refresh(spark: SparkSession, t: Tables, work_dir: str) -> RefreshResult:
     side = f"{work_dir}/runs/{run:06d}"
     prices = bronze.load_prices(
         t.price_bars,
-        GroupedTable(store, run, "raw_prices", RAW_PRICES),
+        GroupedTable(store, run, "raw_prices", RAW_PRICES, "fecha"),
         seed=t.raw_prices,
         load_time=bronze.landing_time(t.price_bars),
         skip_log_path=f"{side}/skipped_bars",
     )
     macro = bronze.load_macro(
         t.macro_payloads,
-        GroupedTable(store, run, "raw_macro", RAW_MACRO),
+        GroupedTable(store, run, "raw_macro", RAW_MACRO, "fecha"),
         seed=t.raw_macro,
         load_time=bronze.landing_time(t.macro_payloads),
         strict=False,

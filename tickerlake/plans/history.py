@@ -55,14 +55,8 @@ def load_landed_prices(
 
     ``tickers``, ``since`` and ``until`` (inclusive dates) limit the load.
     """
-    day = bar_date("bar_ts")
-    if tickers is not None:
-        landed = landed.where(F.col("ticker").isin(list(tickers)))
-    if since is not None:
-        landed = landed.where(day >= F.lit(since))
-    if until is not None:
-        landed = landed.where(day <= F.lit(until))
-    usable = is_complete_bar() & day.isNotNull() & F.col("ticker").isNotNull()
+    landed = bronze.bars_in_scope(landed, tickers, since, until)
+    usable = is_complete_bar() & bar_date("bar_ts").isNotNull() & F.col("ticker").isNotNull()
     counts = landed.agg(F.count(F.lit(1)), F.count_if(usable)).first()
     at = bronze.landing_time(landed)
     before = store.read() if store.exists() else seed if seed is not None else store.read_or_empty()
@@ -88,11 +82,7 @@ def load_landed_macro(
     ``series`` and ``since``, the first date to load, limit the load.
     Observations that cannot be loaded are left out.
     """
-    if series is not None:
-        landed = landed.where(F.col("series_id").isin(list(series)))
-    classified = macro.classified_observations(landed)
-    if since is not None:
-        classified = classified.where(F.col("fecha").isNull() | (F.col("fecha") >= F.lit(since)))
+    classified = bronze.observations_in_scope(landed, series, since)
     parsed = f"{new_work_dir(store.spark, 'observations')}"
     classified.write.parquet(parsed)
     classified = store.spark.read.parquet(parsed)
@@ -100,23 +90,26 @@ def load_landed_macro(
     at = bronze.landing_time(landed)
     before = store.read() if store.exists() else seed if seed is not None else store.read_or_empty()
     batch = macro.batch_from_classified(classified)
-    result = bronze.publish_load(store, before, batch, bronze.MACRO_KEYS, at)
+    result = bronze.publish_load(store, seed, batch, bronze.MACRO_KEYS, at)
     winners = last_per_key(batch, bronze.MACRO_KEYS, bronze.DELIVERY_ORDER)
     _log(history, store, "macro", year, at, tuple(counts), before, winners, bronze.MACRO_KEYS, ["valor"], result)
     return result
 
 
 def load_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the landings year by year on top of the given Bronze tables; the log of these loads."""
+    """Load the landings year by year (UTC) on top of the given Bronze tables; the log of these loads."""
     tables, work = Tables(spark, base_dir), new_work_dir(spark, "load-history")
     history = f"{work}/history"
-    year = F.year("fetched_at")
+    landed_at = F.col("fetched_at")
+    year = F.year(F.to_utc_timestamp(landed_at, F.current_timezone()))
+    start = lambda number: F.lit(dt.datetime(number, 1, 1, tzinfo=dt.timezone.utc))
     jobs = [
         (tables.price_bars, load_landed_prices, "raw_prices", RAW_PRICES, tables.raw_prices),
         (tables.macro_payloads, load_landed_macro, "raw_macro", RAW_MACRO, tables.raw_macro),
     ]
     for landings, load, name, schema, seed in jobs:
-        store = VersionedTable(spark, f"{work}/{name}", schema)
+        store = VersionedTable(spark, f"{work}/{name}", schema, "fecha")
         for (number,) in landings.select(year).distinct().orderBy(year).collect():
-            load(landings.where(year == number), store, history, number, seed=seed)
+            landed = landings.where((landed_at >= start(number)) & (landed_at < start(number + 1)))
+            load(landed, store, history, number, seed=seed)
     return spark.read.schema(HISTORY_SCHEMA).parquet(history)

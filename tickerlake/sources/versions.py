@@ -8,15 +8,22 @@ and never read.  Readers resolve the newest complete version once and keep
 that DataFrame, so a rebuild running meanwhile cannot mix versions into what
 they serve.  A failed write leaves the previous version as the current one.
 
-This covers one writer per table.  Concurrent writers or very large tables
-rewritten by small loads call for a transactional table format with MERGE.
+Tables with a date column can be kept in yearly slices (``sources.slices``): a
+new version then writes only the years that changed and takes over the others.
+
+This covers one writer per table.  Concurrent writers call for a transactional
+table format with MERGE.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tickerlake.sources.slices import read_slices, slice_list, write_slices
+
 _PREFIX = "v"
 _DIGITS = 20
 _MARKER = "_SUCCESS"
@@ -34,13 +41,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def _mark_complete(spark: SparkSession, folder: str) -> None:
+    fs, jpath, _ = _fs(spark, f"{folder}/{_MARKER}")
+    fs.create(jpath, False).close()
+
+
+def _kept_slices(spark: SparkSession, folder: str | None, years: Collection[int] | None) -> dict[str, str]:
+    """The slices in the list of ``folder`` that a write of ``years`` leaves as they are."""
+    listed = slice_list(spark, folder) if folder and years is not None else None
+    replaced = {str(year) for year in years or ()}
+    return {year: path for year, path in listed["slices"].items() if year not in replaced} if listed else {}
+
+
 class VersionedTable:
-    """A table whose every write is a new, atomically visible version."""
+    """A table whose every write is a new, atomically visible version.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
+    With ``date_col`` it is kept in slices of that date's year.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None, date_col: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.date_col = date_col
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:0{_DIGITS}d}"
@@ -66,11 +89,14 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.latest_version() is not None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """Scan one complete version (the newest by default)."""
+    def read(self, version: int | None = None, years: Collection[int] | None = None) -> DataFrame:
+        """Scan one complete version (the newest by default); of a table in slices, only ``years`` if given."""
         version = self.latest_version() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no complete version of {self.root}")
+        listed = slice_list(self.spark, self.version_path(version)) if self.date_col else None
+        if listed:
+            return read_slices(self.spark, self.root, listed, years)
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
@@ -84,20 +110,34 @@ class VersionedTable:
             raise FileNotFoundError(f"no complete version of {self.root} and no schema")
         return self.spark.createDataFrame([], self.schema)
 
-    def publish(self, df: DataFrame, version: int | None = None, sort_by: list[str] | None = None) -> int:
+    def publish(
+        self,
+        df: DataFrame,
+        version: int | None = None,
+        sort_by: list[str] | None = None,
+        years: Collection[int] | None = None,
+    ) -> int:
         """Write ``df`` as a new version and return its number.
 
         The previous version stays readable until this one is complete.
         ``sort_by`` sorts every output file by those columns (a local sort,
         no shuffle) so that Parquet min/max statistics let point and range
-        reads on them skip most row groups.
+        reads on them skip most row groups.  With ``years``, ``df`` holds all
+        rows of those years, and a table in slices takes over its other years.
         """
-        if sort_by:
-            df = df.sortWithinPartitions(*sort_by)
+        latest = self.latest_version()
         if version is None:
             # Skip numbers left by failed attempts as well as complete ones.
             taken = self.versions(complete_only=False)
             version = taken[-1] + 1 if taken else 1
+        if self.date_col:
+            kept = _kept_slices(self.spark, self.version_path(latest) if latest else None, years)
+            folder = self.version_path(version)
+            write_slices(df, self.root, folder.removeprefix(f"{self.root}/"), self.date_col, sort_by or [], kept)
+            _mark_complete(self.spark, folder)
+            return version
+        if sort_by:
+            df = df.sortWithinPartitions(*sort_by)
         df.write.mode("errorifexists").parquet(self.version_path(version))
         return version
 
@@ -113,9 +153,12 @@ class GoldSnapshot:
     def tables(self) -> list[str]:
         return sorted(self.locations)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, years: Collection[int] | None = None) -> DataFrame:
         if name not in self.locations:
             raise KeyError(f"{name} is not in Gold version {self.version}")
+        listed = slice_list(self.store.spark, self.locations[name])
+        if listed:
+            return read_slices(self.store.spark, self.store.root, listed, years)
         return self.store.spark.read.parquet(self.locations[name])
 
 
@@ -157,9 +200,7 @@ class GoldStore:
 
     def commit(self, version: int) -> None:
         """Make ``version`` visible (creates its ``_SUCCESS`` marker)."""
-        fs, _, jvm = _fs(self.spark, self.version_path(version))
-        marker = jvm.org.apache.hadoop.fs.Path(f"{self.version_path(version)}/{_MARKER}")
-        fs.create(marker, False).close()
+        _mark_complete(self.spark, self.version_path(version))
 
     def _tables_in(self, version: int) -> list[str]:
         fs, jpath, jvm = _fs(self.spark, self.version_path(version))
@@ -187,15 +228,17 @@ class GroupedTable:
     """One table of a group version that is being written.
 
     Offers what a load needs of a ``VersionedTable``, but what it publishes
-    becomes visible only when the group commits the version.
+    becomes visible only when the group commits the version.  With ``date_col``
+    it is kept in slices of that date's year.
     """
 
-    def __init__(self, store: GoldStore, version: int, name: str, schema: T.StructType):
+    def __init__(self, store: GoldStore, version: int, name: str, schema: T.StructType, date_col: str | None = None):
         self.spark = store.spark
         self.store = store
         self.version = version
         self.name = name
         self.schema = schema
+        self.date_col = date_col
         self.root = f"{store.root}/{name}"
 
     def _published(self) -> GoldSnapshot | None:
@@ -209,18 +252,28 @@ class GroupedTable:
         snapshot = self._published()
         return None if snapshot is None else snapshot.version
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as written in ``version``, or as last published."""
+    def read(self, version: int | None = None, years: Collection[int] | None = None) -> DataFrame:
+        """The table as written in ``version``, or as last published; in slices, only ``years`` if given."""
         if version is not None:
-            return self.spark.read.schema(self.schema).parquet(f"{self.store.version_path(version)}/{self.name}")
+            folder = f"{self.store.version_path(version)}/{self.name}"
+            return GoldSnapshot(self.store, version, {self.name: folder}).read(self.name, years)
         snapshot = self._published()
         if snapshot is None:
             raise FileNotFoundError(f"{self.root} has no published version")
-        return snapshot.read(self.name)
+        return snapshot.read(self.name, years)
 
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.exists() else self.spark.createDataFrame([], self.schema)
 
-    def publish(self, df: DataFrame, sort_by: list[str] | None = None) -> int:
-        self.store.write(self.version, self.name, df, sort_by)
+    def publish(
+        self, df: DataFrame, sort_by: list[str] | None = None, years: Collection[int] | None = None
+    ) -> int:
+        if self.date_col is None:
+            self.store.write(self.version, self.name, df, sort_by)
+            return self.version
+        published = self._published()
+        kept = _kept_slices(self.spark, published.locations[self.name] if published else None, years)
+        folder = f"{self.store.version_path(self.version)}/{self.name}"
+        write_slices(df, self.store.root, folder.removeprefix(f"{self.store.root}/"), self.date_col, sort_by or [], kept)
+        _mark_complete(self.spark, folder)
         return self.version

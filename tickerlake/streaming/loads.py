@@ -2,7 +2,8 @@
 
 Landed bar and payload files are read with ``readStream`` and a declared
 schema; every micro-batch is merged into the current Bronze version with
-``merge_newer`` and published as a new version (``foreachBatch``).  The
+``merge_newer`` and published as a new version (``foreachBatch``), which
+writes only the years that the micro-batch touches.  The
 merge keeps, per key, the newest delivery seen so far, so the final table
 does not depend on how files fall into micro-batches or in which order they
 arrive, old dates are always accepted (no watermark: revisions may be years
@@ -65,9 +66,9 @@ def bronze_view(store: VersionedTable) -> DataFrame:
     return without_delivery_columns(store.read())
 
 
-def _current(store: VersionedTable, seed: DataFrame | None) -> DataFrame:
+def _current(store: VersionedTable, seed: DataFrame | None, years: list[int] | None) -> DataFrame:
     if store.exists():
-        return store.read()
+        return store.read(years=years)
     if seed is None:
         return with_delivery_columns(store.read_or_empty())
     return with_delivery_columns(seed)
@@ -104,11 +105,14 @@ def _merging_writer(
             if deliveries.isEmpty():
                 log.info("micro-batch %d of %s carries nothing to load", batch_id, store.root)
                 return
+            years = None
+            if store.date_col and store.exists():
+                years = [year for (year,) in deliveries.select(F.year("fecha")).distinct().collect()]
             merged = merge_newer(
-                _current(store, seed), deliveries, keys,
+                _current(store, seed, years), deliveries, keys,
                 load_time=_batch_stamp(prepared, clock), slice_by=(keys[0], "fecha"),
             )
-            version = store.publish(merged, sort_by=keys)
+            version = store.publish(merged, sort_by=keys, years=years)
             log.info("micro-batch %d published %s version %d", batch_id, store.root, version)
             if on_publish is not None:
                 on_publish(batch_id, deliveries)
@@ -208,7 +212,7 @@ def price_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
     its ``raw_prices`` and return the converged table."""
     t = Tables(spark, base_dir)
     work = new_work_dir(spark, "price-stream-load")
-    store = VersionedTable(spark, f"{work}/raw_prices")
+    store = VersionedTable(spark, f"{work}/raw_prices", date_col="fecha")
     query = start_price_stream(
         spark, stream_path(base_dir, "price_bars"), store, f"{work}/checkpoint", seed=t.raw_prices, clock=LANDING_TIME
     )
@@ -221,7 +225,7 @@ def macro_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
     with its ``raw_macro`` and return the converged table."""
     t = Tables(spark, base_dir)
     work = new_work_dir(spark, "macro-stream-load")
-    store = VersionedTable(spark, f"{work}/raw_macro")
+    store = VersionedTable(spark, f"{work}/raw_macro", date_col="fecha")
     query = start_macro_stream(
         spark, stream_path(base_dir, "macro_payloads"), store, f"{work}/checkpoint", seed=t.raw_macro,
         clock=LANDING_TIME, quarantine_root=f"{work}/quarantine",

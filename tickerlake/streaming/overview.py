@@ -35,8 +35,8 @@ class LiveOverview:
     def __init__(self, spark: SparkSession, work_dir: str, tables: Tables):
         self.spark = spark
         self.tables = tables
-        self.prices = VersionedTable(spark, f"{work_dir}/raw_prices")
-        self.macro = VersionedTable(spark, f"{work_dir}/raw_macro")
+        self.prices = VersionedTable(spark, f"{work_dir}/raw_prices", date_col="fecha")
+        self.macro = VersionedTable(spark, f"{work_dir}/raw_macro", date_col="fecha")
         self.overview = VersionedTable(spark, f"{work_dir}/market_overview")
         self.work_dir = work_dir
         self._lock = threading.Lock()
