@@ -44,14 +44,17 @@ def payload(observations):
 
 
 # ---------------------------------------------------------------- bars
-def test_two_bars_parse(spark):
+def test_bars_become_observations(spark):
+    """Each bar keeps its exchange's own date; volume loses its fraction, also below one."""
     df = bar_rows(spark, [
-        (1, "^GSPC", "2024-01-02 00:00:00-05:00", 100.0, 102.0, 99.0, 101.0, 1000.0, T0),
-        (1, "^GSPC", "2024-01-03 00:00:00-05:00", 101.0, 103.0, 100.0, 102.0, 1100.0, T0),
+        (7, "QRX-USD", "2025-03-30 00:00:00+00:00", 0.41, 0.47, 0.39, 0.44, 812.75, T0),
+        (7, "QRX-USD", "2025-03-31 00:00:00+00:00", 0.44, 0.44, 0.30, 0.31, 0.6, T0),
+        (8, "TKY.T", "2025-03-31 00:00:00+09:00", 2210.0, 2260.5, 2195.0, 2251.0, 48_300.0, T0),
     ])
-    rows = bars.normalize_bars(df).orderBy("fecha").collect()
-    assert len(rows) == 2
-    assert rows[0].close == 101.0 and rows[0].volume == 1000 and rows[0].fecha == D(2024, 1, 2)
+    rows = {(r.ticker, r.fecha.day): r for r in bars.normalize_bars(df).collect()}
+    assert {key: (row.close, row.volume) for key, row in rows.items()} == {
+        ("QRX-USD", 30): (0.44, 812), ("QRX-USD", 31): (0.31, 0), ("TKY.T", 31): (2251.0, 48_300)
+    }
 
 
 def test_ticker_without_history_gives_nothing(spark):
@@ -297,21 +300,26 @@ def fx_rows(spark, rows):
 
 
 def test_fx_houses_keep_their_own_dates_and_gaps(spark):
+    """The official house stopped quoting weeks before the others; two more lack a rate or a gap on their last day."""
     fx = fx_rows(spark, [
-        (D(2026, 7, 8), "oficial", 10.0, 10.10, None, False),
-        (D(2026, 7, 9), "binance", 10.4, 10.50, 3.96, False),
-        (D(2026, 7, 9), "casa-norte", 10.3, None, None, True),
-        (D(2026, 7, 8), "casa-norte", 10.3, 10.45, 1.0, False),
-        (D(2026, 7, 9), "casa-sur", 10.0, 10.2, 2.0, False),
-        (D(2026, 7, 10), "casa-sur", 10.0, 10.3, None, False),
+        (D(2025, 11, 3), "oficial", 6.86, 6.95, None, False),
+        (D(2025, 11, 28), "oficial", 6.86, 6.97, None, True),
+        (D(2025, 12, 30), "binance", 9.02, 9.31, 33.6, False),
+        (D(2025, 12, 29), "binance", 9.4, 9.55, 37.0, False),
+        (D(2025, 12, 30), "casa-norte", 8.8, None, None, True),
+        (D(2025, 12, 22), "casa-norte", 8.7, 9.05, 29.8, False),
+        (D(2025, 12, 27), "casa-sur", 8.9, 9.15, 31.3, False),
+        (D(2025, 12, 31), "casa-sur", 8.9, 9.2, None, False),
     ])
-    rows = {r.metric_key: r for r in marts.latest_fx_rows(staging.stg_fx_rates(fx)).collect()}
-    assert rows["oficial"].fecha == D(2026, 7, 8) and rows["binance"].fecha == D(2026, 7, 9)
-    assert rows["binance"].secondary_value == 3.96
-    assert rows["casa-norte"].fecha == D(2026, 7, 8) and rows["casa-norte"].metric_label == "Casa-Norte (Bolivia)"
-    assert rows["casa-sur"].secondary_value is None  # the newest row's own gap, even when null
-    record = serving.latest_fx(marts.latest_fx_rows(staging.stg_fx_rates(fx))).collect()[0]
-    assert record.oficial.value == 10.10 and record.binance.fecha == D(2026, 7, 9) and record.brecha_pct == 3.96
+    latest = marts.latest_fx_rows(staging.stg_fx_rates(fx))
+    assert {r.metric_key: (r.fecha, r.value, r.secondary_value) for r in latest.collect()} == {
+        "oficial": (D(2025, 11, 28), 6.97, None),
+        "binance": (D(2025, 12, 30), 9.31, 33.6),
+        "casa-norte": (D(2025, 12, 22), 9.05, 29.8),
+        "casa-sur": (D(2025, 12, 31), 9.2, None),
+    }
+    record = serving.latest_fx(latest).collect()[0]
+    assert (record.oficial.fecha, record.binance.fecha, record.brecha_pct) == (D(2025, 11, 28), D(2025, 12, 30), 33.6)
     violations = {r.casa: r.occurrences for r in quality.accepted_values_violations(fx, "casa", ["oficial", "binance"]).collect()}
     assert violations == {"casa-norte": 2, "casa-sur": 2}
 
@@ -327,21 +335,23 @@ def test_same_day_ties_prefer_greater_rate_then_gap(spark):
 
 
 def test_overview_document_shapes(spark):
-    prices = spark.createDataFrame([("^GSPC", D(2026, 7, 9), 1.0, 1.0, 1.0, 7543.64, 1, T0)], RAW_PRICES)
-    raw_macro = spark.createDataFrame([("FEDFUNDS", D(2026, 6, 1), 3.63, T0)], RAW_MACRO)
-    fx = fx_rows(spark, [
-        (D(2026, 7, 8), "oficial", 10.0, 10.10, None, False),
-        (D(2026, 7, 9), "binance", 10.4, 10.50, 3.96, False),
-    ])
-    assets = spark.createDataFrame([("^GSPC", "equity_index", "S&P 500")], ASSET_CATALOG)
-    indicators = spark.createDataFrame([("FEDFUNDS", "Tasa de fondos", "%")], INDICATOR_CATALOG)
+    """Lists are sorted by key, a series without values is left out, and an empty overview has empty lists."""
+    prices = spark.createDataFrame(
+        [("ZINC=F", D(2025, 12, 30), 1.0, 1.0, 1.0, 2790.5, 1, T0), ("ACME", D(2025, 12, 12), 1.0, 1.0, 1.0, 18.25, 1, T0)], RAW_PRICES
+    )
+    raw_macro = spark.createDataFrame(
+        [("XRAIN", D(2025, 10, 1), 61.0, T0), ("XHOURS", D(2025, 9, 1), 38.4, T0), ("XNONE", D(2025, 9, 1), None, T0)], RAW_MACRO
+    )
+    fx = fx_rows(spark, [(D(2025, 12, 30), "binance", 9.02, 9.31, 33.6, False)])
+    assets = spark.createDataFrame([("ZINC=F", "commodity", "Zinc")], ASSET_CATALOG)
+    indicators = spark.createDataFrame([("XHOURS", "Weekly hours", "thousands")], INDICATOR_CATALOG)
     overview = marts.market_overview_from_silver(
         staging.stg_prices(prices), staging.stg_macro(raw_macro), staging.stg_fx_rates(fx), assets, indicators
     )
     doc = serving.overview_document(overview).collect()[0]
-    assert [(p.ticker, p.display_name, p.close, p.unit) for p in doc.prices] == [("^GSPC", "S&P 500", 7543.64, "USD")]
-    assert [(m.series_id, m.valor, m.unit) for m in doc.macro] == [("FEDFUNDS", 3.63, "%")]
-    assert doc.fx.oficial.fecha == D(2026, 7, 8) and doc.fx.brecha_pct == 3.96
+    assert [(p.ticker, p.display_name, p.close) for p in doc.prices] == [("ACME", "ACME", 18.25), ("ZINC=F", "Zinc", 2790.5)]
+    assert [(m.series_id, m.valor, m.unit) for m in doc.macro] == [("XHOURS", 38.4, "thousands"), ("XRAIN", 61.0, "unknown")]
+    assert doc.fx.oficial is None and doc.fx.binance.value == 9.31 and doc.fx.brecha_pct == 33.6
     empty = serving.overview_document(overview.limit(0)).collect()
     assert len(empty) == 1 and empty[0].prices == [] and empty[0].macro == []
     assert empty[0].fx.oficial is None and empty[0].fx.binance is None and empty[0].fx.brecha_pct is None
@@ -355,34 +365,39 @@ def requests_df(spark, rows):
 
 
 def test_unknown_ticker_versus_empty_range(spark):
-    prices = staging.stg_prices(spark.createDataFrame([
-        ("^GSPC", D(2024, 1, 2), 1.0, 1.0, 1.0, 1.0, 1, T0),
-        ("^GSPC", D(2024, 1, 5), 1.0, 1.0, 1.0, 2.0, 1, T0),
-    ], RAW_PRICES))
-    reqs = requests_df(spark, [
-        ("prices", "UNKNOWN", None, None),
-        ("prices", "^GSPC", D(2099, 1, 1), None),
-        ("prices", "^GSPC", D(2024, 1, 2), D(2024, 1, 2)),
-        ("prices", "^GSPC", D(2024, 1, 5), D(2024, 1, 2)),
-        ("prices", "^gspc", None, None),
-        ("prices", None, None, None),
-        ("prices", "^GSPC", D(2020, 1, 1), D(2030, 1, 1)),
-    ])
+    """ACME traded on a Friday and the Monday after; every kind of range around those days, and keys close to it."""
+    friday, saturday, sunday, monday = (D(2025, 8, 15) + dt.timedelta(days=n) for n in range(4))
+    prices = staging.stg_prices(spark.createDataFrame(
+        [("ACME", day, 1.0, 1.0, 1.0, 1.0, 1, T0) for day in (friday, monday)], RAW_PRICES
+    ))
+    asked = [
+        ("ACME", None, None, "ok", [friday, monday]),
+        ("ACME", None, sunday, "ok", [friday]),
+        ("ACME", monday, None, "ok", [monday]),
+        ("ACME", saturday, sunday, "empty", []),
+        ("ACME", monday, friday, "empty", []),
+        ("ACME", None, D(1999, 12, 31), "empty", []),
+        ("acme", None, None, "not_found", []),
+        ("ACME ", friday, monday, "not_found", []),
+        (None, friday, monday, "not_found", []),
+    ]
+    reqs = requests_df(spark, [("prices", key, desde, hasta) for key, desde, hasta, _, _ in asked])
     got = [(r.status, r.rows) for r in serving.ticker_lookup(reqs, prices).orderBy("request_id").collect()]
-    assert got == [("not_found", 0), ("empty", 0), ("ok", 1), ("empty", 0), ("not_found", 0), ("not_found", 0), ("ok", 2)]
+    assert got == [(status, len(days)) for *_, status, days in asked]
     served = serving.price_series_batch(reqs, marts.fct_daily_prices(prices)).collect()
     assert sorted((r.request_id, r.fecha) for r in served) == [
-        (3, D(2024, 1, 2)), (7, D(2024, 1, 2)), (7, D(2024, 1, 5))
+        (number, day) for number, (*_, days) in enumerate(asked, 1) for day in days
     ]
 
 
 def test_all_null_series_is_found(spark):
-    raw = staging.stg_macro(spark.createDataFrame([("DGS10", D(2026, 1, 1), None, T0)], RAW_MACRO))
-    reqs = requests_df(spark, [("macro", "DGS10", None, None), ("macro", "UNKNOWN", None, None)])
+    months = [D(2025, month, 1) for month in (2, 3, 4)]
+    raw = staging.stg_macro(spark.createDataFrame([("XNONE", month, None, T0) for month in months], RAW_MACRO))
+    reqs = requests_df(spark, [("macro", "XNONE", None, None), ("macro", "xnone", None, None)])
     got = [(r.status, r.rows) for r in serving.series_lookup(reqs, raw).orderBy("request_id").collect()]
-    assert got == [("ok", 1), ("not_found", 0)]
-    history = serving.macro_series(marts.fct_macro_indicators(raw), "DGS10").collect()
-    assert [(r.fecha, r.valor) for r in history] == [(D(2026, 1, 1), None)]
+    assert got == [("ok", 3), ("not_found", 0)]
+    history = serving.macro_series(marts.fct_macro_indicators(raw), "XNONE").collect()
+    assert [(r.fecha, r.valor) for r in history] == [(month, None) for month in months]
 
 
 def test_price_series_bounds(spark):

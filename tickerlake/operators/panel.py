@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def in_force(dates: DataFrame, values: DataFrame, names: Mapping[str, str]) -> DataFrame:
+def named(values: DataFrame, key: str, value: str, names: Mapping[str, str]) -> DataFrame:
+    """(name, fecha, value) of the keys in ``names``, which gives each its name."""
+    name = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))[F.col(key)]
+    return values.select(name.alias("name"), "fecha", F.col(value).alias("value")).where("name is not null and value is not null")
+
+
+def in_force(dates: DataFrame, values: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each date, one column per name with the newest value dated on or before it.
 
-    ``values`` has name, fecha and value; ``names`` maps each name to its
-    column.  Its size is bounded by the calendar.
+    ``values`` has name, fecha and value.  The size is bounded by the calendar.
     """
     asked = dates.select(
         F.explode(F.array(*map(F.lit, names))).alias("name"), "fecha", F.lit(None).cast("double").alias("value"), F.lit(True).alias("asked")
     )
-    known = values.where(F.col("name").isin(list(names))).select("name", "fecha", "value", F.lit(False).alias("asked"))
+    known = values.select("name", "fecha", "value", F.lit(False).alias("asked"))
     by_day = Window.partitionBy("name").orderBy("fecha")
     filled = (
         asked.union(known)
@@ -27,7 +32,7 @@ def in_force(dates: DataFrame, values: DataFrame, names: Mapping[str, str]) -> D
         .where("asked")
     )
     return filled.groupBy("fecha").agg(
-        *(F.max(F.when(F.col("name") == name, F.col("value"))).alias(column) for name, column in names.items())
+        *(F.max(F.when(F.col("name") == name, F.col("value"))).alias(name) for name in names)
     )
 
 
@@ -39,10 +44,8 @@ def market_panel(
     ``houses`` and ``series`` map exchange houses and series to their columns;
     one house has the column ``parallel_rate``, which also converts the close.
     """
-    values = rates.select(F.col("casa").alias("name"), "fecha", F.col("venta").alias("value")).union(
-        macro.select("series_id", "fecha", "valor")
-    )
-    daily = in_force(prices.select("fecha").distinct(), values.where("value is not null"), {**houses, **series})
+    values = named(rates, "casa", "venta", houses).union(named(macro, "series_id", "valor", series))
+    daily = in_force(prices.select("fecha").distinct(), values, [*houses.values(), *series.values()])
     before = F.lag("close").over(Window.partitionBy("ticker").orderBy("fecha"))
     returns = prices.select("ticker", "fecha", "close", F.when(before != 0, F.col("close") / before - 1).alias("daily_return"))
     return returns.join(daily, "fecha", "left").select(
