@@ -107,3 +107,17 @@ def test_open_requests_do_not_meet_on_one_day(spark, small_dir):
 def test_history_scan_pushes_the_period(spark, small_dir):
     text = formatted(landing.price_history_scan(spark, small_dir))
     assert "GreaterThanOrEqual(bar_ts" in text and "LessThanOrEqual(bar_ts" in text
+
+
+def test_the_quality_report_reads_each_fact_table_twice(spark, small_dir):
+    """Once for the written profile, before the report's own plan, and once here for repeated keys."""
+    text = formatted(quality.quality_report(spark, small_dir))
+    scans = re.findall(r"\(\d+\) Scan parquet.*?Location: InMemoryFileIndex \[(.*?)\]", text, re.S)
+    tables = [scan.rsplit("/", 1)[-1] for scan in scans]
+    assert tables.count("raw_prices.parquet") == tables.count("raw_macro.parquet") == 1
+
+
+def test_requests_are_joined_with_blocks_of_history(spark, small_dir):
+    for job in (serving.price_series_batch, serving.macro_series_batch):
+        joins = re.findall(r"SortMergeJoin \[([^\]]*)\]", plan_of(job(spark, small_dir)))
+        assert any("block" in keys for keys in joins) and not any("fecha" in keys for keys in joins)

@@ -28,6 +28,41 @@ def not_null_failures(df: DataFrame, model: str, columns: Sequence[str]) -> Data
     )
 
 
+def key_profile(facts: DataFrame, key: str, value: str, keep_missing: bool, columns: Sequence[str]) -> DataFrame:
+    """One row per ``key`` with all that checks of counts need to know of a fact table, from one scan.
+
+    n_rows, missing_<column> for each of ``columns``, and the newest fecha with
+    its ``value``; without ``keep_missing`` the newest one that has a value.
+    """
+    dated = F.col("fecha") if keep_missing else F.when(F.col(value).isNotNull(), F.col("fecha"))
+    return facts.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *(F.count_if(F.col(column).isNull()).alias(f"missing_{column}") for column in columns),
+        F.max(dated).alias("fecha"),
+        F.max_by(value, dated).alias(value),
+    )
+
+
+def profile_failures(
+    profile: DataFrame, key: str, not_null: Mapping[str, Sequence[str]], model: str, parent: DataFrame
+) -> DataFrame:
+    """Report rows of the not-null checks of the models in ``not_null`` and of
+    the relationship of ``model`` with its ``parent``, from a ``key_profile``."""
+    parents = parent.select(key, F.lit(True).alias("known")).where(F.col(key).isNotNull()).distinct()
+    orphaned = F.when(F.col(key).isNotNull() & F.col("known").isNull(), F.col("n_rows"))
+    checks = [(name, "not_null", column, F.sum(f"missing_{column}")) for name, columns in not_null.items() for column in columns]
+    checks.append((model, "relationships", key, F.sum(orphaned)))
+    found = [
+        F.struct(
+            F.lit(name).alias("model"), F.lit(kind).alias("check_name"), F.lit(column).alias("column_name"),
+            F.coalesce(total, F.lit(0)).cast("long").alias("failures"),
+        )
+        for name, kind, column, total in checks
+    ]
+    rows = profile.join(parents, key, "left").agg(F.array(*found).alias("found")).select(F.inline("found"))
+    return rows.withColumn("passed", F.col("failures") == 0)
+
+
 def unique_violations(df: DataFrame, model: str, column: str) -> DataFrame:
     """Non-null values of ``column`` occurring more than once."""
     return (

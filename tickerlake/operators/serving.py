@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.parsing import utc_date
@@ -266,45 +266,51 @@ def spread_requests(requests: DataFrame) -> DataFrame:
     return requests.repartition(requests.sparkSession.sparkContext.defaultParallelism, "request_id")
 
 
-def by_request(served: DataFrame) -> DataFrame:
-    """Group the rows of each request together, oldest first.
+def history_blocks(facts: DataFrame, key: str, period: str) -> DataFrame:
+    """One row per key and period (``month`` or ``year``) with the rows of that period, oldest first."""
+    row = F.struct("fecha", *(column for column in facts.columns if column not in (key, "fecha")))
+    return facts.groupBy(key, F.trunc("fecha", period).alias("block")).agg(F.array_sort(F.collect_list(row)).alias("rows"))
 
-    A hash exchange on request_id plus a sort inside each partition: unlike a
-    global ``orderBy`` it needs no sampling pass over the (large) answer, and
-    every request's rows end up contiguous and in date order.
+
+def serve_blocks(asked: DataFrame, blocks: DataFrame, key: str, rows: Column) -> DataFrame:
+    """The rows of every asked block (request_id, key, block, ...), each request's together, oldest first.
+
+    Blocks, not rows, are joined and dealt to the requests: one shuffled row
+    stands for a whole month or year.  ``rows`` is what an answer takes of one.
     """
-    return served.repartition("request_id").sortWithinPartitions("request_id", "fecha")
+    found = asked.join(blocks.hint(SHUFFLE_JOIN), [key, "block"]).select("request_id", key, "block", rows.alias("rows"))
+    return found.repartition("request_id").sortWithinPartitions("request_id", "block").select("request_id", key, F.inline("rows"))
 
 
 def price_series_batch(requests: DataFrame, fct_prices: DataFrame) -> DataFrame:
     """Every ``prices`` request answered at once: one row per (request,
     fact row) in range; each request's rows together, oldest first.
 
-    Each request becomes the calendar days of its clamped range, joined to
-    the facts on (ticker, fecha).  The join key includes the day, so the hot
-    ticker's requests spread over all reducers, and a hash exchange on
-    request_id regroups the answers.  Work is proportional to the requested
-    days, never to requests x history.
+    Each request becomes the months of its clamped range, joined to the facts
+    in monthly blocks; the first and last block are cut to the range.  A month
+    of the ticker that most requests ask for is one row on the facts' side, so
+    adaptive execution can split its requests over many tasks.
     """
     spans = price_spans(fct_prices)
     req = requests.where(F.col("route") == PRICE_ROUTE).select("request_id", "path_key", "desde", "hasta")
     with_spans = req.join(spans, req["path_key"] == spans["ticker"], "inner")
     bounded = spread_requests(_clamped_bounds(with_spans).where(F.col("lo") <= F.col("hi")))
-    days = bounded.select("request_id", "ticker", F.explode(F.sequence("lo", "hi")).alias("fecha"))
+    months = F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("interval 1 month"))
+    asked = bounded.select("request_id", "ticker", "lo", "hi", F.explode(months).alias("block"))
     facts = fct_prices.select("ticker", "fecha", "open", "high", "low", "close", "volume")
-    columns = ["request_id", "ticker", "fecha", "open", "high", "low", "close", "volume"]
-    return by_request(days.join(facts.hint(SHUFFLE_JOIN), ["ticker", "fecha"], "inner").select(*columns))
+    in_range = F.filter("rows", lambda row: row["fecha"].between(F.col("lo"), F.col("hi")))
+    return serve_blocks(asked, history_blocks(facts, "ticker", "month"), "ticker", in_range)
 
 
 def macro_series_batch(requests: DataFrame, fct_macro: DataFrame) -> DataFrame:
     """Every ``macro`` request answered at once with its series' full
-    history; each request's rows together, oldest first.  A hot series is a
-    skewed many-to-many join, which adaptive execution splits over several
-    tasks, each with that series' (calendar-bounded) facts."""
-    req = requests.where(F.col("route") == MACRO_ROUTE).select("request_id", "path_key")
-    facts = fct_macro.select("series_id", "fecha", "valor")
-    served = req.join(facts, req["path_key"] == facts["series_id"], "inner")
-    return by_request(served.select("request_id", "series_id", "fecha", "valor"))
+    history; each request's rows together, oldest first.  Requests meet the
+    yearly blocks of their series."""
+    req = requests.where(F.col("route") == MACRO_ROUTE).select("request_id", F.col("path_key").alias("series_id"))
+    blocks = history_blocks(fct_macro.select("series_id", "fecha", "valor"), "series_id", "year")
+    years = blocks.groupBy("series_id").agg(F.collect_list("block").alias("years"))
+    asked = req.join(years, "series_id").select("request_id", "series_id", F.explode("years").alias("block"))
+    return serve_blocks(asked, blocks, "series_id", F.col("rows"))
 
 
 def json_documents(overview: DataFrame) -> DataFrame:
@@ -331,7 +337,6 @@ __all__ = [
     "price_series",
     "price_series_batch",
     "price_spans",
-    "by_request",
     "spread_requests",
     "request_status_report",
     "series_lookup",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators import dimensions, marts, quality, staging
 from tickerlake.plans import gold
+from tickerlake.session import new_work_dir
 from tickerlake.sources.tables import Tables
 
 MODEL_ORDER = [
@@ -183,7 +184,34 @@ def check_unique_combination(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All 31 declared assertions with their failure counts."""
-    return quality.quality_report(build_models(spark, base_dir)).select(
-        "model", "check_name", "column_name", "failures", F.col("passed")
+    """All 31 declared assertions with their failure counts.
+
+    Each Bronze table is read twice: once for a profile with one row per key,
+    kept as a written table, which settles null counts, relationships, the
+    dimensions and the overview; and once for repeated surrogate keys.
+    """
+    t = Tables(spark, base_dir)
+    models, work = build_models(spark, base_dir), new_work_dir(spark, "quality-report")
+    profiles, parts, settled = {}, [], set()
+    for staged, fact, key, value, keep_missing in (
+        ("stg_prices", "fct_daily_prices", "ticker", "close", True),
+        ("stg_macro", "fct_macro_indicators", "series_id", "valor", False),
+    ):
+        not_null = {name: quality.NOT_NULL_COLUMNS[name] for name in (staged, fact)}
+        columns = sorted({column for own in not_null.values() for column in own})
+        quality.key_profile(models[fact], key, value, keep_missing, columns).write.parquet(f"{work}/{fact}")
+        profiles[fact] = spark.read.parquet(f"{work}/{fact}")
+        dimension = dimensions.dim_asset if key == "ticker" else dimensions.dim_indicator
+        parent, catalog = ("dim_asset", t.asset_catalog) if key == "ticker" else ("dim_indicator", t.indicator_catalog)
+        models[parent] = dimension(profiles[fact], catalog)
+        parts.append(quality.profile_failures(profiles[fact], key, not_null, fact, models[parent]))
+        settled |= {(name, "not_null") for name in not_null} | {(fact, "relationships")}
+    models["market_overview"] = marts.market_overview_from_silver(
+        profiles["fct_daily_prices"].select("ticker", "fecha", "close"),
+        profiles["fct_macro_indicators"].select("series_id", "fecha", "valor"),
+        models["stg_fx_rates"], t.asset_catalog, t.indicator_catalog,
     )
+    report = quality.quality_report(models, runnable=lambda check: (check.model, check.kind) not in settled)
+    for part in parts:
+        report = report.unionByName(part)
+    return report.select("model", "check_name", "column_name", "failures", "passed")
