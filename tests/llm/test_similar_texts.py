@@ -64,6 +64,21 @@ def test_near_copies_with_a_rarer_passage_are_linked(spark):
     assert {row.doc_id: row.component_id for row in found} == expected_components(docs) == dict.fromkeys(range(7), 0) | {7: 7, 8: 8}
 
 
+def test_very_long_texts_at_the_threshold(spark):
+    """Texts of 200,000 words link when exactly enough shingles are shared, and not with one fewer."""
+    size = 199_996
+    enough = -(-160 * size // 180)
+    docs = []
+    for number, shared in enumerate((enough, enough - 1)):
+        own = [f"{number}a{i}" for i in range(size + 4)]
+        other = own[: shared + 4] + [f"{number}b{i}" for i in range(size - shared)]
+        docs += [(2 * number, " ".join(own)), (2 * number + 1, " ".join(other))]
+    found = similarity.similar_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == {
+        0: (size, 0), 1: (size, 0), 2: (size, 2), 3: (size, 3)
+    }
+
+
 def test_groups_of_odd_rows(odd_docs):
     found = similarity.similar_documents(odd_docs)
     rows = {(row.doc_id, row.component_id) for row in found.collect()}

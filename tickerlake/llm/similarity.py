@@ -147,9 +147,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, block_rows: int = 4_00
                 shingles = shingle_set(text, SHINGLE_WORDS)
                 if np.int64(set_id).view(np.uint64) != xxhash.xxh3_64_intdigest(shingles.tobytes()):
                     continue
-                # Half of each hash is enough: two sets of 1,000 differ in their
-                # overlap by one with a probability below 0.0003.
-                packed = np.unique(shingles.astype(np.uint32)).tobytes()
+                packed = shingles.tobytes()
                 for found in lists:
                     blocks = -(-found["sets"] // block_rows)
                     own = (set_id >> 7) % blocks
@@ -168,7 +166,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, block_rows: int = 4_00
                     group, ids, parts, sets = (key, left, right), [], [], []
                 ids.append(doc)
                 parts.append(part)
-                sets.append(np.frombuffer(shingles, np.uint32))
+                sets.append(np.frombuffer(shingles, np.uint64))
             if len(ids) > 1:
                 yield from group_links(ids, parts, sets, percent)
 
