@@ -55,6 +55,7 @@ def test_languages_of_odd_rows(odd_docs):
     found = language_id.predict_languages(odd_docs, model).collect()
     assert len(found) == odd_docs.count()
     assert {row.lang_pred for row in found if row.doc_id in (1, 2, 5)} == {"und"}
+    assert [model.predict(text)[0] for text in ("²", "½ ① 7 _", "...")] == ["und"] * 3
     unlearned = language_id.fit_centroids(odd_docs.limit(0))
     assert {row.lang_pred for row in language_id.predict_languages(odd_docs, unlearned).collect()} == {"und"}
 

@@ -10,7 +10,6 @@ distinct grams, since a repeated word tells no more than a single one.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ from tickerlake.llm.texts import emit, row_share, rows, slices, utf8
 
 UNKNOWN = "und"
 BUCKET_BITS = 12
-_LETTER = re.compile(r"[^\W\d_]")
 # ASCII letters and all bytes of other characters are kept; the rest separates words.
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
 PREDICTION_SCHEMA = pa.schema(
@@ -57,7 +55,7 @@ class Centroids:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine and whether the text is rejected."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         counts = gram_counts(text)[None, :]
         near = self.similarities(counts)[0]
