@@ -141,7 +141,7 @@ def test_repeats_of_odd_rows(odd_docs):
 
 
 def test_benchmark_items_equal_plain_containment(spark, texts):
-    items = [(1, texts[3][1]), (2, " ".join(texts[20][1].split()[:40])), (3, "never seen words in any text"), (4, "two words"), (5, None)]
+    items = [(1, texts[3][1]), (2, " ".join(texts[20][1].split()[:40])), (3, "never seen words in any text"), (4, "two words"), (5, None), (6, "One two three"), (7, " \n")]
     host = [(900, f"{texts[1][1]} {items[1][1].upper()} {texts[2][1]}"), (901, None)]
     docs = spark.createDataFrame(texts + host, "doc_id long, text string")
     table = spark.createDataFrame(items + items[:1], "item_id long, text string")
@@ -149,8 +149,9 @@ def test_benchmark_items_equal_plain_containment(spark, texts):
         (key, item)
         for key, text in texts + host
         for item, wanted in items
-        if len(words(wanted)) >= 5 and len(shingles(wanted) & shingles(text)) >= 0.8 * len(shingles(wanted))
+        if words(wanted) and len(shingles(wanted) & shingles(text)) >= 0.8 * len(shingles(wanted))
     }
+    assert {item for _, item in expected} == {1, 2, 6}
     for pass_chars in (10**6, 100):
         found = decontamination.find_items(docs, table, pass_chars=pass_chars).collect()
         assert sorted((row.doc_id, row.item_id) for row in found) == sorted(expected)

@@ -79,7 +79,8 @@ class ItemIndex:
 
     def matches(self, text: str | None) -> list[tuple[int | None, float]]:
         """Item ids and containments of the items that the text contains."""
-        hashes = window_hashes(word_hashes(text, lower=True), SHINGLE_WORDS)
+        words = word_hashes(text, lower=True)
+        hashes = window_hashes(words, min(SHINGLE_WORDS, len(words))) if len(words) else words
         if len(hashes) == 0 or not self.shingles:
             return []
         found = []
@@ -95,9 +96,9 @@ class ItemIndex:
 
 
 def index_items(items: list[tuple[int | None, str | None]], threshold: float, functions: int = 64) -> ItemIndex:
-    """An index of (item_id, text) pairs; items shorter than one shingle are left out."""
+    """An index of (item_id, text) pairs; items without words are left out."""
     multipliers = np.random.default_rng(11).integers(1 << 62, size=functions, dtype=np.uint64) * 2 + 1
-    kept = [(key, shingle_set(text, SHINGLE_WORDS)) for key, text in items if len(word_hashes(text)) >= SHINGLE_WORDS]
+    kept = [(key, shingle_set(text, SHINGLE_WORDS)) for key, text in items if text and text.split()]
     sizes: dict[int, list[int]] = {}
     short = [(value, number) for number, (_, own) in enumerate(kept) if len(own) < LEAST_SKETCHED for value in own]
     lookup = np.array([value for value, _ in short], np.uint64), np.array([number for _, number in short], np.int64)
@@ -134,10 +135,11 @@ def find_items(
     """One row per document and item it contains: doc_id, item_id, containment.
 
     An item counts when the document has at least ``threshold`` of its
-    distinct five-word shingles, with A-Z in lower case.  Texts and items that
-    are null, empty or shorter than a shingle match nothing; null and repeated
-    ids are searched row by row, equal item rows once; other columns are not
-    read.  Documents are read once for each block of items.
+    distinct five-word shingles, with A-Z in lower case.  A text or item of
+    fewer words is one shingle, so a short item matches the documents that
+    consist of it.  Texts and items without words match nothing; null and
+    repeated ids are searched row by row, equal item rows once; other columns
+    are not read.  Documents are read once for each block of items.
     """
 
     def search(index: ItemIndex) -> DataFrame:
