@@ -13,7 +13,7 @@ only after all of it is complete.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,14 +94,37 @@ class BuildResult:
     models: dict[str, DataFrame]
 
 
+def _write_model(
+    store: GoldStore, version: int, model: str, df: DataFrame, years: Collection[int] | None
+) -> DataFrame:
+    """Write one model of ``version`` and read it back; a fact's unchanged years are taken over."""
+    if not model.startswith("fct_"):
+        return store.spark.read.parquet(store.write(version, model, df, WRITE_ORDER.get(model)))
+    table = GroupedTable(store, version, model, df.schema, "fecha")
+    # A version that skipped the model may have missed changes of other years.
+    if not table.in_newest_version():
+        years = None
+    if years is not None:
+        df = df.where(F.year("fecha").isin(list(years)))
+    table.publish(df, WRITE_ORDER.get(model), years)
+    return table.read(version)
+
+
 def medallion_build(
     sources: Mapping[str, DataFrame],
     store: GoldStore,
     checks: Sequence[quality.Check] | None = None,
+    changed_years: Mapping[str, Collection[int]] | None = None,
+    attached: Mapping[str, DataFrame] | None = None,
 ) -> BuildResult:
     """Build every model from ``sources`` (raw_prices, raw_macro,
     exchange_rates, asset_catalog, indicator_catalog) into a new version of
-    ``store``, gating each model on the checks of its upstream models."""
+    ``store``, gating each model on the checks of its upstream models.
+
+    Facts are kept in yearly slices.  ``changed_years`` gives, by fact model,
+    the years that differ from the version before; only those are written if
+    that version has the model.  ``attached`` tables become part of the version.
+    """
     spark = store.spark
     checks = quality.declared_checks() if checks is None else list(checks)
     built: dict[str, DataFrame] = {f"@{k}": v for k, v in sources.items()}
@@ -122,7 +145,7 @@ def medallion_build(
             df.createOrReplaceTempView(model)
             built[model] = df
         else:
-            built[model] = spark.read.parquet(store.write(version, model, df, WRITE_ORDER.get(model)))
+            built[model] = _write_model(store, version, model, df, (changed_years or {}).get(model))
         own = [c for c in checks if c.model == model and all(n in built for n in c.needs)]
         n_failed = 0
         if own:
@@ -135,12 +158,14 @@ def medallion_build(
         rows.append((model, "built", built[model].count(), n_failed))
     checks_df = spark.createDataFrame(check_parts, "model string, check_name string, column_name string, failures bigint, passed boolean")
     store.write(version, "_quality_report", checks_df)
+    for name, table in (attached or {}).items():
+        store.write(version, name, table)
     store.commit(version)
     report = spark.createDataFrame(rows, BUILD_REPORT_SCHEMA)
     return BuildResult(report, store.resolve(version).read("_quality_report"), version, built)
 
 
-def _sources(t: Tables, raw_prices: DataFrame | None = None, raw_macro: DataFrame | None = None) -> dict[str, DataFrame]:
+def sources_of(t: Tables, raw_prices: DataFrame | None = None, raw_macro: DataFrame | None = None) -> dict[str, DataFrame]:
     return {
         "raw_prices": t.raw_prices if raw_prices is None else raw_prices,
         "raw_macro": t.raw_macro if raw_macro is None else raw_macro,
@@ -154,7 +179,7 @@ def build_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the gated build over ``base_dir`` into a fresh Gold store and
     return the per-model build report."""
     store = GoldStore(spark, f"{new_work_dir(spark, 'medallion-build')}/gold")
-    return medallion_build(_sources(Tables(spark, base_dir)), store).report
+    return medallion_build(sources_of(Tables(spark, base_dir)), store).report
 
 
 @dataclass
@@ -194,7 +219,7 @@ def refresh(spark: SparkSession, t: Tables, work_dir: str) -> RefreshResult:
         staging_path=f"{side}/observations",
     )
     store.commit(run)
-    result = medallion_build(_sources(t, prices.table, macro.table), GoldStore(spark, f"{work_dir}/gold"))
+    result = medallion_build(sources_of(t, prices.table, macro.table), GoldStore(spark, f"{work_dir}/gold"))
     overview = marts.market_overview_from_silver(
         staging.stg_prices(prices.table),
         staging.stg_macro(macro.table),

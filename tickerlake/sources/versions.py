@@ -153,6 +153,11 @@ class GoldSnapshot:
     def tables(self) -> list[str]:
         return sorted(self.locations)
 
+    def slices(self, name: str) -> dict[str, str]:
+        """The folder of each year of a table kept in slices; none if the version lacks it."""
+        listed = slice_list(self.store.spark, self.locations[name]) if name in self.locations else None
+        return listed["slices"] if listed else {}
+
     def read(self, name: str, years: Collection[int] | None = None) -> DataFrame:
         if name not in self.locations:
             raise KeyError(f"{name} is not in Gold version {self.version}")
@@ -248,6 +253,11 @@ class GroupedTable:
     def exists(self) -> bool:
         return self._published() is not None
 
+    def in_newest_version(self) -> bool:
+        """Whether the group's newest version wrote this table itself."""
+        snapshot = self._published()
+        return snapshot is not None and snapshot.locations[self.name].startswith(self.store.version_path(snapshot.version))
+
     def latest_version(self) -> int | None:
         snapshot = self._published()
         return None if snapshot is None else snapshot.version
