@@ -7,7 +7,6 @@ the exchange rates; the check jobs run the assertions over them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerlake.operators import dimensions, marts, quality, staging
 from tickerlake.plans import gold
