@@ -53,7 +53,10 @@ def load_requested(
     """
     prices = store.read() if store.exists() else seed if seed is not None else store.read_or_empty()
     dated = price_bars.withColumn("__day", bar_date("bar_ts")).where(F.col("__day").isNotNull())
-    asked = scopes.rows_in_ranges(dated, unserved_ranges(requests, prices), "__day").drop("__day")
+    # The load reads its batch several times; the ranges are looked up once.
+    ranges = new_work_dir(store.spark, "asked-ranges")
+    unserved_ranges(requests, prices).write.parquet(ranges)
+    asked = scopes.rows_in_ranges(dated, store.spark.read.parquet(ranges), "__day").drop("__day")
     return bronze.load_prices(asked, store, seed=seed, load_time=load_time)
 
 
