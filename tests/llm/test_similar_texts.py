@@ -126,8 +126,17 @@ def expected_kept(docs, length):
 @pytest.mark.parametrize("length", [3, 13, 18])
 def test_repeats_equal_plain_search(spark, texts, length):
     table = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
-    found = repeats.remove_repeats(table, length).collect()
-    assert {row.doc_id: tuple(row[1:]) for row in found} == expected_kept(texts, length)
+    for batch_windows in (1, 300, 10**6):
+        found = repeats.remove_repeats(table, length, batch_windows).collect()
+        assert {row.doc_id: tuple(row[1:]) for row in found} == expected_kept(texts, length)
+
+
+def test_a_passage_in_every_document_meets_once_per_batch():
+    passage = np.arange(5, dtype=np.uint64)
+    batches = repeats.seen_windows(((key, passage) for key in range(1_000, 0, -1)), 2_500)
+    open_rows = [batch.to_pandas().query(f"state != {repeats.LATER}") for batch in batches]
+    assert [sorted(rows.window) for rows in open_rows] == [[0, 1, 2, 3, 4]] * 2
+    assert [set(rows.doc_id) for rows in open_rows] == [{501}, {1}]
 
 
 def test_repeats_of_odd_rows(odd_docs):
