@@ -35,6 +35,13 @@ def test_token_counts_of_odd_rows(odd_docs):
     assert token_counts.token_counts(odd_docs.limit(0), MODEL).count() == 0
 
 
+def test_frequent_words_come_without_a_shuffle(spark, capsys):
+    docs = spark.createDataFrame([("river stone river",), ("stone river",), ("",), (None,)], "text string")
+    assert token_counts.frequent_pre_tokens(docs, 1, 4) == ["river"]
+    token_counts.token_counts(docs.selectExpr("1L as doc_id", "text"), MODEL).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def expected_ids(text):
     library = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     return library.encode(text or "", add_special_tokens=False).ids + [1]

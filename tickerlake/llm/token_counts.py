@@ -66,29 +66,32 @@ class TokenLengths(dict):
         return sum(sum(map(self.__getitem__, words)) for words in pre_tokens(text))
 
 
-def frequent_pre_tokens(texts: DataFrame, size: int, task_size: int, longest: int = 64) -> list[str]:
-    """The ``size`` most frequent pre-tokens, from every text.
+def frequent_pre_tokens(texts: DataFrame, size: int, sample_texts: int, text_words: int = 1_000) -> list[str]:
+    """The ``size`` most frequent pre-tokens of about ``sample_texts`` texts, chosen by a hash.
 
-    Each task counts its own texts, halving its table of rare entries when it
-    exceeds eight times ``task_size``, and passes on ``task_size`` rows at
-    most, so only bounded summaries are shuffled.  The table only saves work:
-    counts are the same with any choice.
+    Each sampled text passes at most its ``text_words`` most frequent ones to
+    the driver, which adds them up; nothing is shuffled.  The table only saves
+    work: counts are the same with any choice.
     """
     schema = pa.schema([("word", pa.string()), ("seen", pa.int64())])
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for (text,) in rows(batches):
-            for words in pre_tokens(text or ""):
-                seen.update(words)
-            if len(seen) > 8 * task_size:
-                seen = Counter(dict(seen.most_common(4 * task_size)))
-        found = ((word, n) for word, n in seen.most_common(task_size) if len(word) <= longest)
-        yield from emit(schema, found)
+        def found() -> Iterator[tuple[str, int]]:
+            for (text,) in rows(batches):
+                seen: Counter[str] = Counter()
+                for words in pre_tokens(text):
+                    seen.update(word for word in words if len(word) <= 64)
+                yield from seen.most_common(text_words)
 
-    counted = texts.mapInArrow(count_words, "word string, seen long")
-    top = counted.groupBy("word").agg(F.sum("seen").alias("seen")).orderBy(F.desc("seen"), "word").limit(size)
-    return [row.word for row in top.collect()]
+        yield from emit(schema, found())
+
+    named = texts.toDF("text").where("text != ''")
+    share = sample_texts / max(texts.count(), 1)
+    # Copies of a text are drawn apart, so that one with many copies cannot fill the sample.
+    drawn = named.where(F.rand(seed=11) < share)
+    found = drawn.mapInArrow(count_words, "word string, seen long").toArrow()
+    total = found.group_by("word").aggregate([("seen", "sum")]).sort_by([("seen_sum", "descending"), ("word", "ascending")])
+    return total["word"].slice(0, size).to_pylist()
 
 
 def token_counts(
@@ -98,7 +101,7 @@ def token_counts(
     id_col: str = "doc_id",
     text_col: str = "text",
     frequent_size: int = 16_384,
-    task_size: int = 16_384,
+    sample_texts: int = 2_000,
 ) -> DataFrame:
     """Per row of ``docs``: doc_id, n_bytes (UTF-8), n_tokens and over_limit.
 
@@ -109,7 +112,7 @@ def token_counts(
     spark = docs.sparkSession
     with open(model_path, "rb") as file:
         model = file.read()
-    words = frequent_pre_tokens(docs.select(F.col(text_col)), frequent_size, task_size)
+    words = frequent_pre_tokens(docs.select(F.col(text_col)), frequent_size, sample_texts)
     lengths = TokenLengths(model, {})
     shared = spark.sparkContext.broadcast((model, {word: lengths[word] for word in words}))
 
