@@ -17,6 +17,7 @@ CASES = [
     (landing.macro_parse_errors, landing.MACRO_PARSE_ERRORS_SQL),
     (landing.quarantine_report, landing.QUARANTINE_REPORT_SQL),
     (landing.refetch_plan, landing.REFETCH_PLAN_SQL),
+    (landing.price_settling, landing.PRICE_SETTLING_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

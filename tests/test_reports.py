@@ -3,8 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from tickerlake.operators import coverage, periods, risk
+from compare import assert_matches_sql
+from tickerlake.operators import coverage, periods, risk, settling
+from tickerlake.plans import gold
 from tickerlake.sources.tables import SCHEMAS
 
 DAY = dt.date(2025, 1, 1)
@@ -49,3 +52,35 @@ def test_refetch_ranges_end_at_covered_dates(spark):
     found = sorted(tuple(row) for row in coverage.refetch_plan(bars, loaded).collect())
     day = lambda n: dt.date(2025, 1, n)
     assert found == [("T", day(3), day(6), 2, 3), ("T", day(9), day(9), 1, 1), ("T", day(12), day(12), 1, 1)]
+
+
+def test_prices_settle_when_a_value_returns_for_good(spark):
+    bar = lambda day, fetched, close: (
+        fetched, "T", f"2025-01-{day:02} 00:00:00+00:00", 1.0, 1.0, 1.0, close, 1.5, dt.datetime(2025, 1, fetched, 12)
+    )
+    bars = spark.createDataFrame(
+        [bar(1, 2, 7.0), bar(2, 2, 5.0), bar(2, 3, 6.0), bar(2, 4, 5.0), bar(2, 5, 5.0), bar(3, 3, 8.0), bar(3, 4, None), bar(3, 5, 8.0), bar(4, 5, 9.0)],
+        SCHEMAS["price_bars"],
+    )
+    expected = [(0, 1, 0, 1 / 3), (1, 1, 0, 2 / 3), (2, 0, 1, 1.0)]
+    for table in (bars, bars.union(bars)):
+        assert sorted(tuple(row) for row in settling.price_settling(table).collect()) == expected
+    assert settling.price_settling(bars.limit(0)).count() == 0
+
+
+def test_an_asset_alone_in_its_class_sets_the_level(spark):
+    catalog = spark.createDataFrame(
+        [("A", "etf", "a"), ("A", "crypto", "b"), ("A", None, "c"), ("B", None, None)], SCHEMAS["asset_catalog"]
+    )
+    table = prices(spark, {"A": [10.0, None, 12.0, 9.0], "B": [1.0, 2.0], "C": [50.0, 50.0, 0.0, 25.0]})
+    found = {(r.asset_type, r.fecha.day): r for r in risk.asset_class_index(table, catalog).collect()}
+    assert set(found) == {("crypto", 3), ("crypto", 4), ("unknown", 2), ("unknown", 4)}
+    assert [found["crypto", day].level for day in (3, 4)] == pytest.approx([120, 90])
+    assert (found["unknown", 2].assets, found["unknown", 2].class_return) == (2, pytest.approx(0.5))
+    assert found["unknown", 4].level == pytest.approx(75)
+
+
+def test_class_index_matches_sql(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        found = gold.asset_class_index(spark, folder).withColumn("level", F.round("level", 5))
+        assert_matches_sql(found, folder, f"SELECT * REPLACE (round(level, 5) AS level) FROM ({gold.ASSET_CLASS_INDEX_SQL})")

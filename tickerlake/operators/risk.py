@@ -1,4 +1,4 @@
-"""Risk figures of assets over their whole price history."""
+"""Risk figures of assets, and indexes of asset classes, over whole price histories."""
 
 from __future__ import annotations
 
@@ -32,3 +32,25 @@ def asset_risk_report(prices: DataFrame, index: str) -> DataFrame:
         F.min("fall").alias("max_drawdown"),
         F.when(variance > 0, F.covar_samp("change", "market") / variance).alias("beta"),
     )
+
+
+def asset_class_index(prices: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per asset_type and date with returns: assets, class_return and level.
+
+    ``class_return`` is the plain mean of the class's daily returns, each from
+    the ticker's previous close whatever the gap, and ``level`` compounds it
+    from 100.  Closes of 0 or less take no part.  A ticker listed several times
+    has the least of its types; one without a type is ``unknown``.
+    """
+    types = catalog.groupBy("ticker").agg(F.min("asset_type").alias("asset_type"))
+    before = F.lag("close").over(Window.partitionBy("ticker").orderBy("fecha"))
+    daily = prices.where("close > 0").select("ticker", "fecha", (F.col("close") / before - 1).alias("change"))
+    classes = (
+        daily.where("change is not null")
+        .join(types, "ticker", "left")
+        .groupBy(F.coalesce("asset_type", F.lit("unknown")).alias("asset_type"), "fecha")
+        .agg(F.count(F.lit(1)).alias("assets"), F.avg("change").alias("class_return"))
+    )
+    # Returns exceed -1, so their product is the exponential of a sum of logarithms.
+    growth = F.sum(F.log1p("class_return")).over(Window.partitionBy("asset_type").orderBy("fecha"))
+    return classes.withColumn("level", 100 * F.exp(growth))

@@ -276,6 +276,24 @@ def asset_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk.asset_risk_report(Tables(spark, base_dir).raw_prices, MARKET_INDEX)
 
 
+ASSET_CLASS_INDEX_SQL = """
+WITH types AS (SELECT ticker, min(asset_type) AS asset_type FROM asset_catalog GROUP BY ticker),
+daily AS (
+  SELECT ticker, fecha, close / lag(close) OVER (PARTITION BY ticker ORDER BY fecha) - 1 AS change
+  FROM raw_prices WHERE close > 0),
+classes AS (
+  SELECT coalesce(t.asset_type, 'unknown') AS asset_type, fecha, count(*) AS assets, avg(change) AS class_return
+  FROM daily LEFT JOIN types t USING (ticker) WHERE change IS NOT NULL GROUP BY ALL)
+SELECT *, 100 * product(1 + class_return) OVER (PARTITION BY asset_type ORDER BY fecha) AS level FROM classes
+"""
+
+
+def asset_class_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A daily index of every asset class, to measure assets against their own kind."""
+    tables = Tables(spark, base_dir)
+    return risk.asset_class_index(tables.raw_prices, tables.asset_catalog)
+
+
 PANEL_HOUSES = {"oficial": "official_rate", "binance": "parallel_rate"}
 PANEL_SERIES = {
     "XPOLRATE": "policy_rate", "XJOBLESS": "unemployment", "XPRICEIX": "price_index", "XBOND10": "bond_yield"

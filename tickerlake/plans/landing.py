@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.operators import bars, coverage, macro
+from tickerlake.operators import bars, coverage, macro, settling
 from tickerlake.sources.tables import Tables
 
 # Default request of the trailing-history scan: the tracked tickers (one of
@@ -210,3 +210,29 @@ def refetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price history to fetch again because no delivery of it was usable."""
     tables = Tables(spark, base_dir)
     return coverage.refetch_plan(tables.price_bars, tables.raw_prices)
+
+
+PRICE_SETTLING_SQL = f"""
+WITH deliveries AS (
+  SELECT DISTINCT ticker, fecha, fetched_at, fetch_id, row(open, high, low, close, volume) AS figures
+  FROM ({NORMALIZE_BARS_SQL}) JOIN (
+    SELECT ticker, CAST(min(fetched_at) AS DATE) AS since FROM price_bars GROUP BY ticker) USING (ticker)
+  WHERE fecha >= since),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, fecha ORDER BY fetched_at, fetch_id) AS n,
+         first_value(figures) OVER (PARTITION BY ticker, fecha ORDER BY fetched_at DESC, fetch_id DESC) AS lasting
+  FROM deliveries),
+settled AS (
+  SELECT *, 1 + coalesce(max(CASE WHEN figures <> lasting THEN n END) OVER (PARTITION BY ticker, fecha), 0) AS settling
+  FROM numbered),
+lags AS (
+  SELECT CAST(CAST(fetched_at AS DATE) - fecha AS INT) AS lag_days,
+         count(*) FILTER (WHERE n = 1) AS unrevised, count(*) FILTER (WHERE n > 1) AS revised
+  FROM settled WHERE n = settling GROUP BY lag_days)
+SELECT *, sum(unrevised + revised) OVER (ORDER BY lag_days) / sum(unrevised + revised) OVER () AS settled_share FROM lags
+"""
+
+
+def price_settling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long prices keep arriving and changing, to choose the days each load fetches again."""
+    return settling.price_settling(Tables(spark, base_dir).price_bars)
