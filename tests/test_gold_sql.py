@@ -26,6 +26,7 @@ CASES = [
     (gold.market_panel, gold.MARKET_PANEL_SQL),
     (gold.period_bars, gold.PERIOD_BARS_SQL),
     (gold.asset_risk_report, gold.ASSET_RISK_REPORT_SQL),
+    (gold.indicator_links, gold.INDICATOR_LINKS_SQL),
 ]
 
 

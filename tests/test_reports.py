@@ -84,3 +84,26 @@ def test_class_index_matches_sql(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         found = gold.asset_class_index(spark, folder).withColumn("level", F.round("level", 5))
         assert_matches_sql(found, folder, f"SELECT * REPLACE (round(level, 5) AS level) FROM ({gold.ASSET_CLASS_INDEX_SQL})")
+
+
+def test_indicator_links_need_adjacent_months_and_change(spark):
+    month = lambda n: dt.date(2023 + n // 12, n % 12 + 1, 10)
+    closes = [100.0 * 1.1 ** (n * n % 7) for n in range(16)]
+    loaded = [("A", month(n), c, c, c, c, 1, AT) for n, c in enumerate(closes)]
+    # The class has no return, and so no level, in its first month.
+    gains = {n: closes[n] / closes[n - 1] - 1 for n in range(2, 16)}
+    follows, total = [], 0.0
+    for n in range(1, 16):
+        total += gains.get(n, 0.0)
+        follows.append(("FOLLOWS", month(n), total, AT))
+    opposed = [("OPPOSED", day, 5 - 2 * value, at) for _, day, value, at in follows]
+    gap = [("GAP", day, None if day == month(8) else value, at) for _, day, value, at in follows]
+    gap.append(("ONCE", month(4), 1.0, AT))
+    steady = [("STEADY", month(n), 3.0, AT) for n in range(1, 16)]
+    macro = spark.createDataFrame(follows + opposed + gap + steady, SCHEMAS["raw_macro"])
+    catalog = spark.createDataFrame([], SCHEMAS["asset_catalog"])
+    table = spark.createDataFrame(loaded, SCHEMAS["raw_prices"])
+    found = {r.series_id: (r.months, r.correlation) for r in risk.indicator_links(table, macro, catalog, 13).collect()}
+    assert found == {
+        "FOLLOWS": (14, pytest.approx(1)), "OPPOSED": (14, pytest.approx(-1)), "GAP": (12, None), "STEADY": (14, None)
+    }

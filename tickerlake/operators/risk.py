@@ -54,3 +54,39 @@ def asset_class_index(prices: DataFrame, catalog: DataFrame) -> DataFrame:
     # Returns exceed -1, so their product is the exponential of a sum of logarithms.
     growth = F.sum(F.log1p("class_return")).over(Window.partitionBy("asset_type").orderBy("fecha"))
     return classes.withColumn("level", 100 * F.exp(growth))
+
+
+def _monthly_moves(table: DataFrame, key: str, value: str) -> DataFrame:
+    """Last ``value`` of each ``key`` and month, and the one of the month before where there is one."""
+    month = F.year("fecha") * 12 + F.month("fecha")
+    last = table.where(F.col(value).isNotNull()).groupBy(key, month.alias("month")).agg(F.max_by(value, "fecha").alias("last"))
+    by_month = Window.partitionBy(key).orderBy("month")
+    follows = F.lag("month").over(by_month) == F.col("month") - 1
+    return last.withColumn("before", F.when(follows, F.lag("last").over(by_month))).where("before is not null")
+
+
+def indicator_links(prices: DataFrame, macro: DataFrame, catalog: DataFrame, least_months: int = 12) -> DataFrame:
+    """Correlation of every asset class's monthly return with every indicator's monthly change.
+
+    Returns asset_type, series_id, the months in which both moved from the
+    month before, and their correlation: null below ``least_months`` or when
+    one side always moved alike.  A month without a value is not filled.
+    Histories are reduced to months before they meet.
+    """
+    classes = _monthly_moves(asset_class_index(prices, catalog), "asset_type", "level")
+    series = _monthly_moves(macro, "series_id", "valor")
+    gains = classes.select("asset_type", "month", (F.col("last") / F.col("before") - 1).alias("gain"))
+    changes = series.select("series_id", "month", (F.col("last") - F.col("before")).alias("change"))
+    varied = (F.min("gain") < F.max("gain")) & (F.min("change") < F.max("change"))
+    # corr() divides by zero when a side does not vary.
+    correlation = F.try_divide(F.covar_pop("gain", "change"), F.stddev_pop("gain") * F.stddev_pop("change"))
+    # Rounding can take a perfect correlation just past 1.
+    correlation = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
+    return (
+        gains.join(changes, "month")
+        .groupBy("asset_type", "series_id")
+        .agg(
+            F.count(F.lit(1)).alias("months"),
+            F.when((F.count(F.lit(1)) >= least_months) & varied, correlation).alias("correlation"),
+        )
+    )

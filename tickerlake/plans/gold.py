@@ -294,6 +294,32 @@ def asset_class_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk.asset_class_index(tables.raw_prices, tables.asset_catalog)
 
 
+INDICATOR_LINKS_SQL = f"""
+WITH levels AS (
+  SELECT asset_type, date_trunc('month', fecha) AS month, arg_max(level, fecha) AS last
+  FROM ({ASSET_CLASS_INDEX_SQL}) GROUP BY ALL),
+readings AS (
+  SELECT series_id, date_trunc('month', fecha) AS month, arg_max(valor, fecha) AS last
+  FROM raw_macro WHERE valor IS NOT NULL GROUP BY ALL),
+gains AS (
+  SELECT a.asset_type, a.month, a.last / b.last - 1 AS gain
+  FROM levels a JOIN levels b ON b.asset_type = a.asset_type AND b.month = a.month - INTERVAL 1 MONTH),
+changes AS (
+  SELECT a.series_id, a.month, a.last - b.last AS change
+  FROM readings a JOIN readings b ON b.series_id = a.series_id AND b.month = a.month - INTERVAL 1 MONTH)
+SELECT asset_type, series_id, count(*) AS months,
+       CASE WHEN count(*) >= 12 AND min(gain) < max(gain) AND min(change) < max(change)
+            THEN greatest(-1, least(1, corr(gain, change))) END AS correlation
+FROM gains JOIN changes USING (month) GROUP BY asset_type, series_id
+"""
+
+
+def indicator_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which macro indicators each asset class moves with, month by month."""
+    tables = Tables(spark, base_dir)
+    return risk.indicator_links(tables.raw_prices, tables.raw_macro, tables.asset_catalog)
+
+
 PANEL_HOUSES = {"oficial": "official_rate", "binance": "parallel_rate"}
 PANEL_SERIES = {
     "XPOLRATE": "policy_rate", "XJOBLESS": "unemployment", "XPRICEIX": "price_index", "XBOND10": "bond_yield"
