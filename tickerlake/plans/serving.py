@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators import dimensions, marts, serving, staging
+from tickerlake.operators import dimensions, documents, marts, serving, staging
 from tickerlake.plans import gold
 from tickerlake.session import new_work_dir
 from tickerlake.sources.tables import Tables
+from tickerlake.sources.versions import VersionedTable
 
 # Defaults of the single-key history queries and of the dashboard chart.
 SERIES_TICKER = "^ZX500"
@@ -216,3 +217,23 @@ def export_json(overview: DataFrame, path: str) -> DataFrame:
 def json_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """The market overview exported as JSON documents."""
     return export_json(gold.market_overview(spark, base_dir), f"{new_work_dir(spark, 'json-export')}/overview")
+
+
+def publish_documents(spark: SparkSession, base_dir: str, table: VersionedTable) -> int:
+    """Write the answers of all data routes as one new version of ``table``.
+
+    Files hold ranges of paths in order, so that a filter on ``path`` reads
+    little more than its document.  Readers see all documents of a run or none.
+    """
+    answers = (
+        documents.latest_answers(overview_document(spark, base_dir))
+        .union(documents.history_answers(gold.fct_daily_prices(spark, base_dir).drop("price_key"), "prices", "ticker"))
+        .union(documents.history_answers(gold.fct_macro_indicators(spark, base_dir).drop("indicator_key"), "macro", "series_id"))
+    )
+    return table.publish(answers.repartitionByRange("path"), sort_by=["path"])
+
+
+def api_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every answer of the data routes as published, for serving while the database sleeps."""
+    table = VersionedTable(spark, new_work_dir(spark, "api-documents"))
+    return table.read(publish_documents(spark, base_dir, table))
