@@ -121,3 +121,10 @@ def test_requests_are_joined_with_blocks_of_history(spark, small_dir):
     for job in (serving.price_series_batch, serving.macro_series_batch):
         joins = re.findall(r"SortMergeJoin \[([^\]]*)\]", plan_of(job(spark, small_dir)))
         assert any("block" in keys for keys in joins) and not any("fecha" in keys for keys in joins)
+
+
+def test_answers_of_requests_are_never_shuffled(spark, small_dir):
+    """Only requests and histories are: the join that multiplies them has no exchange or sort above it."""
+    for job in (serving.price_series_batch, serving.macro_series_batch):
+        above = plan_of(job(spark, small_dir)).split("SortMergeJoin")[0]
+        assert "Generate" in above and "Exchange" not in above and "Sort " not in above

@@ -260,57 +260,46 @@ def request_status_report(requests: DataFrame, stg_prices: DataFrame, stg_macro:
     )
 
 
-def spread_requests(requests: DataFrame) -> DataFrame:
-    """Requests spread over every task slot before their (large) answers are
-    generated; each request stays whole."""
-    return requests.repartition(requests.sparkSession.sparkContext.defaultParallelism, "request_id")
-
-
-def history_blocks(facts: DataFrame, key: str, period: str) -> DataFrame:
-    """One row per key and period (``month`` or ``year``) with the rows of that period, oldest first."""
-    row = F.struct("fecha", *(column for column in facts.columns if column not in (key, "fecha")))
-    return facts.groupBy(key, F.trunc("fecha", period).alias("block")).agg(F.array_sort(F.collect_list(row)).alias("rows"))
-
-
-def serve_blocks(asked: DataFrame, blocks: DataFrame, key: str, rows: Column) -> DataFrame:
-    """The rows of every asked block (request_id, key, block, ...), each request's together, oldest first.
-
-    Blocks, not rows, are joined and dealt to the requests: one shuffled row
-    stands for a whole month or year.  ``rows`` is what an answer takes of one.
+def serve_histories(requests: DataFrame, facts: DataFrame, key: str, block_requests: int = 1_000) -> DataFrame:
+    """Every request (request_id, ``key``, ...) with each fact of its key, a request's together, oldest first.
+
+    A key's requests are dealt to blocks of about ``block_requests``, and each
+    block gets one row with the key's whole history, which has at most one
+    entry a day.  So the answers, far larger than both tables, are made where
+    they are used and never shuffled or sorted, and the requests of a popular
+    key are spread over many tasks.
     """
-    found = asked.join(blocks.hint(SHUFFLE_JOIN), [key, "block"]).select("request_id", key, "block", rows.alias("rows"))
-    return found.repartition("request_id").sortWithinPartitions("request_id", "block").select("request_id", key, F.inline("rows"))
+    spark = requests.sparkSession
+    asked = requests.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / block_requests).alias("blocks"))
+    fact = F.struct("fecha", *(column for column in facts.columns if column not in (key, "fecha")))
+    histories = facts.groupBy(key).agg(F.array_sort(F.collect_list(fact)).alias("facts"))
+    copies = histories.join(asked, key).select(key, "facts", F.explode(F.sequence(F.lit(1), "blocks")).alias("block"))
+    block = F.pmod(F.xxhash64("request_id"), "blocks") + 1
+    # A fixed number of partitions: these small rows become large answers.
+    dealt = requests.join(asked, key).withColumn("block", block).drop("blocks").repartition(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), key, "block"
+    )
+    return dealt.join(copies.hint(SHUFFLE_JOIN), [key, "block"]).select(*requests.columns, F.inline("facts"))
 
 
 def price_series_batch(requests: DataFrame, fct_prices: DataFrame) -> DataFrame:
     """Every ``prices`` request answered at once: one row per (request,
-    fact row) in range; each request's rows together, oldest first.
-
-    Each request becomes the months of its clamped range, joined to the facts
-    in monthly blocks; the first and last block are cut to the range.  A month
-    of the ticker that most requests ask for is one row on the facts' side, so
-    adaptive execution can split its requests over many tasks.
-    """
-    spans = price_spans(fct_prices)
-    req = requests.where(F.col("route") == PRICE_ROUTE).select("request_id", "path_key", "desde", "hasta")
-    with_spans = req.join(spans, req["path_key"] == spans["ticker"], "inner")
-    bounded = spread_requests(_clamped_bounds(with_spans).where(F.col("lo") <= F.col("hi")))
-    months = F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("interval 1 month"))
-    asked = bounded.select("request_id", "ticker", "lo", "hi", F.explode(months).alias("block"))
-    facts = fct_prices.select("ticker", "fecha", "open", "high", "low", "close", "volume")
-    in_range = F.filter("rows", lambda row: row["fecha"].between(F.col("lo"), F.col("hi")))
-    return serve_blocks(asked, history_blocks(facts, "ticker", "month"), "ticker", in_range)
+    fact row) in range; each request's rows together, oldest first."""
+    asked = requests.where(F.col("route") == PRICE_ROUTE).select(
+        "request_id", F.col("path_key").alias("ticker"), "desde", "hasta"
+    )
+    measures = ["open", "high", "low", "close", "volume"]
+    served = serve_histories(asked, fct_prices.select("ticker", "fecha", *measures), "ticker")
+    since = F.col("desde").isNull() | (F.col("fecha") >= F.col("desde"))
+    until = F.col("hasta").isNull() | (F.col("fecha") <= F.col("hasta"))
+    return served.where(since & until).select("request_id", "ticker", "fecha", *measures)
 
 
 def macro_series_batch(requests: DataFrame, fct_macro: DataFrame) -> DataFrame:
     """Every ``macro`` request answered at once with its series' full
-    history; each request's rows together, oldest first.  Requests meet the
-    yearly blocks of their series."""
-    req = requests.where(F.col("route") == MACRO_ROUTE).select("request_id", F.col("path_key").alias("series_id"))
-    blocks = history_blocks(fct_macro.select("series_id", "fecha", "valor"), "series_id", "year")
-    years = blocks.groupBy("series_id").agg(F.collect_list("block").alias("years"))
-    asked = req.join(years, "series_id").select("request_id", "series_id", F.explode("years").alias("block"))
-    return serve_blocks(asked, blocks, "series_id", F.col("rows"))
+    history; each request's rows together, oldest first."""
+    asked = requests.where(F.col("route") == MACRO_ROUTE).select("request_id", F.col("path_key").alias("series_id"))
+    return serve_histories(asked, fct_macro.select("series_id", "fecha", "valor"), "series_id")
 
 
 def json_documents(overview: DataFrame) -> DataFrame:
@@ -337,7 +326,6 @@ __all__ = [
     "price_series",
     "price_series_batch",
     "price_spans",
-    "spread_requests",
     "request_status_report",
     "series_lookup",
     "ticker_lookup",
