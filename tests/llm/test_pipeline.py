@@ -2,11 +2,12 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tickerlake.llm import decontamination, secrets, similarity
+from tickerlake.llm import decontamination, packing, secrets, similarity
 from tickerlake.session import new_work_dir
 
 
@@ -45,3 +46,15 @@ def test_nothing_is_left_for_a_stage_to_find(spark, stages):
 def test_every_kept_document_is_packed(stages):
     *_, redacted, packed = stages[1]
     assert ids(packed) == ids(redacted)
+
+
+def test_packed_ids_are_the_texts(stages):
+    *_, redacted, packed = stages[1]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoding = packing.load_encoding(file.read())
+    found = {}
+    for piece in packed.orderBy("doc_id", "start").collect():
+        found[piece.doc_id] = found.get(piece.doc_id, b"") + piece.ids
+    for doc in redacted.collect():
+        *own, end = np.frombuffer(found[doc.doc_id], dtype="<u4").tolist()
+        assert end == 1 and encoding.decode(own) == (doc.text or "")

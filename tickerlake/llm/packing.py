@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import os
-import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -26,10 +25,10 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 END_OF_TEXT = "<|endoftext|>"
 ID_BYTES = 4
 
-PIECE_SCHEMA = pa.schema(
-    [(name, pa.int64()) for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")]
-)
-PIECE_DDL = ", ".join(f"{name} long" for name in PIECE_SCHEMA.names)
+PIECE_NUMBERS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
+PIECE_SCHEMA = pa.schema([*((name, pa.int64()) for name in PIECE_NUMBERS), ("ids", pa.binary())])
+PIECE_DDL = ", ".join(f"{name} long" for name in PIECE_NUMBERS) + ", ids binary"
+PIECES_PER_BATCH = 1024
 
 
 def load_encoding(ranks_file: bytes) -> tiktoken.Encoding:
@@ -116,9 +115,9 @@ def pack_documents(
     """One row per piece of a document in a sequence of at most ``sequence_length`` tokens.
 
     Columns: doc_id, start (ids of the document before the piece), length,
-    ids_crc32 (of the piece's ids as little-endian 32-bit integers),
-    doc_tokens (with the closing ``end_id``), sequence_id and offset (of the
-    piece in its sequence).  All sequences are full but for a few per
+    ids_crc32 (of ``ids``), doc_tokens (with the closing ``end_id``),
+    sequence_id, offset (of the piece in its sequence) and ids, the piece's
+    token ids as little-endian 32-bit integers.  All sequences are full but for a few per
     partition, whose lengths are powers of two, so none needs padding when
     batched by length.
 
@@ -153,16 +152,19 @@ def pack_documents(
                 offset = 0
                 for (key, total), start, ids in window:
                     size = len(ids) // ID_BYTES
-                    yield key, start, size, zlib.crc32(ids), total, sequence, offset
+                    yield key, start, size, total, sequence, offset, ids
                     offset += size
                 sequence += 1
 
-        yield from emit(PIECE_SCHEMA, pieces())
+        yield from emit(PIECE_SCHEMA, pieces(), PIECES_PER_BATCH)
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(pack, PIECE_DDL)
+    packed = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(pack, PIECE_DDL)
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document packed into sequences of 2,048 tokens."""
+    """Where every document lies in sequences of 2,048 tokens, with a checksum of each piece's ids."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).drop("ids")
