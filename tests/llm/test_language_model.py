@@ -89,6 +89,20 @@ def test_word_order_is_learned(spark):
         assert found[key].score > found[key + 1_000].score
 
 
+def test_every_training_text_is_learned_from(spark, texts, monkeypatch):
+    learned_tokens = []
+
+    def noted(learned):
+        learned_tokens.append(learned.where("part = 0").agg(F.sum("tokens")).first()[0] or 0)
+        return average_weights(learned)
+
+    average_weights = language_model.average_weights
+    monkeypatch.setattr(language_model, "average_weights", noted)
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    language_model.score_texts(docs, F.lit(True))
+    assert sum(learned_tokens) == sum(len(tokens(text)) for _, text in texts)
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs):
     found = language_model.score_texts(odd_docs, F.lit(True))
     assert sorted(row.n_tokens for row in found.collect()) == [1, 1, 1, 1, 7, 15, 15, 15, 17, 60_001]
