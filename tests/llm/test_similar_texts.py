@@ -48,6 +48,20 @@ def test_groups_equal_all_pairs(spark, texts, block_rows):
     assert {row.doc_id: row.n_shingles for row in found} == {key: len(shingles(text)) for key, text in docs}
 
 
+def test_common_hashes_bring_texts_together_only_if_little_else_does(spark, texts):
+    line = " ".join(f"line{i}" for i in range(12))
+    common = similarity.shingle_set(line, 5)
+    keys = lambda text: set(np.array(similarity.sketch(0, text, 80, common)[3], np.int64).view(np.uint64).tolist())
+    own = " ".join(f"own{i}" for i in range(200))
+    # A common part of 8 in 208 shingles takes one hash more than sixteen.
+    assert len(keys(f"{own} {line}")) == 17 and not keys(f"{own} {line}") & set(common.tolist())
+    assert keys(line) & set(common.tolist())
+    docs = [(key, f"{text} {line}") for key, text in texts]
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    found = similarity.similar_documents(table, common_sets=3).collect()
+    assert {row.doc_id: row.component_id for row in found} == expected_components(docs)
+
+
 def test_near_copies_with_a_rarer_passage_are_linked(spark):
     """Half of the smallest hashes of a near copy come from a passage that fewer documents have."""
     source = random.Random(6)

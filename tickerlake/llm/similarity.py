@@ -2,17 +2,20 @@
 
 Two documents link when the Jaccard similarity of their sets of five-word
 shingles reaches a threshold.  Equal sets are joined first, so copies cost one
-row.  Distinct sets meet in groups by their smallest shingle hashes, one group
-for each hash that several sets have, however common it is: a pair at the
-threshold of 0.8 shares none of sixteen with a probability below 10^-11, and
-small sets use as many as a shared one takes.  Hashes that the same sets have
-lead to one group.  In a group each set looks for those that share enough
+row.  Distinct sets meet in groups by their first shingle hashes, one group
+for each hash that several sets have, however common it is.  Common hashes come
+last in that order, so that a line in many texts brings only those together
+that hold little else.  A similar pair shares none of its first hashes with a
+probability below 10^-11, and small sets use as many as a shared one takes.
+Hashes that the same sets have lead to one group.  In a group each set looks
+for those that share enough
 shingles: the shortest inverted lists are merged, and the candidates found
 there are looked up in the long ones.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,6 +30,8 @@ from tickerlake.session import new_work_dir
 
 SHINGLE_WORDS = 5
 SKETCH = 16
+MISSED = 1e-11
+NO_HASHES = np.array([], np.uint64)
 SKETCH_SCHEMA = pa.schema(
     [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("keys", pa.list_(pa.int64()))]
 )
@@ -41,16 +46,27 @@ def least_overlap(size: int | np.ndarray, percent: int) -> int | np.ndarray:
     return -(-size * percent // 100)
 
 
-def sketch(key: int | None, text: str | None, percent: int) -> tuple:
-    """A document's set size, set identity and smallest shingle hashes.
+def sketch(key: int | None, text: str | None, percent: int, common: np.ndarray = NO_HASHES) -> tuple:
+    """A document's set size, set identity and first shingle hashes, those in ``common`` last.
 
-    A set needs no more hashes than leave fewer than the least overlap.
+    A set needs no more hashes than leave fewer than the least overlap.  The
+    larger its common part, the less a similar set has to share of the rest,
+    and the more hashes it takes to find that set.
     """
     shingles = shingle_set(text, SHINGLE_WORDS)
-    needed = len(shingles) - least_overlap(len(shingles), percent) + 1
-    keys = shingles[: min(SKETCH, needed)].view(np.int64).tolist()
+    size = len(shingles)
+    needed = size - least_overlap(size, percent) + 1
+    ordered, n_common = shingles, 0
+    if size and len(common):
+        is_common = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
+        n_common = int(is_common.sum())
+        ordered = np.concatenate([shingles[~is_common], shingles[is_common]])
+    differing = (100 - percent) * size / (100 * max(size - n_common, 1))
+    if 0 < differing < 1:
+        needed = min(needed, max(SKETCH, math.ceil(math.log(MISSED) / math.log(differing))))
+    keys = ordered[:needed].view(np.int64).tolist()
     set_id = np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64)
-    return key, len(shingles), int(set_id), keys
+    return key, size, int(set_id), keys
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -107,7 +123,9 @@ def group_links(ids: list[int], parts: list[int], sets: list[np.ndarray], percen
                 yield ids[i], ids[order[y]]
 
 
-def similar_documents(docs: DataFrame, percent: int = 80, block_rows: int = 4_000) -> DataFrame:
+def similar_documents(
+    docs: DataFrame, percent: int = 80, block_rows: int = 4_000, common_sets: int = 250
+) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
     ``component_id`` is the smallest doc_id reachable over links, itself
@@ -116,20 +134,32 @@ def similar_documents(docs: DataFrame, percent: int = 80, block_rows: int = 4_00
     link with nothing and have no component; repeated ids share one.  Other
     columns are not read.
 
+    Hashes among the first of more than ``common_sets`` sets are common.
     Groups of more than ``block_rows`` sets are cut into blocks, and every two
     blocks are compared in a task of their own.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
-    def sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from emit(SKETCH_SCHEMA, (sketch(key, text, percent) for key, text in rows(batches)))
+    def sketched_with(common: np.ndarray) -> DataFrame:
+        def sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from emit(SKETCH_SCHEMA, (sketch(key, text, percent, common) for key, text in rows(batches)))
 
-    path = new_work_dir(spark, "sketches")
-    texts.mapInArrow(sketches, "doc_id long, n_shingles long, set_id long, keys array<long>").write.parquet(path)
-    sketched = spark.read.parquet(path)
+        path = new_work_dir(spark, "sketches")
+        texts.mapInArrow(sketches, "doc_id long, n_shingles long, set_id long, keys array<long>").write.parquet(path)
+        return spark.read.parquet(path)
+
+    def distinct_sets(sketched: DataFrame) -> DataFrame:
+        usable = sketched.where("doc_id is not null and n_shingles > 0")
+        return usable.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.any_value("keys").alias("keys"))
+
+    sketched = sketched_with(NO_HASHES)
+    in_sets = distinct_sets(sketched).select(F.explode("keys").alias("key")).groupBy("key").count()
+    common = in_sets.where(F.col("count") > common_sets).select("key").toArrow()["key"].to_numpy()
+    if len(common):
+        sketched = sketched_with(np.sort(common.view(np.uint64)))
     usable = sketched.where("doc_id is not null and n_shingles > 0")
-    distinct = usable.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.any_value("keys").alias("keys"))
+    distinct = distinct_sets(sketched)
 
     listed = distinct.select("set_id", "first", F.explode("keys").alias("key"))
     # Keys of the same sets have the same checksum, which names their group.
