@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tickerlake.llm import language_model
+from tickerlake.llm import language_model, recurrent
 from tickerlake.llm.recurrent import RecurrentModel
 
 
@@ -57,6 +57,19 @@ def test_state_is_carried_to_the_end_of_long_texts():
     assert np.allclose(model.score(texts, lanes=3, steps=8), plain, atol=1e-3)
 
 
+def test_words_of_all_classes_share_one_softmax(monkeypatch):
+    """The output layer does the work per class once for all classes, and long input in few calls."""
+    calls = []
+    plain = recurrent._log_softmax
+    monkeypatch.setattr(recurrent, "_log_softmax", lambda *given: calls.append(len(given[1])) or plain(*given))
+    model = RecurrentModel(np.arange(400, 0, -1.0), 5, size=4)
+    words = np.random.default_rng(5).integers(0, 401, 4_000)
+    alone = sum(model.score([text])[0] for text in np.split(words, 40))
+    calls.clear()
+    assert math.isclose(model.score(np.split(words, 40)).sum(), alone, rel_tol=1e-5)
+    assert len(calls) == 2
+
+
 def test_scores_equal_plain_counts(spark, texts):
     """Few common words, so that most counts come by the join."""
     docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
