@@ -107,3 +107,9 @@ def test_indicator_links_need_adjacent_months_and_change(spark):
     assert found == {
         "FOLLOWS": (14, pytest.approx(1)), "OPPOSED": (14, pytest.approx(-1)), "GAP": (12, None), "STEADY": (14, None)
     }
+
+
+def test_settling_gathers_no_whole_bars_in_memory(spark):
+    """Bars go to their key's order by a sort, which spills; an aggregate of whole bars would hold them all."""
+    plan = settling.price_settling(spark.createDataFrame([], SCHEMAS["price_bars"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "figures" in line]

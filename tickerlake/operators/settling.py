@@ -21,14 +21,14 @@ def price_settling(bars: DataFrame) -> DataFrame:
     ``unrevised`` counts the keys whose first bar was that one.  Dates before a
     ticker's first fetch are left out, since only its back-fill brings them.
     ``settled_share`` is the share of all keys settled at this lag or sooner.
-    Bars without a ticker or a valid date take no part; repeated rows change
-    nothing and go before the deliveries of a key are put in order.
+    Bars without a ticker or a valid date take no part.  Repeated rows change
+    nothing: they stand side by side in a key's order and agree.
     """
     since = bars.groupBy("ticker").agg(F.min(_utc_day("fetched_at")).alias("since"))
     figures = F.struct(*BAR_MEASURES)
     landed = normalize_bars(bars).join(since, "ticker").where(F.unix_date("fecha") >= F.col("since"))
-    deliveries = landed.select("ticker", "fecha", "fetched_at", "fetch_id", figures.alias("figures")).distinct()
-    in_order = Window.partitionBy("ticker", "fecha").orderBy("fetched_at", "fetch_id")
+    deliveries = landed.select("ticker", "fecha", "fetched_at", "fetch_id", figures.alias("figures"))
+    in_order = Window.partitionBy("ticker", "fecha").orderBy("fetched_at", "fetch_id", "figures")
     # The first bar differs from the null before it.
     changes = deliveries.withColumn("before", F.lag("figures").over(in_order)).where("not figures <=> before")
     keys = changes.groupBy("ticker", "fecha").agg(F.max("fetched_at").alias("settled_at"), F.count("*").alias("versions"))
