@@ -136,6 +136,21 @@ def test_yearly_loads_end_where_one_load_does(spark, small_dir):
     assert inserted == once.count() - tables.raw_prices.count()
 
 
+def test_yearly_loads_read_only_their_own_landings(spark, small_dir, monkeypatch):
+    files = {}
+    for name in ("load_landed_prices", "load_landed_macro"):
+        load = getattr(history, name)
+
+        def noted(landed, store, log, year, *, name=name, load=load, **scope):
+            files[name, year] = set(landed.inputFiles())
+            return load(landed, store, log, year, **scope)
+
+        monkeypatch.setattr(history, name, noted)
+    history.load_history(spark, small_dir)
+    assert len(files) > 2 and all(files.values())
+    assert len(set().union(*files.values())) == sum(map(len, files.values()))
+
+
 def test_load_can_be_limited_and_continues(spark):
     work = new_work_dir(spark, "history-test")
     store = VersionedTable(spark, f"{work}/raw_prices", RAW_PRICES)

@@ -189,13 +189,15 @@ def observations_in_scope(macro_payloads: DataFrame, series: Sequence[str] | Non
 @dataclass
 class LoadResult:
     """Outcome of a Bronze load: the published table (or the unchanged one
-    for an empty batch), its version, the number of keys upserted and the
-    number of batch rows processed (repeated keys included)."""
+    for an empty batch), its version, the number of keys upserted, the
+    number of batch rows processed (repeated keys included) and the years of
+    their dates."""
 
     table: DataFrame
     version: int | None
     loaded: int
     batch_rows: int = 0
+    years: Sequence[int] = ()
 
 
 def _current(store: VersionedTable, seed: DataFrame | None) -> DataFrame:
@@ -238,7 +240,7 @@ def publish_load(
     published = store.read(version)
     loaded = counted.get["loaded"]
     log.info("published %s version %d: %d batch rows, %d keys upserted", store.root, version, batch_rows, loaded)
-    return LoadResult(published, version, loaded, batch_rows)
+    return LoadResult(published, version, loaded, batch_rows, touched.years)
 
 
 def load_prices(

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.functions.parsing import bar_date, is_complete_bar
+from tickerlake.functions.parsing import bar_date, is_complete_bar, utc_date
 from tickerlake.operators import macro
 from tickerlake.operators.revisions import load_effect
 from tickerlake.operators.upsert import last_per_key
@@ -29,15 +30,30 @@ HISTORY_SCHEMA = (
 PRICE_MEASURES = ["open", "high", "low", "close", "volume"]
 
 
-def _log(
-    history: str, store: VersionedTable, name: str, year: int, at: dt.datetime, counts: tuple[int, int],
-    before: DataFrame, winners: DataFrame, keys: Sequence[str], measures: Sequence[str], result: bronze.LoadResult,
-) -> None:
-    landed, loadable = counts
-    effect = load_effect(before, winners, list(keys), list(measures)).first()
+def _stored(table: DataFrame, label: str) -> DataFrame:
+    """``table``, worked out once and read from a new folder from then on."""
+    path = new_work_dir(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _publish_and_log(
+    history: str, store: VersionedTable, name: str, year: int, at: dt.datetime, landed: int, loadable: int,
+    seed: DataFrame | None, batch: DataFrame, keys: list[str], measures: list[str],
+) -> bronze.LoadResult:
+    """Load a batch and log it; the load and its log share one search for each key's last delivery."""
+    winners = _stored(last_per_key(batch, keys, bronze.DELIVERY_ORDER), "winners")
+    earlier = store.latest_version()
+    result = replace(bronze.publish_load(store, seed, winners, keys, at), batch_rows=loadable)
+    if earlier is not None:
+        before = store.read(earlier, result.years)
+    else:
+        before = seed if seed is not None else store.spark.createDataFrame([], store.schema)
+    effect = load_effect(before, winners, keys, measures).first()
     version = result.version if loadable else None
     row = (name, year, at, version, landed, loadable, landed - loadable, *effect[1:])
     store.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(history)
+    return result
 
 
 def load_landed_prices(
@@ -57,14 +73,11 @@ def load_landed_prices(
     """
     landed = bronze.bars_in_scope(landed, tickers, since, until)
     usable = is_complete_bar() & bar_date("bar_ts").isNotNull() & F.col("ticker").isNotNull()
-    counts = landed.agg(F.count(F.lit(1)), F.count_if(usable)).first()
-    at = bronze.landing_time(landed)
-    before = store.read() if store.exists() else seed if seed is not None else store.read_or_empty()
-    usable_bars = landed.where(usable)
-    result = bronze.load_prices(usable_bars, store, seed=seed, load_time=at)
-    winners = last_per_key(bronze.price_batch(usable_bars), bronze.PRICE_KEYS, bronze.DELIVERY_ORDER)
-    _log(history, store, "prices", year, at, tuple(counts), before, winners, bronze.PRICE_KEYS, PRICE_MEASURES, result)
-    return result
+    count, loadable, at = landed.agg(F.count(F.lit(1)), F.count_if(usable), F.max("fetched_at")).first()
+    batch = bronze.price_batch(landed.where(usable))
+    return _publish_and_log(
+        history, store, "prices", year, at, count, loadable, seed, batch, bronze.PRICE_KEYS, PRICE_MEASURES
+    )
 
 
 def load_landed_macro(
@@ -82,34 +95,28 @@ def load_landed_macro(
     ``series`` and ``since``, the first date to load, limit the load.
     Observations that cannot be loaded are left out.
     """
-    classified = bronze.observations_in_scope(landed, series, since)
-    parsed = f"{new_work_dir(store.spark, 'observations')}"
-    classified.write.parquet(parsed)
-    classified = store.spark.read.parquet(parsed)
-    counts = classified.agg(F.count(F.lit(1)), F.count_if(F.col("status") == macro.OK)).first()
+    classified = _stored(bronze.observations_in_scope(landed, series, since), "observations")
+    count, loadable = classified.agg(F.count(F.lit(1)), F.count_if(F.col("status") == macro.OK)).first()
     at = bronze.landing_time(landed)
-    before = store.read() if store.exists() else seed if seed is not None else store.read_or_empty()
     batch = macro.batch_from_classified(classified)
-    result = bronze.publish_load(store, seed, batch, bronze.MACRO_KEYS, at)
-    winners = last_per_key(batch, bronze.MACRO_KEYS, bronze.DELIVERY_ORDER)
-    _log(history, store, "macro", year, at, tuple(counts), before, winners, bronze.MACRO_KEYS, ["valor"], result)
-    return result
+    return _publish_and_log(history, store, "macro", year, at, count, loadable, seed, batch, bronze.MACRO_KEYS, ["valor"])
 
 
 def load_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the landings year by year (UTC) on top of the given Bronze tables; the log of these loads."""
     tables, work = Tables(spark, base_dir), new_work_dir(spark, "load-history")
     history = f"{work}/history"
-    landed_at = F.col("fetched_at")
-    year = F.year(F.to_utc_timestamp(landed_at, F.current_timezone()))
-    start = lambda number: F.lit(dt.datetime(number, 1, 1, tzinfo=dt.timezone.utc))
+    year = F.year(utc_date("fetched_at"))
     jobs = [
         (tables.price_bars, load_landed_prices, "raw_prices", RAW_PRICES, tables.raw_prices),
         (tables.macro_payloads, load_landed_macro, "raw_macro", RAW_MACRO, tables.raw_macro),
     ]
     for landings, load, name, schema, seed in jobs:
         store = VersionedTable(spark, f"{work}/{name}", schema, "fecha")
+        # Dealt out by year once, so that each load reads only its own landings.
+        dealt = f"{work}/{name}-landings"
+        landings.withColumn("load_year", year).write.partitionBy("load_year").parquet(dealt)
         for (number,) in landings.select(year).distinct().orderBy(year).collect():
-            landed = landings.where((landed_at >= start(number)) & (landed_at < start(number + 1)))
+            landed = spark.read.schema(landings.schema).parquet(f"{dealt}/load_year={number}")
             load(landed, store, history, number, seed=seed)
     return spark.read.schema(HISTORY_SCHEMA).parquet(history)
