@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tickerlake.llm import language_model, recurrent
@@ -70,6 +71,16 @@ def test_words_of_all_classes_share_one_softmax(monkeypatch):
     assert len(calls) == 2
 
 
+def test_words_of_many_texts_are_found_together():
+    """One array holds them all, unless the texts are large; each word keeps its text."""
+    texts = ["Ab  cD\x0b", None, " \u00c9a\x1cB\u00a0c\n", "", "x", " ", "a\tB a"]
+    plain = [(token.encode(), number) for number, text in enumerate(texts) for token in tokens(text)[:-1]]
+    for most_bytes, parts in ((1_000, 1), (4, 5)):
+        found = list(language_model.text_words(pa.array(texts), most_bytes))
+        assert [pair for words, owners in found for pair in zip(words.to_pylist(), owners.tolist())] == plain
+        assert len([words for words, _ in found if len(words)]) <= parts
+
+
 def test_scores_equal_plain_counts(spark, texts):
     """Few common words, so that most counts come by the join."""
     docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
